@@ -439,7 +439,8 @@ def csv_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_merge_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    return csv_lines.bind_by_name(lines, corrupt_column=None, lineage_column=None)
+    columns = csv_lines.column_names(lines, preferred=ingest.BRONZE_FIELDS)
+    return csv_lines.bind_by_name(lines, columns, corrupt_column=None, lineage_column=None)
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,11 +89,17 @@ def data_lines(lines: DataFrame, header_line: int = 1) -> DataFrame:
     ).withColumn("n_fields", F.size("values"))
 
 
-def column_names(lines: DataFrame) -> list[str]:
-    """Union of the normalised header names of all files, in first-seen column position order."""
+def column_names(lines: DataFrame, preferred: Sequence[str] = ()) -> list[str]:
+    """Union of the normalised header names of all files.
+
+    Names listed in ``preferred`` come first in that order; the others follow by their
+    smallest column position in any header. Only header rows are read.
+    """
     pos = headers(lines).select(F.posexplode("names").alias("pos", "name"))
     rows = pos.groupBy("name").agg(F.min("pos").alias("pos")).orderBy("pos", "name").collect()
-    return [r["name"] for r in rows]
+    found = [r["name"] for r in rows]
+    first = [n for n in preferred if n in found]
+    return first + [n for n in found if n not in first]
 
 
 def bind_by_name(
