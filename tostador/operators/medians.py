@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
-    """Value at position ceil(n/2) of each group's n sorted non-NULL values."""
+def lower_median(
+    df: DataFrame, keys: Sequence[str], value: str, out: str = "median", weight: str | None = None
+) -> DataFrame:
+    """Value at position ceil(n/2) of each group's n sorted non-NULL values.
+
+    With ``weight`` each row stands for that many copies of its value, so pre-counted
+    votes can be merged and re-ranked without expanding them.
+    """
     keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    n = F.sum(weight) if weight else F.count("*")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(n.alias("_n"))
     ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     ranked = counts.select(

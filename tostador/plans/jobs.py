@@ -18,9 +18,9 @@ from tostador.functions.keys import surrogate_key as sha_key
 from tostador.functions.numbers import parse_decimal, parse_int
 from tostador.functions.text import trim_spaces
 from tostador.operators import calendar_days, diff, merge, profile, quality
-from tostador.plans import ingest, reports, sales
+from tostador.plans import ingest, refresh, reports, sales
 from tostador.session import run_time_literal
-from tostador.sources import csv_lines
+from tostador.sources import csv_lines, tables
 
 # The reporting run: one processing instant for every table, and the calendar period.
 RUN_TIME = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -461,3 +461,49 @@ def landing_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows from the landing files (not stored)."""
     return ingest.bronze_rows(_lines(spark, data_dir), run_time_literal(RUN_TIME))
+
+
+# ------------------------------------------------------------------ published tables
+
+
+def _root(spark: SparkSession) -> str:
+    return refresh.default_root(spark)
+
+
+def raw_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bronze sales table from the landing files and read it back."""
+    tables = refresh.SalesTables()
+    refresh.publish_bronze(spark, _lines(spark, data_dir), _root(spark), tables, RUN_TIME)
+    return spark.read.table(tables.bronze)
+
+
+def table_write_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver as a named table with comment and layer properties, and read it back."""
+    name = refresh.SalesTables().name("silver_sales_snapshot")
+    silver = _flow(spark, data_dir).silver
+    tables.publish_table(silver, name, _root(spark), "Standardised, repaired and gated café sales", refresh.SILVER)
+    return spark.read.table(name)
+
+
+def balanced_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw sales to a new folder as files near 128 MB and read the folder back."""
+    raw = _raw(spark, data_dir)
+    path = tables.new_location(_root(spark), "balanced.pos_sales")
+    tables.balanced_write(raw, path, tables.TARGET_FILE_BYTES)
+    return spark.read.parquet(path)
+
+
+def upsert_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish export 1 as the till sales table, merge export 2 into it in place, read it back."""
+    name = refresh.SalesTables().name("till_sales")
+    old, new = _exports(spark, data_dir)
+    tables.publish_table(old, name, _root(spark), "Till sales merged from exports", refresh.SILVER)
+    refresh.merge_into_table(spark, name, new, "transaction_id", _root(spark), ("export_no", "exported_at"))
+    return spark.read.table(name)
+
+
+def sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow from the landing files and return the published summary report."""
+    t = refresh.SalesTables()
+    refresh.full_refresh(spark, _lines(spark, data_dir), _root(spark), CALENDAR_START, CALENDAR_END, RUN_TIME, t)
+    return spark.read.table(t.summary)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tostador.functions import dates as D
-from tostador.functions.keys import surrogate_key
 from tostador.functions.numbers import MONEY, parse_decimal, parse_int
 from tostador.functions.text import standardize_label, trim_spaces
 from tostador.operators import calendar_days, medians, quality, repair, star
@@ -118,9 +117,14 @@ def repaired(raw: DataFrame, prices: DataFrame, money: DecimalType = MONEY) -> D
     """Standardised rows with every repair step applied, before the quality gate.
 
     The price lookup is a left join on the standardised item; its right side has one row
-    per item, so the row count holds. Spark picks broadcast or shuffle from measured sizes.
+    per item, so the row count holds. Spark picks broadcast or shuffle from measured sizes,
+    and adaptive execution splits a hot item's partition when the join is shuffled.
     """
-    std = standardized(raw, money).join(prices, "item", "left")
+    return repair_steps(standardized(raw, money).join(prices, "item", "left"), money)
+
+
+def repair_steps(std: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+    """The four repair steps over standardised rows that carry a ``master_price`` column."""
     q0, p0, t0 = F.col("parsed_quantity"), F.col("parsed_price"), F.col("parsed_total")
     filled = repair.fill_from_lookup(p0, F.col("master_price"))
     step1 = std.withColumn("price_filled", filled)
@@ -222,10 +226,3 @@ def sales_summary(
     joined = star.attach_calendar(facts, cal, calendar_days_count, how=how)
     return summary_measures(joined)
 
-
-def date_key_of(c: Column) -> Column:
-    return D.date_key(c)
-
-
-def item_key_of(c: Column) -> Column:
-    return surrogate_key(c)
