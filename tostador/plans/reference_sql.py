@@ -377,6 +377,102 @@ UNION ALL
 SELECT * FROM new WHERE transaction_id IS NULL
 """
 
+AUDIT_TIMESTAMPS = """
+SELECT file_name, ingest_datetime AS bronze_ingest_datetime,
+  TIMESTAMPTZ '2026-05-01 00:00:00+00' AS silver_processed_timestamp
+FROM pos_sales
+"""
+
+FILL_PRICE_FROM_MASTER = SALES_CTES + "SELECT item, pp AS parsed_price, master_price, pf AS price_per_unit FROM rep"
+
+REPAIR_TOTAL = SALES_CTES + "SELECT pq AS quantity, pf AS price_per_unit, pt AS parsed_total, total_spent FROM rep"
+
+REPAIR_QUANTITY = SALES_CTES + """
+SELECT pq AS parsed_quantity, pf AS price_per_unit, total_spent, quantity FROM rep
+"""
+
+BACKSOLVE_PRICE = SALES_CTES + "SELECT pf AS price_before, total_spent, quantity, price_per_unit FROM rep"
+
+SURROGATE_KEY = SALES_CTES + "SELECT DISTINCT item AS value, sha256(item) AS key FROM std"
+
+DATE_KEY = SALES_CTES + """
+SELECT DISTINCT transaction_date AS date, CAST(strftime(transaction_date, '%Y%m%d') AS INTEGER) AS date_key FROM r1
+"""
+
+SALES_DATE_ATTRIBUTES = SALES_CTES + """
+, d AS (SELECT DISTINCT transaction_date AS date FROM r1)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  CAST(quarter(date) AS INTEGER) AS quarter, CAST(day(date) AS INTEGER) AS day_of_month,
+  CAST(dayofyear(date) AS INTEGER) AS day_of_year, dayname(date) AS day_of_week, monthname(date) AS month_name,
+  CAST(weekofyear(date) AS INTEGER) AS week_of_year, dayofweek(date) IN (0, 6) AS is_weekend,
+  """ + _HOLIDAY + """ AS holiday_name
+FROM d
+"""
+
+ORPHAN_FACT_KEYS = SALES_CTES + """
+SELECT transaction_id, item_key, location_key,
+  CASE WHEN item_key NOT IN (SELECT sha256(item) FROM silver) AND location_key NOT IN (SELECT sha256(location) FROM silver)
+    THEN 'both' WHEN item_key NOT IN (SELECT sha256(item) FROM silver) THEN 'dim_item' ELSE 'dim_location' END
+    AS missing_in
+FROM facts
+WHERE item_key NOT IN (SELECT sha256(item) FROM silver) OR location_key NOT IN (SELECT sha256(location) FROM silver)
+"""
+
+SUMMARY_RECONCILIATION = SALES_CTES + """
+, rpt AS (
+  SELECT sum(f.quantity) AS items, sum(f.total_spent) AS revenue, count(f.transaction_id) AS tx
+  FROM facts f JOIN calendar c ON f.date_key = c.date_key
+),
+fa AS (
+  SELECT count(*) AS n, sum(total_spent) AS revenue,
+    count(*) FILTER (WHERE date_key BETWEEN 20240101 AND 20251231) AS n_in,
+    sum(total_spent) FILTER (WHERE date_key BETWEEN 20240101 AND 20251231) AS revenue_in,
+    sum(quantity) FILTER (WHERE date_key BETWEEN 20240101 AND 20251231) AS items_in
+  FROM facts
+)
+SELECT CAST(fa.n AS BIGINT) AS fact_rows, CAST(fa.revenue AS DECIMAL(28,2)) AS fact_revenue,
+  CAST(fa.n_in AS BIGINT) AS in_range_rows, CAST(fa.revenue_in AS DECIMAL(28,2)) AS in_range_revenue,
+  CAST(rpt.items AS BIGINT) AS report_items, CAST(rpt.revenue AS DECIMAL(28,2)) AS report_revenue,
+  CAST(rpt.tx AS BIGINT) AS report_transactions,
+  coalesce(rpt.revenue, 0) = coalesce(fa.revenue_in, 0) AND coalesce(rpt.items, 0) = coalesce(fa.items_in, 0)
+    AS matches
+FROM fa, rpt
+"""
+
+RAW_VALUE_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_values,
+  CAST(count(*) FILTER (WHERE upper({_s(c)}) IN ('ERROR', 'UNKNOWN')) AS BIGINT) AS sentinel_values,
+  CAST(count(*) FILTER (WHERE regexp_full_match({c}, '[\x00-\x20]*')) AS BIGINT) AS blank_values,
+  CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values
+FROM pos_sales"""
+    for c in (
+        "transaction_id", "item", "quantity", "price_per_unit", "total_spent", "payment_method", "location",
+        "transaction_date",
+    )
+)
+
+RESENT_FILE_ROWS = """
+WITH tagged AS (
+  SELECT *, ends_with(file_name, '-resend.csv') AS resend,
+    CASE WHEN ends_with(file_name, '-resend.csv') THEN left(file_name, length(file_name) - 11) || '.csv'
+      ELSE file_name END AS original_file
+  FROM pos_sales
+),
+resent AS (SELECT DISTINCT original_file, file_name FROM tagged WHERE resend),
+per_row AS (
+  SELECT original_file, count(*) FILTER (WHERE resend) AS a, count(*) FILTER (WHERE NOT resend) AS b
+  FROM tagged WHERE original_file IN (SELECT original_file FROM resent)
+  GROUP BY original_file, transaction_id, item, quantity, price_per_unit, total_spent, payment_method, location,
+    transaction_date
+)
+SELECT r.file_name, r.original_file, CAST(sum(a) AS BIGINT) AS rows, CAST(sum(b) AS BIGINT) AS original_rows,
+  CAST(sum(least(a, b)) AS BIGINT) AS matching_rows
+FROM per_row p JOIN resent r USING (original_file) GROUP BY r.file_name, r.original_file
+"""
+
+RAW_ROWS = "SELECT * FROM pos_sales"
+
 QUERIES = {
     "master_prices": MASTER_PRICES,
     "clean_sales": CLEAN_SALES,
@@ -414,4 +510,25 @@ QUERIES = {
     "snapshot_diff_keyless": SNAPSHOT_DIFF_KEYLESS,
     "snapshot_diff_keyed": SNAPSHOT_DIFF_KEYED,
     "upsert_export_corrections": UPSERT_EXPORT_CORRECTIONS,
+    "audit_timestamps": AUDIT_TIMESTAMPS,
+    "fill_price_from_master": FILL_PRICE_FROM_MASTER,
+    "repair_total": REPAIR_TOTAL,
+    "repair_quantity": REPAIR_QUANTITY,
+    "backsolve_price": BACKSOLVE_PRICE,
+    "surrogate_key": SURROGATE_KEY,
+    "date_key": DATE_KEY,
+    "sales_date_attributes": SALES_DATE_ATTRIBUTES,
+    "orphan_fact_keys": ORPHAN_FACT_KEYS,
+    "summary_reconciliation": SUMMARY_RECONCILIATION,
+    "raw_value_profile": RAW_VALUE_PROFILE,
+    "resent_file_rows": RESENT_FILE_ROWS,
+    "balanced_write": RAW_ROWS,
+    "table_write_with_metadata": CLEAN_SALES,
+}
+
+# Queries whose input is first laid out as files or arrivals, with the SQL of their final rows.
+STAGED_QUERIES = {
+    "compact_files": RAW_ROWS,
+    "streaming_sales_summary": SALES_SUMMARY,
+    "silver_incremental_refresh": CLEAN_SALES,
 }

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tostador.functions.text import normalize_name
 
-# One CSV field per match: a closed quoted field, a quoted field left open to the end of
-# the line, or plain text up to the next comma. Possessive loops keep long lines cheap.
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|"(?:[^"]++|"")*+$|[^,]*)'
+# One CSV field per match, each after its leading comma: a closed quoted field, a quoted
+# field left open to the end of the line, or plain text up to the next comma. The line is
+# matched with one comma put in front, so every match consumes a comma and empty fields
+# are never skipped. Possessive loops keep long lines cheap.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|"(?:[^"]++|"")*+$|[^,]*)'
 
 STANDARD_HEADER = (
     "Transaction ID,Item,Quantity,Price Per Unit,Total Spent,Payment Method,Location,Transaction Date"
@@ -30,7 +32,7 @@ FILE, LINE_NO, LINE = "file_path", "line_no", "line"
 
 def split_fields(line: Column) -> Column:
     """Raw field tokens of a CSV line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
 def _unquote(token: Column) -> Column:
