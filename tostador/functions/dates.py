@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tostador.functions.text import _col, strip_blank
 
-# yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or 'T' and any further text.
-SALE_DATE_TEXT = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
+# yyyy, yyyy-m or yyyy-m-d, optionally followed by a space or 'T' and any further text;
+# group 1 is the date part.
+SALE_DATE_TEXT = r"^([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T].*)?$"
 
 # Spain's national holidays on fixed dates, as (month, day) -> name.
 SPANISH_FIXED_HOLIDAYS: Mapping[tuple[int, int], str] = {
@@ -28,19 +29,21 @@ SPANISH_FIXED_HOLIDAYS: Mapping[tuple[int, int], str] = {
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def sale_date_part(c: Column | str) -> Column:
+    """The ``yyyy[-m[-d]]`` part of a sale date text, or the empty text when it has none."""
+    return F.regexp_extract(strip_blank(c), SALE_DATE_TEXT, 1)
+
+
+def date_from_part(part: Column) -> Column:
+    """Date from a ``sale_date_part`` (pass a column reference); a missing month or day is 1."""
+    return F.coalesce(
+        F.try_to_date(part, "yyyy-M-d"), F.try_to_date(part, "yyyy-M"), F.try_to_date(part, "yyyy")
+    )
+
+
 def parse_sale_date(c: Column | str) -> Column:
     """Date from ``yyyy[-m[-d]]`` text with optional trailing time; NULL if not a real day."""
-    text = strip_blank(c)
-    year = F.regexp_extract(text, SALE_DATE_TEXT, 1)
-    month = F.regexp_extract(text, SALE_DATE_TEXT, 2)
-    day = F.regexp_extract(text, SALE_DATE_TEXT, 3)
-    iso = F.concat_ws(
-        "-",
-        year,
-        F.when(month == "", F.lit("1")).otherwise(month),
-        F.when(day == "", F.lit("1")).otherwise(day),
-    )
-    return F.when(text.rlike(SALE_DATE_TEXT), F.try_to_date(iso, "yyyy-M-d"))
+    return date_from_part(sale_date_part(c))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -18,7 +18,11 @@ MONEY = DecimalType(18, 2)
 
 def parse_int(c: Column | str) -> Column:
     """32-bit integer from plain integer text; anything else, or an overflow, gives NULL."""
-    text = strip_blank(c)
+    return int_from_stripped(strip_blank(c))
+
+
+def int_from_stripped(text: Column) -> Column:
+    """As ``parse_int`` for text already stripped of outer blanks (pass a column reference)."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
@@ -27,7 +31,11 @@ def parse_decimal(c: Column | str, dtype: DecimalType = MONEY) -> Column:
 
     NaN, Infinity, exponents, comma decimals and currency signs give NULL.
     """
-    text = strip_blank(c)
+    return decimal_from_stripped(strip_blank(c), dtype)
+
+
+def decimal_from_stripped(text: Column, dtype: DecimalType = MONEY) -> Column:
+    """As ``parse_decimal`` for text already stripped of outer blanks (pass a column reference)."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
 
 

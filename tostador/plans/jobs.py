@@ -32,7 +32,8 @@ RESEND_SUFFIX = "-resend.csv"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One input table, spread over the cores when it arrives as too few splits."""
+    return tables.spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tostador.functions import dates as D
-from tostador.functions.numbers import MONEY, parse_decimal, parse_int
-from tostador.functions.text import standardize_label, trim_spaces
+from tostador.functions.numbers import MONEY, decimal_from_stripped, int_from_stripped, parse_decimal
+from tostador.functions.text import standardize_label, strip_blank, trim_spaces
 from tostador.operators import calendar_days, medians, quality, repair, star
 
 SALE_FIELDS = (
@@ -96,20 +96,49 @@ def master_prices(raw: DataFrame, exact: bool = True, money: DecimalType = MONEY
 
 
 def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
-    """Standardised labels, parsed measures and the sale date with its fallback flag."""
-    parsed_date = D.parse_sale_date(F.col("transaction_date"))
-    return raw.select(
-        F.col("transaction_id"),
-        standardized_item(F.col("item")).alias("item"),
-        parse_int(F.col("quantity")).alias("parsed_quantity"),
-        parse_decimal(F.col("price_per_unit"), money).alias("parsed_price"),
-        parse_decimal(F.col("total_spent"), money).alias("parsed_total"),
+    """Standardised labels, parsed measures and the sale date with its fallback flag.
+
+    Built as stacked projections so each stripped text and date part is computed once
+    per row: Catalyst keeps a projection whose costly output is used more than once.
+    """
+    stripped = raw.select(
+        "transaction_id",
+        "item",
+        trim_spaces(F.col("item")).alias("_item"),
+        strip_blank(F.col("quantity")).alias("_quantity"),
+        strip_blank(F.col("price_per_unit")).alias("_price"),
+        strip_blank(F.col("total_spent")).alias("_total"),
+        D.sale_date_part(F.col("transaction_date")).alias("_date"),
+        "payment_method",
+        "location",
+        "ingest_datetime",
+        "file_name",
+    )
+    item_is_default = F.col("item").isNull() | F.col("_item").isin(*SENTINELS)
+    parsed = stripped.select(
+        "transaction_id",
+        F.when(item_is_default, F.lit(ITEM_DEFAULT)).otherwise(F.col("_item")).alias("item"),
+        int_from_stripped(F.col("_quantity")).alias("parsed_quantity"),
+        decimal_from_stripped(F.col("_price"), money).alias("parsed_price"),
+        decimal_from_stripped(F.col("_total"), money).alias("parsed_total"),
         standardized_category(F.col("payment_method")).alias("payment_method"),
         standardized_category(F.col("location")).alias("location"),
-        F.coalesce(parsed_date, D.utc_date(F.col("ingest_datetime"))).alias("transaction_date"),
-        parsed_date.isNull().alias("is_fallback"),
+        D.date_from_part(F.col("_date")).alias("_parsed_date"),
+        "ingest_datetime",
+        "file_name",
+    )
+    return parsed.select(
+        "transaction_id",
+        "item",
+        "parsed_quantity",
+        "parsed_price",
+        "parsed_total",
+        "payment_method",
+        "location",
+        F.coalesce(F.col("_parsed_date"), D.utc_date(F.col("ingest_datetime"))).alias("transaction_date"),
+        F.col("_parsed_date").isNull().alias("is_fallback"),
         F.col("ingest_datetime").alias("bronze_ingest_datetime"),
-        F.col("file_name"),
+        "file_name",
     )
 
 
