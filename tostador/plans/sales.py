@@ -7,6 +7,7 @@ text exactly as the till wrote them. Only this module knows the sales column nam
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +101,9 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
 
     Built as stacked projections so each stripped text and date part is computed once
     per row: Catalyst keeps a projection whose costly output is used more than once.
+    The result carries observed metrics (rows and fallback dates, under a name unique to
+    this DataFrame). Filters are not pushed below them, so a join on the sale date
+    tests the parsed column instead of re-parsing the raw text for every row.
     """
     stripped = raw.select(
         "transaction_id",
@@ -127,7 +131,7 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         "ingest_datetime",
         "file_name",
     )
-    return parsed.select(
+    out = parsed.select(
         "transaction_id",
         "item",
         "parsed_quantity",
@@ -140,6 +144,11 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         F.col("ingest_datetime").alias("bronze_ingest_datetime"),
         "file_name",
     )
+    return out.observe(
+        f"standardized_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("is_fallback").alias("fallback_dates"),
+    )
 
 
 def repaired(raw: DataFrame, prices: DataFrame, money: DecimalType = MONEY) -> DataFrame:
