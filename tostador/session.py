@@ -1,10 +1,10 @@
-"""Session helpers: a local session for development, run times and the shared checkpoint folder."""
+"""Session helpers: a local session for development and one fixed run instant."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,26 +36,3 @@ def run_time_literal(run_time: dt.datetime | None = None) -> Column:
         run_time = run_time.replace(tzinfo=dt.timezone.utc)
     micros = int(run_time.timestamp()) * 1_000_000 + run_time.microsecond
     return F.timestamp_micros(F.lit(micros))
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    It is applied to the SparkContext when needed so ``DataFrame.checkpoint`` can be used.
-    Jobs that cut lineage fail clearly when no such folder is configured.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
