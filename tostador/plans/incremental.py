@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,7 @@ class LoadLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_commits"
+        self._committed: dict[str, dict[str, str]] | None = None
 
     def write(self, part: str, load: str, df: DataFrame) -> str:
         path = f"{self.root}/{part}/load={load}/attempt={uuid.uuid4().hex}"
@@ -46,9 +48,15 @@ class LoadLog:
         rows = [(load, part, path, stamp) for part, path in paths.items()]
         record = self.spark.createDataFrame(rows, "load string, part string, path string, committed_at timestamp")
         record.coalesce(1).write.mode("append").parquet(self.log_dir)
+        self._committed = None
 
     def committed(self) -> dict[str, dict[str, str]]:
-        """Latest committed attempt of each part, per load (metadata only: one row per load and part)."""
+        """Latest committed attempt of each part, per load (metadata only: one row per load and part).
+
+        Read once and kept until this log commits again; only one writer commits to a log.
+        """
+        if self._committed is not None:
+            return self._committed
         try:
             log = self.spark.read.parquet(self.log_dir)
         except AnalysisException:
@@ -57,14 +65,25 @@ class LoadLog:
         out: dict[str, dict[str, str]] = {}
         for r in latest:
             out.setdefault(r["load"], {})[r["part"]] = r["path"]
+        self._committed = out
         return out
 
-    def read(self, part: str) -> DataFrame | None:
-        paths = [parts[part] for parts in self.committed().values() if part in parts]
+    def read(self, part: str, exclude_load: str | None = None) -> DataFrame | None:
+        """Union of ``part`` over committed loads (optionally all but one load)."""
+        paths = [
+            parts[part] for load, parts in self.committed().items() if part in parts and load != exclude_load
+        ]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
 
+    def latest(self, part: str) -> DataFrame | None:
+        """``part`` as committed by the most recent load that has it (a snapshot, not a union)."""
+        loads = sorted(load for load, parts in self.committed().items() if parts.get(part))
+        if not loads:
+            return None
+        return self.spark.read.parquet(self.committed()[loads[-1]][part])
+
 
 def split_load(raw: DataFrame, money: DecimalType = MONEY) -> dict[str, DataFrame]:
     """Price votes, final silver rows and price-dependent standardised rows of one load."""
@@ -88,91 +107,174 @@ def repriced(pending: DataFrame, prices: DataFrame, money: DecimalType = MONEY)
     return quality.keep_passing(rows, sales.financial_integrity()).select(*sales.SILVER_COLUMNS[:-1])
 
 
-def apply_load(log: LoadLog, load: str, raw: DataFrame) -> None:
-    """Store one load's votes, stable rows and pending rows, then commit them together."""
-    parts = split_load(raw)
-    paths = {name: log.write(name, load, df) for name, df in parts.items()}
-    log.commit(load, paths)
-
-
-def current_silver(log: LoadLog, processed_at: Column) -> DataFrame | None:
-    """Silver over every committed load: stable rows plus pending rows repaired with current prices."""
-    votes, stable, pending = (log.read(p) for p in PARTS)
-    if stable is None:
-        return None
-    rows = stable.unionByName(repriced(pending, prices_from_votes(votes)))
-    return rows.select(*sales.SILVER_COLUMNS[:-1], processed_at.alias("silver_processed_timestamp"))
+SEGMENT = "segment"
+REPRICED = "repriced"
+BUCKET = "_bucket"
+# Price-dependent rows are grouped into this many buckets by item, so a refresh rewrites
+# only the buckets holding items whose master price moved or that received new rows.
+PRICE_BUCKETS = 64
 
 
-def summary_partial(silver_rows: DataFrame, calendar: DataFrame, calendar_days: int) -> DataFrame:
-    """Summary measures of some silver rows; partials of disjoint rows add up to the report."""
-    facts = sales.fact_sales(silver_rows)
-    joined = star.attach_calendar(facts, calendar.select("date_key", *sales.SUMMARY_KEYS), calendar_days)
-    return sales.summary_measures(joined)
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def split_load_for_summary(raw: DataFrame, calendar: DataFrame, calendar_days: int) -> dict[str, DataFrame]:
-    """Like ``split_load``, but final rows are stored already aggregated by the report keys."""
-    parts = split_load(raw)
-    parts["stable"] = summary_partial(parts["stable"], calendar, calendar_days)
-    return parts
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def apply_summary_load(log: LoadLog, load: str, raw: DataFrame, calendar: DataFrame, calendar_days: int) -> None:
-    parts = split_load_for_summary(raw, calendar, calendar_days)
-    paths = {name: log.write(name, load, df) for name, df in parts.items()}
-    log.commit(load, paths)
+def item_bucket(item: Column, buckets: int = PRICE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(buckets)).cast("int")
 
 
-def current_summary(log: LoadLog, calendar: DataFrame, calendar_days: int) -> DataFrame | None:
-    """Report over every committed load: stored partials plus pending rows repaired with current prices."""
-    votes, partials, pending = (log.read(p) for p in PARTS)
-    if partials is None:
-        return None
-    live = summary_partial(repriced(pending, prices_from_votes(votes)), calendar, calendar_days)
-    both = partials.unionByName(live)
-    return both.groupBy(*sales.SUMMARY_KEYS).agg(
-        F.sum("total_items_sold").cast("bigint").alias("total_items_sold"),
-        F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
-        F.sum("total_transactions").cast("bigint").alias("total_transactions"),
-    )
+def changed_buckets(old: DataFrame | None, new: DataFrame, buckets: int = PRICE_BUCKETS) -> DataFrame:
+    """Buckets of items whose master price differs between two price tables (NULL-safe)."""
+    if old is None:
+        return new.select(item_bucket(F.col("item"), buckets).alias(BUCKET)).distinct()
+    o = old.select("item", F.col("master_price").alias("_old"))
+    both = o.join(new, "item", "full")
+    moved = both.where(~F.col("_old").eqNullSafe(F.col("master_price")))
+    return moved.select(item_bucket(F.col("item"), buckets).alias(BUCKET)).distinct()
 
 
-SEGMENT = "segment"
-REPRICED = "repriced"
-
+def _apply_load(
+    spark: SparkSession,
+    log: LoadLog,
+    load: str,
+    parts: dict[str, DataFrame],
+    shape: Callable[[DataFrame], DataFrame],
+    buckets: int,
+) -> None:
+    """Store one load's parts, re-learn prices, rewrite the changed buckets, then commit.
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    ``parts`` holds ``votes``, ``stable`` and ``pending``; ``shape`` turns repaired
+    price-dependent rows (carrying the bucket column) into what is stored per bucket.
+    Everything is committed at the end, so a stop before that leaves the state as it was
+    and the load is simply applied again.
+    """
+    parts = {**parts, "pending": parts["pending"].withColumn(BUCKET, item_bucket(F.col("item"), buckets))}
+    paths = {name: log.write(name, load, df) for name, df in parts.items()}
+    new_votes, new_pending = spark.read.parquet(paths["votes"]), spark.read.parquet(paths["pending"])
+    old_votes, old_pending = log.read("votes", exclude_load=load), log.read("pending", exclude_load=load)
+    old_prices = log.latest("prices")
+    votes = new_votes if old_votes is None else old_votes.unionByName(new_votes)
+    pending = new_pending if old_pending is None else old_pending.unionByName(new_pending)
+    prices_path = log.write("prices", load, prices_from_votes(votes))
+    prices = spark.read.parquet(prices_path)
+    dirty_df = changed_buckets(old_prices, prices, buckets).unionByName(new_pending.select(BUCKET)).distinct()
+    dirty = sorted(r[0] for r in dirty_df.collect())
+    commit = {**paths, "prices": prices_path}
+    if dirty:
+        redo = pending.where(F.col(BUCKET).isin(dirty)).drop(BUCKET)
+        fixed = repriced(redo, prices).withColumn(BUCKET, item_bucket(F.col("item"), buckets))
+        attempt = f"{log.root}/{REPRICED}/load={load}/attempt={uuid.uuid4().hex}"
+        shape(fixed).write.mode("errorifexists").partitionBy(BUCKET).parquet(attempt)
+        try:
+            written = {r[0] for r in spark.read.parquet(attempt).select(BUCKET).distinct().collect()}
+        except AnalysisException:
+            written = set()
+        for b in dirty:
+            commit[f"{REPRICED}-{b:03d}"] = f"{attempt}/{BUCKET}={b}" if b in written else ""
+    log.commit(load, commit)
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def latest_buckets(log: LoadLog) -> DataFrame | None:
+    """The current repaired price-dependent part: each bucket's most recent non-empty folder."""
+    latest: dict[str, tuple[str, str]] = {}
+    for load, parts in log.committed().items():
+        for part, path in parts.items():
+            if part.startswith(REPRICED) and (part not in latest or latest[part][0] < load):
+                latest[part] = (load, path)
+    paths = [path for _, path in latest.values() if path]
+    return log.spark.read.parquet(*paths) if paths else None
 
 
 def refresh_silver(
-    spark: SparkSession, log: LoadLog, load: str, raw: DataFrame, table: str, processed_at: Column
+    spark: SparkSession,
+    log: LoadLog,
+    load: str,
+    raw: DataFrame,
+    table: str,
+    processed_at: Column,
+    buckets: int = PRICE_BUCKETS,
 ) -> None:
     """Apply one load and update the silver table in place.
 
     The table is partitioned by ``segment``: one partition per load holds its final rows,
-    and the ``repriced`` partition holds the price-dependent rows of all loads repaired
-    with the current master prices. A refresh adds the new load's partition and points
-    ``repriced`` at a freshly written folder; earlier partitions are not rewritten.
+    and one partition per item bucket holds that bucket's price-dependent rows repaired
+    with the current master prices. A refresh adds the new load's partition and rewrites
+    only the buckets whose items' prices moved or that received new price-dependent rows;
+    every other partition keeps its folder.
     """
     parts = split_load(raw)
     parts["stable"] = parts["stable"].withColumn("silver_processed_timestamp", processed_at)
-    paths = {name: log.write(name, load, df) for name, df in parts.items()}
-    log.commit(load, paths)
-    votes, pending = log.read("votes"), log.read("pending")
-    fixed = repriced(pending, prices_from_votes(votes)).withColumn("silver_processed_timestamp", processed_at)
-    repriced_path = log.write(REPRICED, load, fixed)
-    log.commit(load, {REPRICED: repriced_path})
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("silver_processed_timestamp", processed_at)
+
+    _apply_load(spark, log, load, parts, stamped, buckets)
     sync_silver_table(spark, log, table, parts["stable"])
 
 
+def summary_partial(
+    rows: DataFrame, calendar: DataFrame, calendar_days: int, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Summary measures of some silver rows; partials of disjoint rows add up to the report."""
+    facts = star.fact(
+        rows,
+        {"item_key": "item", "location_key": "location"},
+        "transaction_date",
+        ["quantity", "total_spent"],
+        carry=["transaction_id", *extra],
+    )
+    joined = star.attach_calendar(facts, calendar.select("date_key", *sales.SUMMARY_KEYS), calendar_days)
+    return sales.summary_measures(joined, [*sales.SUMMARY_KEYS, *extra])
+
+
+def refresh_summary(
+    spark: SparkSession,
+    log: LoadLog,
+    load: str,
+    raw: DataFrame,
+    calendar: DataFrame,
+    calendar_days: int,
+    buckets: int = PRICE_BUCKETS,
+) -> DataFrame:
+    """Apply one load to the summary state and return the current report.
+
+    Final rows are stored already aggregated by the report keys; price-dependent rows are
+    stored as per-bucket partials, rewritten only for changed buckets.
+    """
+    parts = split_load(raw)
+    parts["stable"] = summary_partial(parts["stable"], calendar, calendar_days)
+
+    def per_bucket(rows: DataFrame) -> DataFrame:
+        return summary_partial(rows, calendar, calendar_days, (BUCKET,))
+
+    _apply_load(spark, log, load, parts, per_bucket, buckets)
+    return current_summary(log)
+
+
+def current_summary(log: LoadLog) -> DataFrame | None:
+    """Report over every committed load: stored partials plus the current bucket partials."""
+    stable = log.read("stable")
+    if stable is None:
+        return None
+    live = latest_buckets(log)
+    both = stable if live is None else stable.unionByName(live.drop(BUCKET))
+    return both.groupBy(*sales.SUMMARY_KEYS).agg(
+        F.sum("total_items_sold").cast("bigint").alias("total_items_sold"),
+        F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
+        F.sum("total_transactions").cast("bigint").alias("total_transactions"),
+    )
+
+
 def sync_silver_table(spark: SparkSession, log: LoadLog, table: str, sample: DataFrame) -> None:
-    """Make the catalog table's partitions match the latest committed folders."""
+    """Make the catalog table's partitions match the latest committed folders.
+
+    Only metadata changes: partitions are added, pointed at new folders, or dropped when
+    their bucket has no rows any more; dropping a partition of this external table keeps
+    its files.
+    """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
     spark.sql(
@@ -180,16 +282,19 @@ def sync_silver_table(spark: SparkSession, log: LoadLog, table: str, sample: Dat
         f"PARTITIONED BY ({SEGMENT}) LOCATION {_sql_text(log.root + '/_table')}"
     )
     existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    committed = log.committed()
-    latest_repriced = max(
-        ((load, parts[REPRICED]) for load, parts in committed.items() if REPRICED in parts), default=None
-    )
-    wanted = {f"stable-{load}": parts["stable"] for load, parts in committed.items() if "stable" in parts}
-    if latest_repriced:
-        wanted[REPRICED] = latest_repriced[1]
-    for segment, path in sorted(wanted.items()):
+    latest: dict[str, tuple[str, str]] = {}
+    for load, parts in log.committed().items():
+        for part, path in parts.items():
+            if part == "stable":
+                latest[f"stable-{load}"] = (load, path)
+            elif part.startswith(REPRICED) and (part not in latest or latest[part][0] < load):
+                latest[part] = (load, path)
+    for segment, (_, path) in sorted(latest.items()):
         spec = f"PARTITION ({SEGMENT} = {_sql_text(segment)})"
-        if segment in existing:
+        if not path:
+            if segment in existing:
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+        elif segment in existing:
             spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {_sql_text(path)}")
         else:
             spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION {_sql_text(path)}")

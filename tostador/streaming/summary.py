@@ -2,11 +2,11 @@
 
 Each micro-batch is stored as one load of the incremental state (price vote counts,
 report partials of sales that need no master price, and standardised sales that do),
-committed under its batch id. The report is then rebuilt from that state, which is small
-next to the raw rows: the partials are already aggregated, and only price-dependent
-sales are repaired again with the current master prices. A batch replayed after a
-restart is stored again under the same id and the latest commit wins, so nothing is
-lost or counted twice.
+committed under its batch id. Price-dependent sales are kept in item buckets, and only
+buckets whose items' master prices moved, or that received new rows, are repaired again
+and re-aggregated. The report is then summed from partials, which are small next to the
+raw rows. A batch replayed after a restart is stored again under the same id and the
+latest commit wins, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -38,8 +38,7 @@ def summary_batch_handler(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cal = sales.calendar(batch.sparkSession, start, end)
-        incremental.apply_summary_load(log, f"{batch_id:012d}", batch, cal, days)
-        report = incremental.current_summary(log, cal, days)
+        report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal, days)
         publish_table(report, report_table, table_root, "Sales summary kept up to date from the stream", GOLD)
 
     return handle
