@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tostador.plans import ingest, sales
 from tostador.session import run_time_literal
 from tostador.sources import csv_files, csv_lines
@@ -58,3 +60,9 @@ def test_fact_build_needs_no_shuffle(spark, scratch):
     ).write.parquet(silver_path)
     plan = sales.fact_sales(spark.read.parquet(silver_path))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_per_file_parse_fails_on_colliding_header_names(spark):
+    files = spark.createDataFrame([("/in/bad.csv", "a b,A_B\n1,2\n")], "file_path string, value string")
+    with pytest.raises(Exception, match="'?a b'? and '?A_B'?|a b and A_B"):
+        ingest.bronze_from_file_texts(files, run_time_literal(RUN)).collect()
