@@ -54,3 +54,17 @@ def test_each_load_matches_full_rebuild(spark, scratch, restart):
         so_far = raw_rows(spark, [r for r in ROWS if r[-1] <= day])
         expected = sales.clean_sales(so_far, sales.master_prices(so_far), stamp)
         assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)
+
+
+def test_table_is_rebuilt_from_the_log_in_a_fresh_catalog(spark, scratch):
+    log = incremental.LoadLog(spark, scratch)
+    table = "incr_fresh.silver_sales"
+    stamp = run_time_literal(dt.datetime(2026, 5, 1))
+    for day in (DAY1, DAY2, DAY3):
+        batch = raw_rows(spark, [r for r in ROWS if r[-1] == day])
+        incremental.refresh_silver(spark, log, day.date().isoformat(), batch, table, stamp)
+    before = silver_rows(incremental.read_silver_table(spark, table))
+    spark.sql(f"DROP TABLE {table}")
+    reopened = incremental.LoadLog(spark, scratch)
+    incremental.sync_silver_table(spark, reopened, table, reopened.read("stable"))
+    assert silver_rows(incremental.read_silver_table(spark, table)) == before

@@ -144,12 +144,13 @@ def _apply_load(
     parts: dict[str, DataFrame],
     shape: Callable[[DataFrame], DataFrame],
     buckets: int,
-) -> None:
+) -> dict[str, str]:
     """Store one load's parts, re-learn prices, rewrite the changed buckets, then commit.
 
     ``parts`` holds ``votes``, ``stable`` and ``pending``; ``shape`` turns repaired
     price-dependent rows (carrying the bucket column) into what is stored per bucket.
-    Everything is committed at the end, so a stop before that leaves the state as it was
+    Returns the rewritten bucket parts and their folders (empty when a bucket has no rows
+    left). Everything is committed at the end, so a stop before that leaves the state as it was
     and the load is simply applied again.
     """
     parts = {**parts, "pending": parts["pending"].withColumn(BUCKET, item_bucket(F.col("item"), buckets))}
@@ -176,6 +177,7 @@ def _apply_load(
         for b in dirty:
             commit[f"{REPRICED}-{b:03d}"] = f"{attempt}/{BUCKET}={b}" if b in written else ""
     log.commit(load, commit)
+    return {part: path for part, path in commit.items() if part.startswith(REPRICED)}
 
 
 def latest_buckets(log: LoadLog) -> DataFrame | None:
@@ -211,8 +213,9 @@ def refresh_silver(
     def stamped(rows: DataFrame) -> DataFrame:
         return rows.withColumn("silver_processed_timestamp", processed_at)
 
-    _apply_load(spark, log, load, parts, stamped, buckets)
-    sync_silver_table(spark, log, table, parts["stable"])
+    rewritten = _apply_load(spark, log, load, parts, stamped, buckets)
+    stable_path = log.committed()[load]["stable"]
+    sync_silver_table(spark, log, table, parts["stable"], {f"stable-{load}": stable_path, **rewritten})
 
 
 def summary_partial(
@@ -268,28 +271,41 @@ def current_summary(log: LoadLog) -> DataFrame | None:
     )
 
 
-def sync_silver_table(spark: SparkSession, log: LoadLog, table: str, sample: DataFrame) -> None:
+def sync_silver_table(
+    spark: SparkSession,
+    log: LoadLog,
+    table: str,
+    sample: DataFrame,
+    changed: dict[str, str] | None = None,
+) -> None:
     """Make the catalog table's partitions match the latest committed folders.
 
     Only metadata changes: partitions are added, pointed at new folders, or dropped when
     their bucket has no rows any more; dropping a partition of this external table keeps
-    its files.
+    its files. With ``changed`` (segment -> folder, empty for no rows) only those segments
+    are touched, so a refresh costs the same whatever the number of earlier loads; a table
+    that is new to the catalog (a fresh session) is rebuilt from the whole log.
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    is_new = not spark.catalog.tableExists(table)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(sample)}, {SEGMENT} string) USING parquet "
         f"PARTITIONED BY ({SEGMENT}) LOCATION {_sql_text(log.root + '/_table')}"
     )
     existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    latest: dict[str, tuple[str, str]] = {}
-    for load, parts in log.committed().items():
-        for part, path in parts.items():
-            if part == "stable":
-                latest[f"stable-{load}"] = (load, path)
-            elif part.startswith(REPRICED) and (part not in latest or latest[part][0] < load):
-                latest[part] = (load, path)
-    for segment, (_, path) in sorted(latest.items()):
+    if changed is not None and not is_new:
+        wanted = dict(changed)
+    else:
+        latest: dict[str, tuple[str, str]] = {}
+        for load, parts in log.committed().items():
+            for part, path in parts.items():
+                if part == "stable":
+                    latest[f"stable-{load}"] = (load, path)
+                elif part.startswith(REPRICED) and (part not in latest or latest[part][0] < load):
+                    latest[part] = (load, path)
+        wanted = {segment: path for segment, (_, path) in latest.items()}
+    for segment, path in sorted(wanted.items()):
         spec = f"PARTITION ({SEGMENT} = {_sql_text(segment)})"
         if not path:
             if segment in existing:
