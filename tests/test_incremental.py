@@ -68,3 +68,15 @@ def test_table_is_rebuilt_from_the_log_in_a_fresh_catalog(spark, scratch):
     reopened = incremental.LoadLog(spark, scratch)
     incremental.sync_silver_table(spark, reopened, table, reopened.read("stable"))
     assert silver_rows(incremental.read_silver_table(spark, table)) == before
+
+
+def test_a_second_log_takes_over_the_table_name(spark, tmp_path):
+    table = "incr_reuse.silver_sales"
+    stamp = run_time_literal(dt.datetime(2026, 5, 1))
+    batch = raw_rows(spark, [r for r in ROWS if r[-1] == DAY1])
+    first = incremental.LoadLog(spark, str(tmp_path / "one"))
+    incremental.refresh_silver(spark, first, "d1", batch, table, stamp)
+    second = incremental.LoadLog(spark, str(tmp_path / "two"))
+    incremental.refresh_silver(spark, second, "d1", batch, table, stamp)
+    expected = sales.clean_sales(batch, sales.master_prices(batch), stamp)
+    assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)

@@ -288,10 +288,14 @@ def sync_silver_table(
     """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    home = log.root + "/_table"
     is_new = not spark.catalog.tableExists(table)
+    if not is_new and _location(spark, table) != _location_text(home):
+        spark.sql(f"DROP TABLE {table}")
+        is_new = True
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(sample)}, {SEGMENT} string) USING parquet "
-        f"PARTITIONED BY ({SEGMENT}) LOCATION {_sql_text(log.root + '/_table')}"
+        f"PARTITIONED BY ({SEGMENT}) LOCATION {_sql_text(home)}"
     )
     existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     if changed is not None and not is_new:
@@ -317,5 +321,16 @@ def sync_silver_table(
     spark.catalog.refreshTable(table)
 
 
+def _location_text(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Location":
+            return _location_text(row["data_type"]).rstrip("/")
+    return ""
+
+
 def read_silver_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.table(table).select(*sales.SILVER_COLUMNS)
