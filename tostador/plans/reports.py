@@ -81,7 +81,11 @@ def weekday_weekend_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def payment_method_mix(silver: DataFrame) -> DataFrame:
-    """Rows, revenue and share of all clean revenue per payment method text."""
+    """Rows, revenue and share of all clean revenue per payment method text.
+
+    The grand total comes from a window over the aggregated rows (one per payment method
+    text), so only that small result meets in one partition, never the sales.
+    """
     per_method = silver.groupBy("payment_method").agg(
         F.count("*").alias("rows"), F.sum("total_spent").cast(REVENUE).alias("revenue")
     )
