@@ -21,6 +21,7 @@ def write(folder, name, text):
 
 
 def test_folder_of_layouts_reads_like_the_lines_table(spark, scratch):
+    # Made-up drop files for the test: two layouts, an empty line and a short line.
     write(scratch, "a/one.csv", "Transaction ID,Item,Quantity\nT1, Tea ,2\n\nT2,Cake\n")
     write(scratch, "b/two.csv", 'quantity,transaction_id,item,Till\r\n3,T3,"Wrap, Falafel",7\r\n')
     rows = {r["transaction_id"]: r for r in ingest.bronze_from_folder(spark, scratch, run_time_literal(RUN)).collect()}
