@@ -37,9 +37,15 @@ def summary_batch_handler(
     days = calendar_days.day_count(start, end)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cal = sales.calendar(batch.sparkSession, start, end)
-        report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal, days)
-        publish_table(report, report_table, table_root, "Sales summary kept up to date from the stream", GOLD)
+        # The batch feeds several writes; keep it in executor memory for their duration
+        # (a micro-batch is bounded by the trigger's file limit).
+        batch = batch.persist()
+        try:
+            cal = sales.calendar(batch.sparkSession, start, end)
+            report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal, days)
+            publish_table(report, report_table, table_root, "Sales summary kept up to date from the stream", GOLD)
+        finally:
+            batch.unpersist()
 
     return handle
 
