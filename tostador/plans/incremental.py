@@ -206,14 +206,20 @@ def refresh_silver(
     and one partition per item bucket holds that bucket's price-dependent rows repaired
     with the current master prices. A refresh adds the new load's partition and rewrites
     only the buckets whose items' prices moved or that received new price-dependent rows;
-    every other partition keeps its folder.
+    every other partition keeps its folder. The load is held in memory while its parts are
+    written, since each part reads it.
     """
-    parts = split_load(raw)
-    parts["stable"] = parts["stable"].withColumn("silver_processed_timestamp", processed_at)
-    def stamped(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("silver_processed_timestamp", processed_at)
+    raw = raw.persist()
+    try:
+        parts = split_load(raw)
+        parts["stable"] = parts["stable"].withColumn("silver_processed_timestamp", processed_at)
+
+        def stamped(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("silver_processed_timestamp", processed_at)
 
-    rewritten = _apply_load(spark, log, load, parts, stamped, buckets)
+        rewritten = _apply_load(spark, log, load, parts, stamped, buckets)
+    finally:
+        raw.unpersist()
     stable_path = log.committed()[load]["stable"]
     sync_silver_table(spark, log, table, parts["stable"], {f"stable-{load}": stable_path, **rewritten})
 
