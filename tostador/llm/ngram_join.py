@@ -6,9 +6,10 @@ cells of each row enter the product: as many as two rows above the threshold can
 margin k. Two such rows share at least k of these cells, so pairs with a smaller count are discarded
 and the others are settled on their whole sets.
 
-Equal sets are one row, so copies never meet each other. Of a column that many rows share, each row
-first meets only the least one. Rows linked by that form components, and only pairs from different
-components are multiplied out. No link between different components can be missed.
+Equal sets are one row, so copies never meet each other. In the first rounds each row meets only one
+other, the hub it shares most cells with; a column's hub is drawn anew in each round. Rows linked by
+that form components, and in the end only pairs from different components are multiplied out. No link
+between different components can be missed.
 
 Defined results: a text without words links with nothing; a text with fewer than n words has its
 whole sequence as its one n-gram; rows without an id link with nothing and have no component; rows
@@ -35,6 +36,10 @@ ID_SLOTS = 1 << 22
 """Cells of the table that marks documents whose whole sets are needed."""
 
 
+HUB_ROUNDS = 3
+"""Rounds in which rows meet hubs before the remaining pairs are multiplied out."""
+
+
 def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - slots.bit_length() + 1)).astype(np.int64)
 
@@ -114,28 +119,36 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .select("key", F.col("one.doc_id").alias("id"), F.col("one.size").alias("size"), F.col("one.head").alias("head"))
     )
     cells = classes.select("id", "size", F.explode("head").alias("cell"))
-    column = Window.partitionBy("cell")
+    least = 1 + F.floor(F.col("size") / 40)
     shared = stored(
-        cells.select(
-            "*",
-            F.count("*").over(column).alias("rows"),
-            F.min("id").over(column).alias("least"),
-        ).where("rows > 1"),
+        cells.select("*", F.count("*").over(Window.partitionBy("cell")).alias("rows")).where("rows > 1").drop("rows"),
         "cells",
     )
+    linkable = shared.groupBy("id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    whole = _whole_sets(docs, stored(linkable.select("id"), "linkable"), n, levels)
+
+    groups, links = None, None
+    for turn in range(HUB_ROUNDS):
+        met = _placed(shared, groups)
+        hub = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).over(Window.partitionBy("cell"))
+        counts = (
+            met.select("id", "size", "component", hub.alias("hub"))
+            .where("component != hub.component")
+            .groupBy("id", "size", F.col("hub.id").alias("b"))
+            .agg(F.count("*").alias("n"))
+            .where(F.col("n") >= least)
+        )
+        best = counts.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+        found = _similar(best, whole, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
 
-    met = shared.where("id != least").groupBy("id", "least").agg(F.count("*").alias("n"))
-    best = met.groupBy("id").agg(F.max_by("least", F.struct("n", "least")).alias("b"), F.max("n").alias("n"))
-    links = _similar(docs, best.where("n > 1").select(F.col("id").alias("a"), "b"), n, percent, levels)
-    near = components(links)
-
-    placed = shared.join(near.withColumnRenamed("node", "id"), "id", "left").select(
-        "cell", "id", "size", F.coalesce("component", "id").alias("component")
+    column = Window.partitionBy("cell")
+    apart = (
+        _placed(shared, groups)
+        .select("*", F.min("component").over(column).alias("low"), F.max("component").over(column).alias("high"))
+        .where("low != high")
     )
-    mixed = Window.partitionBy("cell")
-    apart = placed.select(
-        "*", F.min("component").over(mixed).alias("low"), F.max("component").over(mixed).alias("high")
-    ).where("low != high")
     other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "component")))
     k = 1 + F.floor(F.least("size", "size_b") / 40)
     pairs = (
@@ -146,7 +159,7 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .where("n >= k")
     )
-    links = links.unionByName(_similar(docs, pairs.select("a", "b"), n, percent, levels))
+    links = links.unionByName(_similar(pairs.select("a", "b"), whole, percent))
     groups = classes.select("key", "id").join(components(links).withColumnRenamed("node", "id"), "id", "left")
     return sets.select("doc_id", "size", "key").join(
         groups.select("key", F.coalesce("component", "id").alias("component")), "key", "left"
@@ -157,34 +170,45 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, n: int, percent: int, levels) -> DataFrame:
-    """The pairs (a, b) whose whole n-gram sets meet the threshold."""
-    pairs = stored(pairs, "pairs")
+def _placed(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Cells with the component that their row belongs to so far."""
+    if groups is None:
+        return cells.withColumn("component", F.col("id"))
+    return cells.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int, levels) -> DataFrame:
+    """Whole n-gram sets (id, cells) of the wanted documents, and of a few others."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(ID_SLOTS, np.int64)
         for batch in batches:
-            for name in ("a", "b"):
-                marks[_slot(W.mix(batch[name].to_numpy().view(np.uint64)), ID_SLOTS)] = 1
+            marks[_slot(W.mix(batch["id"].to_numpy().view(np.uint64)), ID_SLOTS)] = 1
         yield from table_rows(marks)
 
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        added_up(pairs.mapInArrow(mark, "part int, cells binary"), (ID_SLOTS,)) > 0
-    )
+    marked = added_up(wanted.mapInArrow(mark, "part int, cells binary"), (ID_SLOTS,)) > 0
+    sent = docs.sparkSession.sparkContext.broadcast(marked)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-            batch = batch.filter(pa.array(wanted.value[_slot(W.mix(ids), ID_SLOTS)]))
+            ids = batch["doc_id"].to_numpy().view(np.uint64)
+            batch = batch.filter(pa.array(sent.value[_slot(W.mix(ids), ID_SLOTS)]))
             for start, end in W.text_slices(batch["text"]):
                 cells = list(_sets(batch["text"][start:end], n, levels.value))
                 yield pa.RecordBatch.from_pydict({"id": batch["doc_id"][start:end], "cells": _lists(cells)})
 
-    sets = stored(docs.where("doc_id is not null").mapInArrow(whole, "id bigint, cells array<bigint>"), "whole_sets")
+    return stored(docs.where("doc_id is not null").mapInArrow(whole, "id bigint, cells array<bigint>"), "whole_sets")
+
+
+def _similar(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole n-gram sets meet the threshold."""
     both = F.size(F.array_intersect("cells_a", "cells_b"))
     return stored(
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("cells").alias("cells_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("cells").alias("cells_b")), "b")
+        stored(pairs, "pairs")
+        .join(whole.select(F.col("id").alias("b"), F.col("cells").alias("cells_b")), "b")
+        .join(whole.select(F.col("id").alias("a"), F.col("cells").alias("cells_a")), "a")
         .where(both * 100 >= (F.size("cells_a") + F.size("cells_b") - both) * percent)
         .select("a", "b"),
         "similar",
