@@ -175,17 +175,22 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.4) ->
     return found
 
 
+def _holds_item(sent, least: float):
+    """Whether a text has a passage of an item of the block."""
+
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for start, end in W.text_slices(texts):
+            found[[start + row[0] for row in find(texts[start:end], sent.value, least)]] = True
+        return pa.array(found)
+
+    return holds
+
+
 def without_benchmark(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
     clean: Column = F.lit(True)
     for sent in _blocks(docs, items):
-
-        @F.arrow_udf("boolean")
-        def holds(texts: pa.Array, sent=sent) -> pa.Array:
-            found = np.zeros(len(texts), bool)
-            for start, end in W.text_slices(texts):
-                found[[start + row[0] for row in find(texts[start:end], sent.value, least)]] = True
-            return pa.array(found)
-
-        clean = clean & ~holds("text")
+        clean = clean & ~_holds_item(sent, least)("text")
     return docs.where(clean)

@@ -12,7 +12,7 @@ The highest order is learnt from at most ``per_class`` labelled documents of eac
 of them is kept apart to fit the curve.
 
 Defined results: a text without words, or null, gets the score of an even comparison. Labels that are
-null or belong to no document are not used; without labels of both classes every score is 0.
+null or belong to no document are not used; without labels of both classes every score is next to 0.
 """
 
 from __future__ import annotations
