@@ -17,6 +17,7 @@ null or belong to no document are not used; without labels of both classes every
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,32 +101,41 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+_NOTHING = (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), np.zeros(0))
+
+
 class Model:
     """How far the toxic model is ahead of the ordinary one for single words."""
 
-    def __init__(self, seen: np.ndarray, words: list[bytes], toxic: np.ndarray, n: np.ndarray):
+    def __init__(self, seen: np.ndarray, words: list[bytes], counts: np.ndarray):
+        """``counts`` has a row for each word: how often ordinary and toxic texts have it."""
         kinds = np.count_nonzero(seen, axis=2).astype(np.float64)  # continuation counts
         spread = np.maximum(kinds.sum(axis=1, keepdims=True), 1)
         alone = (kinds.sum(axis=0) + 1) / (kinds.sum() + _BYTES)
         rest = np.where(kinds.any(axis=1, keepdims=True), DISCOUNT * (kinds > 0).sum(axis=1, keepdims=True) / spread, 1)
         shared = np.maximum(kinds - DISCOUNT, 0) / spread + rest * alone
 
-        text = Spelling(words)
-        context = text.context(CONTEXT)
-        event = text.event(context)
-        weight = n[text.word].astype(np.float64)
+        # Neighbours in sorted order share their beginnings, so each part of the list gives few events.
+        parts = []
+        for start in range(0, len(words), 50_000):
+            text = Spelling(words[start : start + 50_000])
+            context = text.context(CONTEXT)
+            event, first, place = np.unique(text.event(context), return_index=True, return_inverse=True)
+            weight = counts[start : start + 50_000][text.word]
+            used = [np.bincount(place, weight[:, side], len(event)) for side in (0, 1)]
+            cell = text.shared_cell()
+            parts.append((event, context[first], shared[cell[0][first], cell[1][first]], *used))
+        event, context, lower, *used = (np.concatenate(c) for c in zip(*parts, strict=True)) if parts else _NOTHING
         self.events, first, place = np.unique(event, return_index=True, return_inverse=True)
-        self.contexts, home = np.unique(context, return_inverse=True)
-        home = home[first]
-        cell = text.shared_cell()
-        lower = shared[cell[0][first], cell[1][first]]
+        self.contexts, home = np.unique(context[first], return_inverse=True)
+        lower = lower[first]
         self.seen = np.zeros(len(self.events))
         self.unseen = np.zeros(len(self.contexts))
         for side, sign in ((1, 1), (0, -1)):
-            count = np.bincount(place, weight * (toxic[text.word] == side), len(self.events))
+            count = np.bincount(place, used[side], len(self.events))
             total = np.bincount(home, count, len(self.contexts))
             followers = np.bincount(home, count > 0, len(self.contexts))
-            left = np.where(total > 0, DISCOUNT * followers / np.maximum(total, 1), 1)
+            left = np.where(total > 0, np.minimum(DISCOUNT * followers / np.maximum(total, 1), 1), 1)
             own = np.maximum(count - DISCOUNT, 0) / np.maximum(total[home], 1)
             self.seen += sign * np.log(own + left[home] * lower)
             self.unseen += sign * np.log(left)
@@ -186,16 +196,18 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataF
         texts.where(~apart)
         .select("text", "toxic")
         .mapInArrow(_word_counts, "toxic int, word binary, n bigint")
-        .groupBy("toxic", "word")
-        .agg(F.sum("n").alias("n"))
+        .groupBy("word")
+        .agg(*(F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)))
+        .orderBy("word")
         .toArrow()
     )
     seen = added_up(docs.select("text").mapInArrow(_seen_spellings, "part int, cells binary"), (_CONTEXTS, _BYTES, _LEFT))
-    words = [bytes(w) for w in counts["word"].to_pylist()]
-    model = session.sparkContext.broadcast(Model(seen, words, counts["toxic"].to_numpy(), counts["n"].to_numpy()))
+    uses = np.stack([counts["n0"].to_numpy(), counts["n1"].to_numpy()], axis=1)
+    model = session.sparkContext.broadcast(Model(seen, counts["word"].to_pylist(), uses))
+    key = uuid.uuid4().hex
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = W.Memory(model.value.leads)
+        memory = W.kept_memory(key, model.value.leads)
         for batch in batches:
             lead = _compare(batch["text"], memory)
             yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "lead": lead})
@@ -210,7 +222,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataF
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memory = W.Memory(model.value.leads)
+        memory = W.kept_memory(key, model.value.leads)
         for texts in batches:
             line = curve[0] * _compare(texts, memory) + curve[1]
             yield pa.array(1 / (1 + np.exp(-np.clip(line, -700, 700))))
