@@ -89,7 +89,7 @@ def test_forward_pass_sums_all_segmentations():
         return sum(chance[k] * total(text[len(p) :]) for p, k in pieces.items() if text.startswith(p))
 
     held = [b"a", b"abab", b"", b"bbaaba"]
-    lattice = language.Lattice(held, pieces)
+    lattice = language.Lattice(held, language.Vocabulary(list(pieces)))
     ends = lattice.forward(chance)[lattice.first[:-1] + lattice.sizes]
     found = {k: v for k, v in zip(lattice.word.tolist(), ends, strict=True)}
     assert all(np.allclose(found[k], total(language.START + w)) for k, w in enumerate(held) if w)

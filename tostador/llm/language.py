@@ -13,6 +13,7 @@ nothing; without any teaching document every text is ``und``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,28 +32,44 @@ START = "▁".encode()
 LETTERS = W.byte_class(ascii_words="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ'")
 
 
+def _codes(data: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of the 1, 2, ... bytes that end at each place."""
+    own = data.astype(np.uint64) + np.uint64(1)
+    code = np.zeros(len(data), np.uint64)
+    for _ in range(longest):
+        code = np.concatenate([np.zeros(1, np.uint64), code[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + own
+        yield W.mix(code)
+
+
+class Vocabulary:
+    """Pieces by length, each length as sorted hashes with the pieces' numbers."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.size, self.longest, self.tables = len(pieces), max(map(len, pieces)), []
+        for length in range(1, self.longest + 1):
+            own = [(k, p) for k, p in enumerate(pieces) if len(p) == length]
+            data = np.frombuffer(b"".join(p for _, p in own), np.uint8)
+            *_, code = _codes(data, length)
+            code, numbers = code[length - 1 :: length], np.array([k for k, _ in own], np.int32)
+            order = np.argsort(code)
+            self.tables.append((code[order], numbers[order]))
+
+
 class Lattice:
     """All pieces that occur in a list of words, by the position where they end."""
 
-    def __init__(self, words: list[bytes], vocabulary: dict[bytes, int]):
+    def __init__(self, words: list[bytes], vocabulary: Vocabulary):
         parts = [(k, w[i : i + LONGEST]) for k, w in enumerate(words) for i in range(0, len(w), LONGEST)]
         self.word = np.array([k for k, _ in parts], np.int64)
-        texts = [START + part for _, part in parts]
-        self.sizes = np.array([len(t) for t in texts], np.int64)
+        self.sizes = np.array([len(START) + len(part) for _, part in parts], np.int64)
         self.first = np.concatenate([[0], np.cumsum(self.sizes + 1)]).astype(np.int64)
-        self.pieces = np.full((self.first[-1], PIECE_BYTES + len(START)), -1, np.int32)
-        get = vocabulary.get
-        where, which = [], []
-        width = self.pieces.shape[1]
-        for start, text in zip((self.first[:-1] * width).tolist(), texts, strict=True):
-            size = len(text)
-            for i in range(size):
-                for j in range(i + 1, min(i + width, size) + 1):
-                    piece = get(text[i:j])
-                    if piece is not None:
-                        where.append(start + j * width + j - i - 1)
-                        which.append(piece)
-        self.pieces.reshape(-1)[where] = which
+        data = np.frombuffer(b"".join(b"\0" + START + part for _, part in parts), np.uint8)
+        at = np.arange(len(data)) - np.repeat(self.first[:-1], self.sizes + 1)
+        self.pieces = np.full((len(data), vocabulary.longest), -1, np.int32)
+        for k, (code, (known, numbers)) in enumerate(zip(_codes(data, vocabulary.longest), vocabulary.tables, strict=True)):
+            if len(known):
+                near = np.minimum(np.searchsorted(known, code), len(known) - 1)
+                self.pieces[:, k] = np.where((known[near] == code) & (at > k), numbers[near], -1)
 
     def forward(self, chance: np.ndarray, backward: bool = False) -> np.ndarray:
         """Summed probability of reaching each position, or of finishing from it, per language."""
@@ -73,28 +90,21 @@ class Lattice:
         return out
 
 
-class Pieces:
-    """The vocabulary file's pieces as bytes, with every single byte as a piece to fall back on."""
-
-    def __init__(self, path: str):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        texts = {model.id_to_piece(k).lower().encode() for k in range(model.vocab_size()) if not model.is_control(k)}
-        longest = PIECE_BYTES + len(START)
-        single = {bytes([b]) for b in range(256)}
-        self.numbers = {t: k for k, t in enumerate(sorted({t for t in texts if len(t) <= longest} | single))}
-
-
 @lru_cache(1)
-def _pieces(path: str) -> dict[bytes, int]:
-    return Pieces(path).numbers
+def _pieces(path: str) -> Vocabulary:
+    """The vocabulary file's pieces in lower case, with every single byte as a piece to fall back on."""
+    import sentencepiece
 
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = {model.id_to_piece(k).lower().encode() for k in range(model.vocab_size()) if not model.is_control(k)}
+    single = {bytes([b]) for b in range(256)}
+    return Vocabulary(sorted({t for t in texts if 0 < len(t) <= PIECE_BYTES + len(START)} | single))
 
-def learn(words: list[bytes], counts: np.ndarray, vocabulary: dict[bytes, int], rounds: int = 4) -> np.ndarray:
+
+def learn(words: list[bytes], counts: np.ndarray, vocabulary: Vocabulary, rounds: int = 4) -> np.ndarray:
     """Piece probabilities per language from word counts (words by languages)."""
     lattice = Lattice(words, vocabulary)
-    chance = np.full((len(vocabulary), counts.shape[1]), 1 / len(vocabulary))
+    chance = np.full((vocabulary.size, counts.shape[1]), 1 / vocabulary.size)
     for _ in range(rounds):
         ahead, after = lattice.forward(chance), lattice.forward(chance, backward=True)
         whole = ahead[lattice.first[:-1] + lattice.sizes]
@@ -150,7 +160,9 @@ def languages(docs: DataFrame, teachers: DataFrame, pieces: str, per_language: i
     counts = np.zeros((len(texts), len(names)))
     for word, lang, n in zip(*(counted[c].to_pylist() for c in ("word", "lang", "n")), strict=True):
         counts[place[word], column[lang]] = n
-    chance = docs.sparkSession.sparkContext.broadcast(learn([bytes(t) for t in texts], counts, _pieces(pieces)))
+    chance = docs.sparkSession.sparkContext.broadcast(learn(texts, counts, _pieces(pieces)))
+
+    key = uuid.uuid4().hex
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _pieces(pieces)
@@ -162,7 +174,7 @@ def languages(docs: DataFrame, teachers: DataFrame, pieces: str, per_language: i
             np.add.at(out, lattice.word, np.log(np.maximum(ends, 1e-300)))
             return out
 
-        memory = W.Memory(spell)
+        memory = W.kept_memory(key, spell)
         for batch in batches:
             for start, end in W.text_slices(batch["text"]):
                 words = W.split(batch["text"][start:end], LETTERS)

@@ -166,6 +166,17 @@ class Memory:
         return self.values[found][back]
 
 
+_kept: dict[str, Memory] = {}
+
+
+def kept_memory(key: str, learn) -> Memory:
+    """The memory that a Python worker keeps from task to task for one model; it holds one at a time."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = Memory(learn)
+    return _kept[key]
+
+
 def word_bytes(words: Words, which: np.ndarray, fold_case: bool = True) -> list[bytes]:
     data = words.data.tobytes()
     data = data.lower() if fold_case else data
