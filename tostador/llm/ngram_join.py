@@ -7,7 +7,8 @@ margin k. Two such rows share at least k of these cells, so pairs with a smaller
 and the others are settled on their whole sets.
 
 Equal sets are one row, so copies never meet each other. In the first rounds each row meets only one
-other, the hub it shares most cells with; a column's hub is drawn anew in each round. Rows linked by
+other, the hub it shares most cells with; a column's hub is a row with few cells of its own, or one
+drawn at random. Rows linked by
 that form components, and in the end only pairs from different components are multiplied out. No link
 between different components can be missed.
 
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tostador.llm import words as W
@@ -124,16 +125,30 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         cells.select("*", F.count("*").over(Window.partitionBy("cell")).alias("rows")).where("rows > 1").drop("rows"),
         "cells",
     )
-    linkable = shared.groupBy("id", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    whole = _whole_sets(docs, stored(linkable.select("id"), "linkable"), n, levels)
+    # The smallest partner that a row can link with sets how many cells they share at least.
+    fewest = 1 + F.floor(F.col("size") * percent / 4000)
+    linkable = shared.groupBy("id", "size").agg(F.count("*").alias("held")).where(F.col("held") >= fewest)
+    linkable = stored(linkable.select("id", "held"), "linkable")
+    whole = _whole_sets(docs, linkable.select("id"), n, levels)
+    shared = stored(shared.join(linkable, "id"), "linkable_cells")
+
+    def wanted(size: str) -> Column:
+        """Cells that two shortened rows share if the whole rows meet the threshold.
+
+        Of the cells that both whole rows have, those missing here lie in the rest of one of them.
+        """
+        rest = (F.ceil(F.col(c) * percent / 100) - 1 - F.floor(F.col(c) / 40) for c in ("size", size))
+        return F.ceil((F.col("size") + F.col(size)) * percent / (100 + percent) - 1e-9) - F.greatest(*rest, F.lit(0))
 
     groups, links = None, None
     for turn in range(HUB_ROUNDS):
         met = _placed(shared, groups)
-        hub = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).over(Window.partitionBy("cell"))
+        central = F.lit(0) if turn % 2 else F.col("size") - F.col("held")
+        order = F.struct(central, F.xxhash64("id", F.lit(turn)), "id", "size", "held", "component")
         counts = (
-            met.select("id", "size", "component", hub.alias("hub"))
+            met.select("id", "size", "held", "component", F.min(order).over(Window.partitionBy("cell")).alias("hub"))
             .where("component != hub.component")
+            .where(F.least("held", "hub.held") >= wanted("hub.size"))
             .groupBy("id", "size", F.col("hub.id").alias("b"))
             .agg(F.count("*").alias("n"))
             .where(F.col("n") >= least)
@@ -149,15 +164,14 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .select("*", F.min("component").over(column).alias("low"), F.max("component").over(column).alias("high"))
         .where("low != high")
     )
-    other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "component")))
-    k = 1 + F.floor(F.least("size", "size_b") / 40)
+    other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "held", "component")))
     pairs = (
         apart.join(other, "cell")
         .where("component < component_b")
-        .where(F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent)
-        .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), k.alias("k"))
+        .where(F.least("held", "held_b") >= wanted("size_b"))
+        .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), wanted("size_b").alias("wanted"))
         .agg(F.count("*").alias("n"))
-        .where("n >= k")
+        .where("n >= wanted")
     )
     links = links.unionByName(_similar(pairs.select("a", "b"), whole, percent))
     groups = classes.select("key", "id").join(components(links).withColumnRenamed("node", "id"), "id", "left")
