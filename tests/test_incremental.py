@@ -56,6 +56,24 @@ def test_each_load_matches_full_rebuild(spark, scratch, restart):
         assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)
 
 
+def test_a_stop_between_commit_and_table_update_is_made_good(spark, scratch, monkeypatch):
+    log = incremental.LoadLog(spark, scratch)
+    table, stamp = "incr_stopped.silver_sales", run_time_literal(dt.datetime(2026, 5, 1))
+    first, second = (raw_rows(spark, [r for r in ROWS if r[-1] == day]) for day in (DAY1, DAY2))
+    incremental.refresh_silver(spark, log, "1", first, table, stamp)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "sync_silver_table", stop)
+        incremental.refresh_silver(spark, log, "2", second, table, stamp)
+    incremental.refresh_silver(spark, log, "2", second, table, stamp)
+    so_far = first.unionByName(second)
+    expected = sales.clean_sales(so_far, sales.master_prices(so_far), stamp)
+    assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)
+
+
 def test_table_is_rebuilt_from_the_log_in_a_fresh_catalog(spark, scratch):
     log = incremental.LoadLog(spark, scratch)
     table = "incr_fresh.silver_sales"

@@ -36,9 +36,7 @@ def sale_date_part(c: Column | str) -> Column:
 
 def date_from_part(part: Column) -> Column:
     """Date from a ``sale_date_part`` (pass a column reference); a missing month or day is 1."""
-    return F.coalesce(
-        F.try_to_date(part, "yyyy-M-d"), F.try_to_date(part, "yyyy-M"), F.try_to_date(part, "yyyy")
-    )
+    return part.try_cast("date")
 
 
 def parse_sale_date(c: Column | str) -> Column:

@@ -13,27 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows whose copy count exceeds this are expanded in chunks spread over several tasks.
+# Copies of a row that one task makes at a time.
 REPLICATE_CHUNK = 10_000
 
 
 def replicate_rows(df: DataFrame, copies: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times (the column is dropped).
 
-    Rows with many copies are first cut into chunks of at most ``chunk`` copies and the
-    chunks redistributed, so one heavily repeated row does not land in one task.
+    Copies are made in chunks of at most ``chunk`` that are dealt out evenly first, so one heavily
+    repeated row does not land in one task.
     """
     cols = [c for c in df.columns if c != copies]
     n = F.col(copies)
-    small = df.where(n <= chunk).select(*cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_i"))
-    large = (
-        df.where(n > chunk)
+    parts = (
+        df.where(n > 0)
         .select(*cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))).alias("_c"))
-        .repartition(F.col("_c"), *cols)
+        .hint("rebalance")
     )
     size = F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).cast("int")
-    large = large.select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_i"))
-    return small.select(*cols).unionByName(large.select(*cols))
+    return parts.select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_i")).select(*cols)
 
 
 def _tagged_counts(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

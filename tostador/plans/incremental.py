@@ -77,9 +77,9 @@ class LoadLog:
             return None
         return self.spark.read.parquet(*paths)
 
-    def latest(self, part: str) -> DataFrame | None:
+    def latest(self, part: str, exclude_load: str | None = None) -> DataFrame | None:
         """``part`` as committed by the most recent load that has it (a snapshot, not a union)."""
-        loads = sorted(load for load, parts in self.committed().items() if parts.get(part))
+        loads = sorted(load for load, parts in self.committed().items() if parts.get(part) and load != exclude_load)
         if not loads:
             return None
         return self.spark.read.parquet(self.committed()[loads[-1]][part])
@@ -157,7 +157,9 @@ def _apply_load(
     paths = {name: log.write(name, load, df) for name, df in parts.items()}
     new_votes, new_pending = spark.read.parquet(paths["votes"]), spark.read.parquet(paths["pending"])
     old_votes, old_pending = log.read("votes", exclude_load=load), log.read("pending", exclude_load=load)
-    old_prices = log.latest("prices")
+    # A load may be applied again after a stop between its commit and the table's update; its own
+    # prices must not pass for the earlier ones.
+    old_prices = log.latest("prices", exclude_load=load)
     votes = new_votes if old_votes is None else old_votes.unionByName(new_votes)
     pending = new_pending if old_pending is None else old_pending.unionByName(new_pending)
     prices_path = log.write("prices", load, prices_from_votes(votes))

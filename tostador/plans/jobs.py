@@ -32,8 +32,8 @@ RESEND_SUFFIX = "-resend.csv"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, spread over the cores when it arrives as too few splits."""
-    return tables.spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """One input table."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,11 +236,6 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(spark, data_dir).silver
 
 
-def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar of the reporting period."""
-    return _calendar(spark)[0]
-
-
 def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.dim_item(_flow(spark, data_dir).silver)
 

@@ -86,22 +86,6 @@ def table_metadata(spark: SparkSession, name: str) -> dict[str, str]:
     return props
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A small file stored as one row group is read by one task; when such an input feeds
-    CPU-heavy parsing, dealing its rows out by position lets every core work. The
-    position comes from the file scan, so a retried task sends every row to the same
-    place, and a group of identical rows is spread like any other. Inputs that already
-    have enough splits (any large table) are returned unchanged, so no shuffle is added
-    at scale.
-    """
-    wanted = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted, F.pmod(F.monotonically_increasing_id(), F.lit(wanted)))
-
-
 def input_bytes(df: DataFrame) -> int:
     """Total size of the files behind a DataFrame read directly from files."""
     spark = df.sparkSession
