@@ -23,6 +23,14 @@ def _toward_least(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _stars(links: DataFrame) -> bool:
+    """Whether each node hangs below one smaller node that hangs below none."""
+    ends = [F.struct(F.col(c).alias("node"), F.lit(up).alias("up")) for c, up in (("a", 1), ("b", 0))]
+    nodes = links.select(F.explode(F.array(ends)).alias("end")).groupBy("end.node")
+    nodes = nodes.agg(F.sum("end.up").alias("up"), F.min("end.up").alias("low"))
+    return nodes.where("up > 1 or up = 1 and low = 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for every node of links (a, b); a component is named by its least node.
 
@@ -30,12 +38,9 @@ def components(links: DataFrame) -> DataFrame:
     Each step's links are written to the shared folder. Null and self links are left out.
     """
     found = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
-    while True:
+    found = stored(found, "links")
+    while not _stars(found):
         found = stored(_toward_least(_toward_least(found, True), False), "links")
-        now = found.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
-        if now == state:
-            return found.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                found.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = now
+    return found.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        found.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )

@@ -6,11 +6,10 @@ cells of each row enter the product: as many as two rows above the threshold can
 margin k. Two such rows share at least k of these cells, so pairs with a smaller count are discarded
 and the others are settled on their whole sets.
 
-Equal sets are one row, so copies never meet each other. In the first rounds each row meets only one
-other, the hub it shares most cells with; a column's hub is a row with few cells of its own, or one
-drawn at random. Rows linked by
-that form components, and in the end only pairs from different components are multiplied out. No link
-between different components can be missed.
+Equal sets are one row, so copies never meet each other. First each row meets only one other, the hub
+it shares most cells with; a column's hub is a row with few cells of its own. Rows linked by that form
+components, and then only pairs from different components are multiplied out, over the columns where
+their first shared cell can stand. No link between different components can be missed.
 
 Defined results: a text without words links with nothing; a text with fewer than n words has its
 whole sequence as its one n-gram; rows without an id link with nothing and have no component; rows
@@ -30,41 +29,35 @@ from tostador.llm import words as W
 from tostador.llm.components import components
 from tostador.llm.storage import added_up, stored, table_rows
 
-WORD_SLOTS = 1 << 18
-"""Cells of the word-frequency table that orders the columns."""
+GRAM_SLOTS = 1 << 21
+"""Cells of the n-gram frequency table that orders the columns; n-grams may share a cell."""
 
 ID_SLOTS = 1 << 22
 """Cells of the table that marks documents whose whole sets are needed."""
 
 
-HUB_ROUNDS = 3
-"""Rounds in which rows meet hubs before the remaining pairs are multiplied out."""
-
-
 def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - slots.bit_length() + 1)).astype(np.int64)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(WORD_SLOTS, np.int64)
-    for batch in batches:
-        column = batch["text"]
-        for start, end in W.text_slices(column):
-            counts += np.bincount(_slot(W.split(column[start:end]).hashes, WORD_SLOTS), minlength=WORD_SLOTS)
-    yield from table_rows(counts)
+def _counter(n: int):
+    """A function that counts the n-grams of a task's texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(GRAM_SLOTS, np.int64)
+        for batch in batches:
+            for start, end in W.text_slices(batch["text"]):
+                grams, _ = W.shingles(W.split(batch["text"][start:end]), n)
+                counts += np.bincount(_slot(grams, GRAM_SLOTS), minlength=GRAM_SLOTS)
+        yield from table_rows(counts)
+
+    return count
 
 
 def _sets(column: pa.Array, n: int, levels: np.ndarray) -> Iterator[np.ndarray]:
-    """Per text its sorted set of n-grams: frequency level of the rarest word first, then hash."""
-    words = W.split(column)
-    grams, first = W.shingles(words, n)
-    made, counts = np.diff(first), words.counts()
-    row = np.repeat(np.arange(len(made)), made)
-    at = words.first[row] + np.arange(len(grams)) - first[row]
-    level, rarest = levels[_slot(words.hashes, WORD_SLOTS)], np.full(len(grams), 63, np.uint64)
-    for k in range(n):
-        rarest = np.where(k < counts[row], np.minimum(rarest, level[np.minimum(at + k, max(len(level) - 1, 0))]), rarest)
-    cells = (rarest << np.uint64(58)) | (grams >> np.uint64(6))
+    """Per text its sorted set of n-grams: frequency level first, then hash."""
+    grams, first = W.shingles(W.split(column), n)
+    cells = (levels[_slot(grams, GRAM_SLOTS)].astype(np.uint64) << np.uint64(58)) | (grams >> np.uint64(6))
     for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
         part = np.sort(cells[start:end])
         yield part[np.concatenate([[True], part[1:] != part[:-1]])] if len(part) else part
@@ -88,8 +81,8 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     context = docs.sparkSession.sparkContext
-    frequency = added_up(docs.select("text").mapInArrow(_count_words, "part int, cells binary"), (WORD_SLOTS,))
-    levels = context.broadcast(np.ceil(np.log2(frequency + 1)).astype(np.uint64))
+    frequency = added_up(docs.select("text").mapInArrow(_counter(n), "part int, cells binary"), (GRAM_SLOTS,))
+    levels = context.broadcast(np.minimum(2 * np.log2(frequency + 1), 63).astype(np.uint8))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +112,7 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "size", "head")).alias("one"))
         .select("key", F.col("one.doc_id").alias("id"), F.col("one.size").alias("size"), F.col("one.head").alias("head"))
     )
-    cells = classes.select("id", "size", F.explode("head").alias("cell"))
+    cells = classes.select("id", "size", F.posexplode("head").alias("place", "cell"))
     least = 1 + F.floor(F.col("size") / 40)
     shared = stored(
         cells.select("*", F.count("*").over(Window.partitionBy("cell")).alias("rows")).where("rows > 1").drop("rows"),
@@ -132,48 +125,49 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     whole = _whole_sets(docs, linkable.select("id"), n, levels)
     shared = stored(shared.join(linkable, "id"), "linkable_cells")
 
+    def both(size: str) -> Column:
+        """Cells that two whole rows share at least if they meet the threshold."""
+        return F.ceil((F.col("size") + F.col(size)) * percent / (100 + percent) - 1e-9)
+
     def wanted(size: str) -> Column:
         """Cells that two shortened rows share if the whole rows meet the threshold.
 
         Of the cells that both whole rows have, those missing here lie in the rest of one of them.
         """
         rest = (F.ceil(F.col(c) * percent / 100) - 1 - F.floor(F.col(c) / 40) for c in ("size", size))
-        return F.ceil((F.col("size") + F.col(size)) * percent / (100 + percent) - 1e-9) - F.greatest(*rest, F.lit(0))
-
-    groups, links = None, None
-    for turn in range(HUB_ROUNDS):
-        met = _placed(shared, groups)
-        central = F.lit(0) if turn % 2 else F.col("size") - F.col("held")
-        order = F.struct(central, F.xxhash64("id", F.lit(turn)), "id", "size", "held", "component")
-        counts = (
-            met.select("id", "size", "held", "component", F.min(order).over(Window.partitionBy("cell")).alias("hub"))
-            .where("component != hub.component")
-            .where(F.least("held", "hub.held") >= wanted("hub.size"))
-            .groupBy("id", "size", F.col("hub.id").alias("b"))
-            .agg(F.count("*").alias("n"))
-            .where(F.col("n") >= least)
-        )
-        best = counts.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        found = _similar(best, whole, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
+        return both(size) - F.greatest(*rest, F.lit(0))
+
+    order = F.struct(F.col("size") - F.col("held"), F.xxhash64("id"), "id", "size", "held")
+    counts = (
+        shared.select("id", "size", "held", F.min(order).over(Window.partitionBy("cell")).alias("hub"))
+        .where("id != hub.id")
+        .where(F.least("held", "hub.held") >= wanted("hub.size"))
+        .groupBy("id", "size", F.col("hub.id").alias("b"))
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= least)
+    )
+    best = counts.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    links = _similar(best, whole, percent)
 
     column = Window.partitionBy("cell")
     apart = (
-        _placed(shared, groups)
+        shared.join(components(links).withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
         .select("*", F.min("component").over(column).alias("low"), F.max("component").over(column).alias("high"))
         .where("low != high")
     )
-    other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "held", "component")))
+    other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "held", "place", "component")))
+    # Behind the first cell that two linked rows share come all their other shared cells, so it stands early.
+    early = F.greatest(F.col("place") - F.col("size"), F.col("place_b") - F.col("size_b")) <= -both("size_b")
     pairs = (
         apart.join(other, "cell")
         .where("component < component_b")
         .where(F.least("held", "held_b") >= wanted("size_b"))
-        .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b"), wanted("size_b").alias("wanted"))
-        .agg(F.count("*").alias("n"))
-        .where("n >= wanted")
+        .where(early)
+        .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+        .distinct()
     )
-    links = links.unionByName(_similar(pairs.select("a", "b"), whole, percent))
+    links = links.unionByName(_similar(pairs, whole, percent))
     groups = classes.select("key", "id").join(components(links).withColumnRenamed("node", "id"), "id", "left")
     return sets.select("doc_id", "size", "key").join(
         groups.select("key", F.coalesce("component", "id").alias("component")), "key", "left"
@@ -184,15 +178,6 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def _placed(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Cells with the component that their row belongs to so far."""
-    if groups is None:
-        return cells.withColumn("component", F.col("id"))
-    return cells.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-
-
 def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int, levels) -> DataFrame:
     """Whole n-gram sets (id, cells) of the wanted documents, and of a few others."""
 

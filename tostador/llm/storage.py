@@ -67,7 +67,8 @@ def added_up(tables: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     for keys in (["part", F.pmod(F.spark_partition_id(), F.lit(32))], ["part"]):
         tables = tables.repartition(*keys).mapInArrow(_add, "part int, cells binary")
     total = np.zeros(int(np.prod(shape)), np.int64)
-    for row in tables.toLocalIterator():
-        cells = _unpacked(bytes(row.cells))
-        total[row.part * CELLS : row.part * CELLS + len(cells)] = cells
+    found = tables.toArrow()
+    for part, packed in zip(found["part"], found["cells"], strict=True):
+        cells, start = _unpacked(packed.as_py()), part.as_py() * CELLS
+        total[start : start + len(cells)] = cells
     return total.reshape(shape)
