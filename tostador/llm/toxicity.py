@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tostador.llm import words as W
-from tostador.llm.storage import added_up, table_rows
+from tostador.llm.storage import stored
 
 CONTEXT = 8
 """Bytes before the predicted one at the highest order."""
@@ -73,17 +73,20 @@ class Spelling:
 
 
 def _seen_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros((_CONTEXTS, _BYTES, _LEFT), np.uint8)
+    """Rows (cell, left): bytes that come before a spelling, once for each task that has them."""
+    seen = np.zeros((_CONTEXTS * _BYTES, _LEFT), bool)
 
     def learn(words: list[bytes]) -> np.ndarray:
-        seen[Spelling(words).shared_cell()] = 1
+        context, byte, left = Spelling(words).shared_cell()
+        seen[context * _BYTES + byte, left] = True
         return np.zeros((len(words), 0))
 
     memory = W.Memory(learn)
     for batch in batches:
         for start, end in W.text_slices(batch["text"]):
             memory.rows(W.split(batch["text"][start:end], LETTERS))
-    yield from table_rows(seen)
+    cell, left = np.nonzero(seen)
+    yield pa.RecordBatch.from_pydict({"cell": cell.astype(np.int32), "left": left.astype(np.int32)})
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,44 +104,72 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-_NOTHING = (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), np.zeros(0))
+def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (context, event, cell, n0, n1) of counted words: their bytes after up to CONTEXT others."""
+    for batch in batches:
+        text = Spelling(batch["word"].to_pylist())
+        context = text.context(CONTEXT)
+        event, first, place = np.unique(text.event(context), return_index=True, return_inverse=True)
+        pair, byte, _ = text.shared_cell()
+        row = {"context": context[first].view(np.int64), "event": event.view(np.int64)}
+        row["cell"] = (pair * _BYTES + byte)[first].astype(np.int32)
+        for name in ("n0", "n1"):
+            uses = batch[name].to_numpy()[text.word]
+            row[name] = np.bincount(place, uses, len(event)).astype(np.int64)
+        yield pa.RecordBatch.from_pydict(row)
+
+
+def shared_chances(kinds: np.ndarray) -> np.ndarray:
+    """Backoff probability of each byte after two others, from continuation counts (contexts by bytes)."""
+    spread = np.maximum(kinds.sum(axis=1, keepdims=True), 1)
+    alone = (kinds.sum(axis=0) + 1) / (kinds.sum() + _BYTES)
+    rest = np.where(kinds.any(axis=1, keepdims=True), DISCOUNT * (kinds > 0).sum(axis=1, keepdims=True) / spread, 1)
+    return np.maximum(kinds - DISCOUNT, 0) / spread + rest * alone
+
+
+def log_ratios(words: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Rows (context, event, seen, unseen) from counted words (word, n0, n1).
+
+    ``seen`` is how far the toxic model is ahead where either model knows the event; ``unseen`` is
+    what its context adds for bytes that neither has seen there.
+    """
+    chances = shared.reshape(-1)
+
+    @F.arrow_udf("double")
+    def backoff(cell: pa.Array) -> pa.Array:
+        return pa.array(chances[cell.to_numpy()])
+
+    events = (
+        words.mapInArrow(_spellings, "context bigint, event bigint, cell int, n0 bigint, n1 bigint")
+        .groupBy("context", "event")
+        .agg(F.min("cell").alias("cell"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        .withColumn("lower", backoff("cell"))
+    )
+    home = Window.partitionBy("context")  # at most one row for each byte value
+    seen = unseen = F.lit(0.0)
+    for side, sign in (("n1", 1), ("n0", -1)):
+        total, followers = F.sum(side).over(home), F.count_if(F.col(side) > 0).over(home)
+        left = F.when(total > 0, F.least(DISCOUNT * followers / total, F.lit(1.0))).otherwise(1.0)
+        own = F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1))
+        seen += sign * F.log(own + left * F.col("lower"))
+        unseen += sign * F.log(left)
+    return events.select("context", "event", seen.cast("float").alias("seen"), unseen.cast("float").alias("unseen"))
+
+
+def _by_hash(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order, with their values."""
+    keys, values = (column.to_numpy() for column in rows.toArrow().columns)
+    keys = keys.view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
 class Model:
     """How far the toxic model is ahead of the ordinary one for single words."""
 
-    def __init__(self, seen: np.ndarray, words: list[bytes], counts: np.ndarray):
-        """``counts`` has a row for each word: how often ordinary and toxic texts have it."""
-        kinds = np.count_nonzero(seen, axis=2).astype(np.float64)  # continuation counts
-        spread = np.maximum(kinds.sum(axis=1, keepdims=True), 1)
-        alone = (kinds.sum(axis=0) + 1) / (kinds.sum() + _BYTES)
-        rest = np.where(kinds.any(axis=1, keepdims=True), DISCOUNT * (kinds > 0).sum(axis=1, keepdims=True) / spread, 1)
-        shared = np.maximum(kinds - DISCOUNT, 0) / spread + rest * alone
-
-        # Neighbours in sorted order share their beginnings, so each part of the list gives few events.
-        parts = []
-        for start in range(0, len(words), 50_000):
-            text = Spelling(words[start : start + 50_000])
-            context = text.context(CONTEXT)
-            event, first, place = np.unique(text.event(context), return_index=True, return_inverse=True)
-            weight = counts[start : start + 50_000][text.word]
-            used = [np.bincount(place, weight[:, side], len(event)) for side in (0, 1)]
-            cell = text.shared_cell()
-            parts.append((event, context[first], shared[cell[0][first], cell[1][first]], *used))
-        event, context, lower, *used = (np.concatenate(c) for c in zip(*parts, strict=True)) if parts else _NOTHING
-        self.events, first, place = np.unique(event, return_index=True, return_inverse=True)
-        self.contexts, home = np.unique(context[first], return_inverse=True)
-        lower = lower[first]
-        self.seen = np.zeros(len(self.events))
-        self.unseen = np.zeros(len(self.contexts))
-        for side, sign in ((1, 1), (0, -1)):
-            count = np.bincount(place, used[side], len(self.events))
-            total = np.bincount(home, count, len(self.contexts))
-            followers = np.bincount(home, count > 0, len(self.contexts))
-            left = np.where(total > 0, np.minimum(DISCOUNT * followers / np.maximum(total, 1), 1), 1)
-            own = np.maximum(count - DISCOUNT, 0) / np.maximum(total[home], 1)
-            self.seen += sign * np.log(own + left[home] * lower)
-            self.unseen += sign * np.log(left)
+    def __init__(self, ratios: DataFrame):
+        self.events, self.seen = _by_hash(ratios.select("event", "seen"))
+        self.contexts, self.unseen = _by_hash(ratios.groupBy("context").agg(F.min("unseen")))
 
     def leads(self, words: list[bytes]) -> np.ndarray:
         text = Spelling(words)
@@ -198,12 +229,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataF
         .mapInArrow(_word_counts, "toxic int, word binary, n bigint")
         .groupBy("word")
         .agg(*(F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)))
-        .orderBy("word")
-        .toArrow()
     )
-    seen = added_up(docs.select("text").mapInArrow(_seen_spellings, "part int, cells binary"), (_CONTEXTS, _BYTES, _LEFT))
-    uses = np.stack([counts["n0"].to_numpy(), counts["n1"].to_numpy()], axis=1)
-    model = session.sparkContext.broadcast(Model(seen, counts["word"].to_pylist(), uses))
+    seen = docs.select("text").mapInArrow(_seen_spellings, "cell int, left int").distinct().groupBy("cell").count().toArrow()
+    kinds = np.zeros(_CONTEXTS * _BYTES)
+    kinds[seen["cell"].to_numpy()] = seen["count"].to_numpy()
+    ratios = stored(log_ratios(counts, shared_chances(kinds.reshape(_CONTEXTS, _BYTES))), "spellings")
+    model = session.sparkContext.broadcast(Model(ratios))
     key = uuid.uuid4().hex
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Texts handled at once, unless a single text is longer."""
 
 _BASE = 0x9E3779B97F4A7C15 | 1
