@@ -119,7 +119,7 @@ def test_gate_accounts_for_every_row(raw):
     repaired = sales.repaired(raw, prices)
     summary = quality.gate_summary(repaired, sales.financial_integrity()).first()
     assert (summary["input_rows"], summary["kept_rows"], summary["dropped_rows"]) == (20, 17, 3)
-    rejected = sales.rejected_sales(raw, prices)
+    rejected = sales.rejected_sales(sales.repaired(raw, prices), sales.financial_integrity())
     assert sorted(r["transaction_id"] for r in rejected.collect()) == ["X10", "X11", "X12"]
     assert {r["failed_rule"] for r in rejected.collect()} == {"financial_integrity"}
 
@@ -149,7 +149,7 @@ def test_dimensions_and_fact(raw):
 def test_summary_report(spark, raw):
     silver = sales.clean_sales(raw, sales.master_prices(raw), run_time_literal(RUN))
     cal = sales.calendar(spark, "2024-01-01", "2025-12-31")
-    got = sorted((tuple(r) for r in sales.sales_summary(sales.fact_sales(silver), cal, 731).collect()), key=key)
+    got = sorted((tuple(r) for r in sales.sales_summary(sales.fact_sales(silver), cal).collect()), key=key)
     assert got == sorted(
         [
             (2024, "January", "Monday", True, "Año Nuevo", 2, Decimal("3.00"), 1),
@@ -164,7 +164,7 @@ def test_summary_report(spark, raw):
 def test_summary_keeps_out_of_range_facts_when_asked(spark, raw):
     silver = sales.clean_sales(raw, sales.master_prices(raw), run_time_literal(RUN))
     cal = sales.calendar(spark, "2024-01-01", "2025-12-31")
-    left = sales.sales_summary(sales.fact_sales(silver), cal, 731, how="left")
+    left = sales.sales_summary(sales.fact_sales(silver), cal, how="left")
     outside = left.where("year IS NULL").first()
     assert outside["total_items_sold"] == 3 and outside["total_revenue"] == Decimal("9.00")
 
@@ -172,6 +172,6 @@ def test_summary_keeps_out_of_range_facts_when_asked(spark, raw):
 def test_plan_has_no_python_and_broadcasts_calendar(spark, raw):
     silver = sales.clean_sales(raw, sales.master_prices(raw), run_time_literal(RUN))
     cal = sales.calendar(spark, "2024-01-01", "2025-12-31")
-    plan = sales.sales_summary(sales.fact_sales(silver), cal, 731)._jdf.queryExecution().executedPlan().toString()
+    plan = sales.sales_summary(sales.fact_sales(silver), cal)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

@@ -45,3 +45,18 @@ def test_compact_makes_fewer_files_and_keeps_source(spark, scratch):
     assert sorted(glob.glob(os.path.join(source, "*.parquet"))) == before
     got = sorted(r[0] for r in spark.read.parquet(target).collect())
     assert got == list(range(1000))
+
+
+def test_a_table_is_switched_to_new_files_without_being_dropped(spark, scratch, monkeypatch):
+    name = "switch_test.numbers"
+    tables.publish_table(spark.range(3), name, scratch, "first", {"layer": "a"})
+    said, run = [], spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, **kw: said.append(text) or run(text, *args, **kw))
+    tables.publish_table(spark.range(5), name, scratch, "second", {"layer": "b"})
+    monkeypatch.undo()
+    assert not any(text.startswith("DROP") for text in said)
+    assert spark.read.table(name).count() == 5
+    meta = tables.table_metadata(spark, name)
+    assert (meta["comment"], meta["layer"]) == ("second", "b")
+    tables.publish_table(spark.range(2).selectExpr("id", "id x"), name, scratch)
+    assert spark.read.table(name).columns == ["id", "x"]

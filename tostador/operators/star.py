@@ -1,8 +1,7 @@
 """Star schema: dimensions keyed by hashed values, a fact with computed keys, and a summary.
 
 Keys are computed from the cleaned values (SHA-256) on both sides, so building the fact
-needs no join and no shuffle. The calendar side of the summary join has one row per day,
-a size fixed by its date range, which makes it safe to broadcast.
+needs no join and no shuffle. The calendar has one row per day; Spark picks the join from its size.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from pyspark.sql import functions as F
 from tostador.functions.dates import date_key
 from tostador.functions.keys import surrogate_key
 
-# A calendar of up to this many days is broadcast to the fact join.
-MAX_BROADCAST_DAYS = 200_000
-
 
 def dimension(df: DataFrame, value: str, key: str, attributes: Sequence[str] = ()) -> DataFrame:
     """Distinct (value, attributes...) rows with ``key`` = hash of value.
@@ -55,13 +51,11 @@ def fact(
 def attach_calendar(
     facts: DataFrame,
     calendar: DataFrame,
-    calendar_days: int | None,
     on: str = "date_key",
     how: str = "inner",
 ) -> DataFrame:
-    """Join facts to calendar days; broadcast the calendar when its day count is known small."""
-    side = F.broadcast(calendar) if calendar_days is not None and calendar_days <= MAX_BROADCAST_DAYS else calendar
-    return facts.join(side, on, how)
+    """Join facts to calendar days."""
+    return facts.join(calendar, on, how)
 
 
 def summarize(

@@ -227,7 +227,7 @@ def refresh_silver(
 
 
 def summary_partial(
-    rows: DataFrame, calendar: DataFrame, calendar_days: int, extra: tuple[str, ...] = ()
+    rows: DataFrame, calendar: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Summary measures of some silver rows; partials of disjoint rows add up to the report."""
     facts = star.fact(
@@ -237,7 +237,7 @@ def summary_partial(
         ["quantity", "total_spent"],
         carry=["transaction_id", *extra],
     )
-    joined = star.attach_calendar(facts, calendar.select("date_key", *sales.SUMMARY_KEYS), calendar_days)
+    joined = star.attach_calendar(facts, calendar.select("date_key", *sales.SUMMARY_KEYS))
     return sales.summary_measures(joined, [*sales.SUMMARY_KEYS, *extra])
 
 
@@ -247,7 +247,6 @@ def refresh_summary(
     load: str,
     raw: DataFrame,
     calendar: DataFrame,
-    calendar_days: int,
     buckets: int = PRICE_BUCKETS,
 ) -> DataFrame:
     """Apply one load to the summary state and return the current report.
@@ -256,10 +255,10 @@ def refresh_summary(
     stored as per-bucket partials, rewritten only for changed buckets.
     """
     parts = split_load(raw)
-    parts["stable"] = summary_partial(parts["stable"], calendar, calendar_days)
+    parts["stable"] = summary_partial(parts["stable"], calendar)
 
     def per_bucket(rows: DataFrame) -> DataFrame:
-        return summary_partial(rows, calendar, calendar_days, (BUCKET,))
+        return summary_partial(rows, calendar, (BUCKET,))
 
     _apply_load(spark, log, load, parts, per_bucket, buckets)
     return current_summary(log)

@@ -17,7 +17,7 @@ from tostador.functions import dates as D
 from tostador.functions.keys import surrogate_key as sha_key
 from tostador.functions.numbers import parse_decimal, parse_int
 from tostador.functions.text import trim_spaces
-from tostador.operators import calendar_days, diff, merge, profile, quality
+from tostador.operators import diff, merge, profile, quality
 from tostador.plans import ingest, refresh, reports, sales
 from tostador.session import run_time_literal
 from tostador.sources import csv_lines, tables
@@ -29,6 +29,8 @@ CALENDAR_END = dt.date(2025, 12, 31)
 # Silver as it stood before this load instant is the "old" side of the change feed.
 EARLIER_REFRESH = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 RESEND_SUFFIX = "-resend.csv"
+# Tables built from raw till records, apart from those of the landing files.
+TILL_TABLES = refresh.SalesTables("cafe_till_sales")
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,13 +42,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "pos_sales")
 
 
-def _calendar(spark: SparkSession) -> tuple[DataFrame, int]:
-    days = calendar_days.day_count(CALENDAR_START, CALENDAR_END)
-    return sales.calendar(spark, CALENDAR_START, CALENDAR_END, run_time_literal(RUN_TIME)), days
+def _calendar(spark: SparkSession) -> DataFrame:
+    return sales.calendar(spark, CALENDAR_START, CALENDAR_END, run_time_literal(RUN_TIME))
 
 
 class _Flow:
-    """The silver and gold DataFrames of one run over a raw table, built lazily."""
+    """The cleaning steps of one run over a raw table, built lazily and not stored."""
 
     def __init__(self, raw: DataFrame, exact: bool = True):
         self.raw = raw
@@ -54,13 +55,25 @@ class _Flow:
         self.repaired = sales.repaired(raw, self.prices)
         self.kept = quality.keep_passing(self.repaired, sales.financial_integrity())
         self.silver = sales.silver_columns(self.kept, run_time_literal(RUN_TIME))
-        self.facts = sales.fact_sales(self.silver)
 
 
 def _flow(spark: SparkSession, data_dir: str) -> _Flow:
     return _Flow(_raw(spark, data_dir))
 
 
+def _published(df: DataFrame, name: str, comment: str, layer: dict[str, str]) -> DataFrame:
+    """Store a result as a named table and read it back."""
+    spark = df.sparkSession
+    tables.publish_table(df, name, refresh.default_root(spark), comment, layer)
+    return spark.read.table(name)
+
+
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the item prices, the silver sales and their counts of dropped rows; read silver back."""
+    refresh.publish_silver(spark, _raw(spark, data_dir), refresh.default_root(spark), TILL_TABLES, RUN_TIME)
+    return spark.read.table(TILL_TABLES.silver)
+
+
 # ------------------------------------------------------------------ cleaning steps
 
 
@@ -163,15 +176,22 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per strict rule, plus rows failing any rule."""
-    f = _flow(spark, data_dir)
-    return quality.failure_counts(f.repaired, sales.strict_rules())
+    """Failures per strict rule, plus rows failing any rule.
+
+    Publishes the rows that pass every rule, and those that fail with the names of their rules.
+    """
+    repaired, rules = _flow(spark, data_dir).repaired, sales.strict_rules()
+    strict = sales.silver_columns(quality.keep_passing(repaired, rules), run_time_literal(RUN_TIME))
+    _published(strict, TILL_TABLES.name("silver_sales_strict"), "Café sales that pass every strict rule", refresh.SILVER)
+    failing = sales.rejected_sales(repaired, rules)
+    _published(failing, TILL_TABLES.name("quarantine_strict"), "Café sales that fail a strict rule", refresh.SILVER)
+    return quality.failure_counts(repaired, rules)
 
 
 def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the gate drops, with repaired values and the failed rule."""
-    raw = _raw(spark, data_dir)
-    return sales.rejected_sales(raw, sales.master_prices(raw))
+    dropped = sales.rejected_sales(_flow(spark, data_dir).repaired, sales.financial_integrity())
+    return _published(dropped, TILL_TABLES.name("quarantine"), "Café sales dropped by the quality gate", refresh.SILVER)
 
 
 def repair_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,8 +243,9 @@ def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower median of each item's raw prices."""
-    return sales.master_prices(_raw(spark, data_dir), exact=True)
+    """Lower median of each item's raw prices, published as the price reference."""
+    prices = sales.master_prices(_raw(spark, data_dir), exact=True)
+    return _published(prices, TILL_TABLES.prices, "Master unit price per item", refresh.SILVER)
 
 
 def master_prices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,75 +254,84 @@ def master_prices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).silver
+    """The published silver sales."""
+    return _silver(spark, data_dir)
 
 
 def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.dim_item(_flow(spark, data_dir).silver)
+    items = sales.dim_item(_silver(spark, data_dir))
+    return _published(items, TILL_TABLES.dim_item, "Item dimension at item and price grain", refresh.GOLD)
 
 
 def dim_item_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.dim_item_unique(_flow(spark, data_dir).silver)
+    return sales.dim_item_unique(_silver(spark, data_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.dim_location(_flow(spark, data_dir).silver)
+    locations = sales.dim_location(_silver(spark, data_dir))
+    return _published(locations, TILL_TABLES.dim_location, "Location dimension", refresh.GOLD)
+
+
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.fact_sales(_silver(spark, data_dir))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).facts
+    return _published(_facts(spark, data_dir), TILL_TABLES.fact, "Sales facts with hashed keys", refresh.GOLD)
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cal, days = _calendar(spark)
-    return sales.sales_summary(_flow(spark, data_dir).facts, cal, days)
+    summary = sales.sales_summary(_facts(spark, data_dir), _calendar(spark))
+    return _published(summary, TILL_TABLES.summary, "Units, revenue and transactions by calendar", refresh.GOLD)
 
 
 def sales_summary_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    cal, days = _calendar(spark)
-    return sales.sales_summary(_flow(spark, data_dir).facts, cal, days, how="left")
+    cal = _calendar(spark)
+    return sales.sales_summary(_facts(spark, data_dir), cal, how="left")
 
 
 def calendar_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    cal, days = _calendar(spark)
-    return reports.calendar_join(_flow(spark, data_dir).facts, cal, days)
+    cal = _calendar(spark)
+    return reports.calendar_join(_facts(spark, data_dir), cal)
 
 
 # ------------------------------------------------------------------ reports
 
 
 def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _flow(spark, data_dir)
-    return reports.revenue_by_location(f.facts, sales.dim_location(f.silver))
+    silver = _silver(spark, data_dir)
+    facts = sales.fact_sales(silver)
+    return reports.revenue_by_location(facts, sales.dim_location(silver))
 
 
 def revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _flow(spark, data_dir)
-    return reports.revenue_by_item(f.facts, sales.dim_item_unique(f.silver))
+    silver = _silver(spark, data_dir)
+    facts = sales.fact_sales(silver)
+    return reports.revenue_by_item(facts, sales.dim_item_unique(silver))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_sales(_flow(spark, data_dir).silver).select(
+    return reports.daily_sales(_silver(spark, data_dir)).select(
         "transaction_date", "rows", "items_sold", "revenue", "transactions"
     )
 
 
 def monthly_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_sales_by_location(_flow(spark, data_dir).silver)
+    return reports.monthly_sales_by_location(_silver(spark, data_dir))
 
 
 def holiday_vs_regular_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    cal, _ = _calendar(spark)
-    return reports.holiday_vs_regular_sales(_flow(spark, data_dir).facts, cal)
+    cal = _calendar(spark)
+    return reports.holiday_vs_regular_sales(_facts(spark, data_dir), cal)
 
 
 def weekday_weekend_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    cal, _ = _calendar(spark)
-    return reports.weekday_weekend_sales(_flow(spark, data_dir).facts, cal)
+    cal = _calendar(spark)
+    return reports.weekday_weekend_sales(_facts(spark, data_dir), cal)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_method_mix(_flow(spark, data_dir).silver)
+    return reports.payment_method_mix(_silver(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,12 +343,12 @@ def sales_date_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_items_by_revenue(_flow(spark, data_dir).silver)
+    return reports.top_items_by_revenue(_silver(spark, data_dir))
 
 
 def item_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _flow(spark, data_dir)
-    return reports.item_price_spread(f.silver, f.prices)
+    silver = _silver(spark, data_dir)
+    return reports.item_price_spread(silver, spark.read.table(TILL_TABLES.prices))
 
 
 def out_of_calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,15 +356,16 @@ def out_of_calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _flow(spark, data_dir)
-    cal, days = _calendar(spark)
-    summary = sales.sales_summary(f.facts, cal, days)
-    return reports.summary_reconciliation(f.facts, summary, CALENDAR_START, CALENDAR_END)
+    facts = _facts(spark, data_dir)
+    cal = _calendar(spark)
+    summary = sales.sales_summary(facts, cal)
+    return reports.summary_reconciliation(facts, summary, CALENDAR_START, CALENDAR_END)
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _flow(spark, data_dir)
-    return reports.orphan_fact_keys(f.facts, sales.dim_item(f.silver), sales.dim_location(f.silver))
+    silver = _silver(spark, data_dir)
+    facts = sales.fact_sales(silver)
+    return reports.orphan_fact_keys(facts, sales.dim_item(silver), sales.dim_location(silver))
 
 
 # ------------------------------------------------------------------ raw profiles

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tostador.operators import calendar_days, merge, quality
+from tostador.operators import merge, quality
 from tostador.plans import ingest, sales
 from tostador.session import run_time_literal
 from tostador.sources.tables import publish_table, table_metadata
@@ -82,10 +82,9 @@ def publish_bronze(spark: SparkSession, lines: DataFrame, root: str, tables: Sal
 
 
 def publish_silver(
-    spark: SparkSession, root: str, tables: SalesTables, run_time: dt.datetime, exact: bool = True
+    spark: SparkSession, bronze: DataFrame, root: str, tables: SalesTables, run_time: dt.datetime, exact: bool = True
 ) -> dict[str, int]:
     """Learn prices from bronze, then repair and gate silver; returns the gate counts."""
-    bronze = spark.read.table(tables.bronze)
     publish_table(
         sales.master_prices(bronze, exact=exact),
         tables.prices,
@@ -116,8 +115,7 @@ def publish_gold(
     publish_table(sales.dim_item(silver), tables.dim_item, root, "Item dimension at item and price grain", GOLD)
     publish_table(sales.dim_location(silver), tables.dim_location, root, "Location dimension", GOLD)
     publish_table(sales.fact_sales(silver), tables.fact, root, "Sales facts with hashed keys", GOLD)
-    days = calendar_days.day_count(start, end)
-    summary = sales.sales_summary(spark.read.table(tables.fact), spark.read.table(tables.calendar), days)
+    summary = sales.sales_summary(spark.read.table(tables.fact), spark.read.table(tables.calendar))
     publish_table(summary, tables.summary, root, "Units, revenue and transactions by calendar attributes", GOLD)
 
 
@@ -133,7 +131,7 @@ def full_refresh(
 ) -> dict[str, int]:
     """Run ingestion, silver and gold in order; returns the gate counts of the run."""
     publish_bronze(spark, lines, root, tables, run_time)
-    counts = publish_silver(spark, root, tables, run_time, exact)
+    counts = publish_silver(spark, spark.read.table(tables.bronze), root, tables, run_time, exact)
     publish_gold(spark, root, tables, start, end, run_time)
     return counts
 

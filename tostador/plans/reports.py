@@ -83,13 +83,12 @@ def weekday_weekend_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 def payment_method_mix(silver: DataFrame) -> DataFrame:
     """Rows, revenue and share of all clean revenue per payment method text.
 
-    The grand total comes from a window over the aggregated rows (one per payment method
-    text), so only that small result meets in one partition, never the sales.
+    The grand total is a scalar subquery, so the rows of the report never meet in one partition.
     """
     per_method = silver.groupBy("payment_method").agg(
         F.count("*").alias("rows"), F.sum("total_spent").cast(REVENUE).alias("revenue")
     )
-    total = F.sum("revenue").over(Window.partitionBy())
+    total = silver.select(F.sum("total_spent").cast(REVENUE)).scalar()
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return per_method.select("payment_method", "rows", "revenue", share.alias("revenue_share"))
 
@@ -208,6 +207,6 @@ def orphan_fact_keys(facts: DataFrame, items: DataFrame, locations: DataFrame) -
     )
 
 
-def calendar_join(facts: DataFrame, calendar: DataFrame, days: int) -> DataFrame:
+def calendar_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = calendar.select("date_key", "year", "month_name", "day_of_week", "is_weekend", "is_holiday", "holiday_name")
-    return star.attach_calendar(facts, cal, days, how="inner")
+    return star.attach_calendar(facts, cal, how="inner")

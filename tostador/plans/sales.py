@@ -7,7 +7,6 @@ text exactly as the till wrote them. Only this module knows the sales column nam
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,9 +100,6 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
 
     Built as stacked projections so each stripped text and date part is computed once
     per row: Catalyst keeps a projection whose costly output is used more than once.
-    The result carries observed metrics (rows and fallback dates, under a name unique to
-    this DataFrame). Filters are not pushed below them, so a join on the sale date
-    tests the parsed column instead of re-parsing the raw text for every row.
     """
     stripped = raw.select(
         "transaction_id",
@@ -131,7 +127,7 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         "ingest_datetime",
         "file_name",
     )
-    out = parsed.select(
+    return parsed.select(
         "transaction_id",
         "item",
         "parsed_quantity",
@@ -144,11 +140,6 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         F.col("ingest_datetime").alias("bronze_ingest_datetime"),
         "file_name",
     )
-    return out.observe(
-        f"standardized_{uuid.uuid4().hex[:12]}",
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("is_fallback").alias("fallback_dates"),
-    )
 
 
 def repaired(raw: DataFrame, prices: DataFrame, money: DecimalType = MONEY) -> DataFrame:
@@ -184,10 +175,9 @@ def clean_sales(raw: DataFrame, prices: DataFrame, processed_at: Column, money:
     return silver_columns(kept, processed_at)
 
 
-def rejected_sales(raw: DataFrame, prices: DataFrame, money: DecimalType = MONEY) -> DataFrame:
-    """Raw rows the gate drops, with their repaired values and the names of the failed rules."""
-    rules = financial_integrity()
-    dropped = quality.keep_failing(repaired(raw, prices, money), rules)
+def rejected_sales(repaired_rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows that a gate drops, with their repaired values and the names of the failed rules."""
+    dropped = quality.keep_failing(repaired_rows, rules)
     return dropped.select(
         "transaction_id",
         "item",
@@ -253,7 +243,7 @@ def summary_measures(df: DataFrame, by: tuple[str, ...] | list[str] = SUMMARY_KE
 
 
 def sales_summary(
-    facts: DataFrame, calendar_df: DataFrame, calendar_days_count: int | None, how: str = "inner"
+    facts: DataFrame, calendar_df: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Units, revenue and transactions by year, month, weekday and holiday.
 
@@ -261,6 +251,6 @@ def sales_summary(
     NULL calendar attributes.
     """
     cal = calendar_df.select("date_key", *SUMMARY_KEYS)
-    joined = star.attach_calendar(facts, cal, calendar_days_count, how=how)
+    joined = star.attach_calendar(facts, cal, how=how)
     return summary_measures(joined)
 

@@ -30,6 +30,14 @@ def new_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name.replace('.', '/')}/write={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _same_columns(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether ``name`` is an unpartitioned table with the columns of the files at ``location``."""
+    if not spark.catalog.tableExists(name) or any(c.isPartition for c in spark.catalog.listColumns(name)):
+        return False
+    old, new = spark.read.table(name).schema, spark.read.parquet(location).schema
+    return [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in new]
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -40,10 +48,20 @@ def register_table(
 ) -> None:
     """Point the catalog table ``name`` at ``location``, with its comment and properties.
 
-    Dropping an external table removes only its catalog entry, never its files.
+    An existing table with the same columns is switched to the new folder in one step, so readers
+    always find it. With other columns, or partitions, it is dropped and created again; dropping an
+    external table removes only its catalog entry, never its files.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    props = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in (properties or {}).items())
+    if not partition_by and _same_columns(spark, name, location):
+        spark.sql(f"COMMENT ON TABLE {name} IS {_sql_text(comment) if comment else 'NULL'}")
+        if props:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(location)}")
+        spark.catalog.refreshTable(name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     ddl = f"CREATE TABLE {name} USING parquet"
     if partition_by:
@@ -51,8 +69,7 @@ def register_table(
     ddl += f" LOCATION {_sql_text(location)}"
     if comment:
         ddl += f" COMMENT {_sql_text(comment)}"
-    if properties:
-        props = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in properties.items())
+    if props:
         ddl += f" TBLPROPERTIES ({props})"
     spark.sql(ddl)
     if partition_by:

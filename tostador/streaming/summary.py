@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tostador.operators import calendar_days
 from tostador.plans import incremental, sales
 from tostador.sources.tables import publish_table
 
@@ -34,7 +33,6 @@ def summary_batch_handler(
     table_root: str,
 ) -> Callable[[DataFrame, int], None]:
     log = incremental.LoadLog(spark, state_root)
-    days = calendar_days.day_count(start, end)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; keep it in executor memory for their duration
@@ -42,7 +40,7 @@ def summary_batch_handler(
         batch = batch.persist()
         try:
             cal = sales.calendar(batch.sparkSession, start, end)
-            report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal, days)
+            report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal)
             publish_table(report, report_table, table_root, "Sales summary kept up to date from the stream", GOLD)
         finally:
             batch.unpersist()
