@@ -530,5 +530,4 @@ QUERIES = {
 STAGED_QUERIES = {
     "compact_files": RAW_ROWS,
     "streaming_sales_summary": SALES_SUMMARY,
-    "silver_incremental_refresh": CLEAN_SALES,
 }
