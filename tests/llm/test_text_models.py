@@ -42,6 +42,19 @@ def test_edited_benchmark_passages_are_found_and_others_are_not(spark):
     assert decontamination.benchmark_matches(docs.where("false"), table).count() == 0
 
 
+def test_an_edited_item_is_found_however_many_texts_repeat_it(spark):
+    rng = random.Random(5)
+    item = [f"q{k}" for k in range(40)]
+    edited = [w if k not in (7, 15, 23, 31) else "changed" for k, w in enumerate(item)]
+    texts = [" ".join(random_words(rng, 60) + edited + random_words(rng, 20)) for _ in range(50)]
+    texts += [" ".join(edited + ["between"] + item), "q0 q1 q2 " + " ".join(random_words(rng, 60))]
+    docs, table = documents(spark, texts), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = decontamination.benchmark_matches(docs, table).collect()
+    found = sorted((r.doc_id, r.first_word, r.last_word) for r in rows)
+    assert found == [(k, 60, 99) for k in range(50)] + [(50, 0, 39), (50, 41, 80)]
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, table).collect()] == [51]
+
+
 def test_alignment_equals_a_cell_by_cell_table():
     rng = np.random.default_rng(3)
     for _ in range(50):

@@ -1,9 +1,9 @@
 """Passages of benchmark items in training texts, edited copies included.
 
-Every run of ``SEED`` words of an item is a possible seed. One pass over all texts counts them, and
-seeds that are much more frequent than their item's others are left out. Where a rare seed occurs in
-a text, the words around it are aligned with the whole item (Smith-Waterman, linear gaps). The score is
-the alignment's share of a perfect one.
+Every run of ``SEED`` words of an item is a seed, however many texts have it: a leaked item makes its
+own seeds frequent. Around each seed in a text, the words are aligned with the whole item
+(Smith-Waterman, linear gaps), unless too few of the item's words stand there to reach the wanted score.
+The score is the alignment's share of a perfect one.
 
 Items are taken in blocks of bounded size; each block's seeds are sent to all tasks, and all texts are
 held against each block.
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tostador.llm import words as W
-from tostador.llm.storage import added_up, table_rows
 
 SEED = 3
 SHORTEST = 8
@@ -31,6 +30,7 @@ BLOCK_BYTES = 16 << 20
 """Item text held by a task at once."""
 
 MATCH, MISS, GAP = 2, 1, 1
+_START = 32
 LETTERS = W.byte_class(ascii_words="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 
 
@@ -54,19 +54,9 @@ class Items:
         place = np.arange(len(grams)) - first[item]
         long = words.counts()[item] >= SHORTEST
         seeds, seed = np.unique(grams[long], return_inverse=True)
-        return cls(ids, [words.hashes[a:b] for a, b in spans], seeds, seed, item[long], place[long])
-
-    def rare(self, texts_with: np.ndarray) -> Items:
-        """Without seeds that occur in far more texts than the rarer quarter of their item's seeds."""
-        count = texts_with[self.seed]
-        order = np.lexsort([count, self.item])
-        _, first, sizes = np.unique(self.item[order], return_index=True, return_counts=True)
-        usual = np.zeros(len(self.ids))
-        usual[self.item[order][first]] = count[order][first + sizes // 4]
-        keep = count <= 10 * usual[self.item] + 10
-        seeds, seed = np.unique(self.seeds[self.seed[keep]], return_inverse=True)
         by_seed = np.argsort(seed, kind="stable")
-        return Items(self.ids, self.words, seeds, seed[by_seed], self.item[keep][by_seed], self.place[keep][by_seed])
+        spelled = [words.hashes[a:b] for a, b in spans]
+        return cls(ids, spelled, seeds, seed[by_seed], item[long][by_seed], place[long][by_seed])
 
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in grams that hold a seed, and which."""
@@ -77,17 +67,20 @@ class Items:
         return where, at[where]
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
-    """Best local alignment: its share of a perfect score, and the text word where it ends."""
-    steps = GAP * np.arange(len(text) + 1)
-    row, best, end = np.zeros(len(text) + 1, np.int64), 0, 0
+def align(item: np.ndarray, text: np.ndarray) -> tuple[float, np.ndarray]:
+    """Best local alignment's share of a perfect score, and the best one that ends before each text word.
+
+    The latter are numbers with the score above ``_START`` bits and the first text word below them.
+    """
+    one, places = 1 << _START, np.arange(len(text) + 1)
+    steps = GAP * one * places
+    row, best = places, places
     for word in item:
-        reached = np.maximum(row - GAP, 0)
-        reached[1:] = np.maximum(reached[1:], row[:-1] + np.where(text == word, MATCH, -MISS))
+        reached = np.maximum(row - GAP * one, places)
+        reached[1:] = np.maximum(reached[1:], row[:-1] + np.where(text == word, MATCH * one, -MISS * one))
         row = np.maximum.accumulate(reached + steps) - steps
-        if (top := int(row.max())) > best:
-            best, end = top, int(row.argmax())
-    return best / (MATCH * len(item)), end
+        best = np.maximum(best, row)
+    return int(best.max() >> _START) / (MATCH * len(item)), best
 
 
 def find(texts: pa.Array, items: Items, least: float) -> Iterator[tuple[int, int, float, int, int]]:
@@ -99,36 +92,41 @@ def find(texts: pa.Array, items: Items, least: float) -> Iterator[tuple[int, int
     hit = np.repeat(np.arange(len(where)), high - low)
     post = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
     text = np.searchsorted(first, where, side="right")[hit] - 1
+    item = items.item[post]
     begin = where[hit] - first[text] - items.place[post]  # where the item would begin
-    order = np.lexsort([begin, items.item[post], text])
-    region: list[int] = []
-    for k in order.tolist():
-        now = (int(text[k]), int(items.item[post[k]]), int(begin[k]))
-        if region and now[:2] == (region[0], region[1]) and now[2] - region[3] <= len(items.words[now[1]]) // 2:
-            region[3] = now[2]
-            continue
-        if region:
-            yield from _settled(region, words, items, least)
-        region = [now[0], now[1], now[2], now[2]]
-    if region:
-        yield from _settled(region, words, items, least)
-
-
-def _settled(region: list[int], words: W.Words, items: Items, least: float) -> Iterator[tuple]:
-    text, item, low, high = region
-    wanted = items.words[item]
-    own = words.hashes[words.first[text] : words.first[text + 1]]
-    slack = 2 + len(wanted) // 4
-    start = max(0, low - slack)
-    part = own[start : high + len(wanted) + slack]
-    score, end = align(wanted, part)
-    if score >= least:
-        _, back = align(wanted[::-1], part[:end][::-1])
-        yield text, item, score, start + end - back, start + end - 1
+    order = np.lexsort([begin, item, text])
+    text, item, begin = text[order], item[order], begin[order]
+    size = np.array([len(w) for w in items.words], np.int64)[item]
+    slack = 2 + size // 4
+    # Places whose surroundings touch are searched together, so no passage is reported twice.
+    apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > (size + 2 * slack)[1:])
+    opens = np.flatnonzero(np.concatenate([np.ones(min(len(text), 1), bool), apart]))
+    closes = np.append(opens[1:], len(text)) - 1 if len(opens) else opens
+    for a, b in zip(opens.tolist(), closes.tolist(), strict=True):
+        own = words.hashes[words.first[text[a]] : words.first[text[a] + 1]]
+        start = max(0, int(begin[a] - slack[a]))
+        part = own[start : int(begin[b] + size[b] + slack[b])]
+        for score, one, end in _passages(items.words[item[a]], part, least):
+            yield int(text[a]), int(item[a]), score, start + one, start + end - 1
+
+
+def _passages(item: np.ndarray, part: np.ndarray, least: float) -> Iterator[tuple[float, int, int]]:
+    """Passages (score, start, end) of an item that do not overlap, best first."""
+    if np.isin(item, part).sum() < least * len(item):  # each match needs a word of the item
+        return
+    share, best = align(item, part)
+    if share < least:
+        return
+    scores, starts = (best >> _START) / (MATCH * len(item)), best & ((1 << _START) - 1)
+    ends, taken = np.flatnonzero(scores >= least), np.zeros(len(part), bool)
+    for end in ends[np.argsort(-scores[ends], kind="stable")].tolist():
+        if not taken[starts[end] : end].any():
+            taken[starts[end] : end] = True
+            yield float(scores[end]), int(starts[end]), end
 
 
 def _blocks(docs: DataFrame, items: DataFrame) -> Iterator:
-    """Blocks of items with their rare seeds, as broadcasts."""
+    """Blocks of items with their seeds, as broadcasts."""
     rows = items.where("text is not null").select("item_id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
@@ -137,21 +135,7 @@ def _blocks(docs: DataFrame, items: DataFrame) -> Iterator:
         block = Items.of(held["item_id"].to_pylist(), held["text"].combine_chunks())
         if not len(block.seeds):
             continue
-        sent = docs.sparkSession.sparkContext.broadcast(block)
-
-        def tally(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(sent.value.seeds), np.int64)
-            for batch in batches:
-                for start, end in W.text_slices(batch["text"]):
-                    words = W.split(batch["text"][start:end], LETTERS)
-                    grams, first = W.shingles(words, SEED, whole_if_short=False)
-                    where, seed = sent.value.hits(grams)
-                    text = np.searchsorted(first, where, side="right")
-                    counts += np.bincount(np.unique(text * len(counts) + seed) % len(counts), minlength=len(counts))
-            yield from table_rows(counts)
-
-        total = added_up(docs.select("text").mapInArrow(tally, "part int, cells binary"), (len(block.seeds),))
-        yield docs.sparkSession.sparkContext.broadcast(block.rare(total))
+        yield docs.sparkSession.sparkContext.broadcast(block)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFrame:
