@@ -55,6 +55,16 @@ def test_an_edited_item_is_found_however_many_texts_repeat_it(spark):
     assert [r.doc_id for r in decontamination.without_benchmark(docs, table).collect()] == [51]
 
 
+def test_short_items_are_found_by_their_whole_sequence(spark):
+    items = [(1, "Who wrote Faust?"), (2, "capital of Peru"), (3, "yes"), (4, "?"), (5, "who wrote faust")]
+    texts = ["They asked who wrote FAUST, and who wrote Faust.", "who wrote a Faust", "Yes", "the capital of Peru", "wrote faust", None]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    rows = decontamination.benchmark_matches(documents(spark, texts), table).collect()
+    found = sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in rows)
+    assert found == [(0, 1, 2, 4), (0, 1, 6, 8), (0, 5, 2, 4), (0, 5, 6, 8), (2, 3, 0, 0), (3, 2, 1, 3)]
+    assert {r.score for r in rows} == {1.0}
+
+
 def test_alignment_equals_a_cell_by_cell_table():
     rng = np.random.default_rng(3)
     for _ in range(50):

@@ -3,13 +3,13 @@
 Every run of ``SEED`` words of an item is a seed, however many texts have it: a leaked item makes its
 own seeds frequent. Around each seed in a text, the words are aligned with the whole item
 (Smith-Waterman, linear gaps), unless too few of the item's words stand there to reach the wanted score.
-The score is the alignment's share of a perfect one.
+The score is the alignment's share of a perfect one. Items with fewer than ``SHORTEST`` words are found
+where all their words stand consecutively.
 
 Items are taken in blocks of bounded size; each block's seeds are sent to all tasks, and all texts are
 held against each block.
 
-Defined results: items with fewer than ``SHORTEST`` words, or null, match nothing, as do empty or null
-texts; rows that repeat an id are judged one by one.
+Defined results: items without words, or null, match nothing, as do empty or null texts; rows that repeat an id are judged one by one.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ class Items:
     seed: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+    """By number of words, the short items: hashes of their whole sequences in ascending order, and the items."""
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array) -> Items:
@@ -56,7 +58,14 @@ class Items:
         seeds, seed = np.unique(grams[long], return_inverse=True)
         by_seed = np.argsort(seed, kind="stable")
         spelled = [words.hashes[a:b] for a, b in spans]
-        return cls(ids, spelled, seeds, seed[by_seed], item[long][by_seed], place[long][by_seed])
+        short = {}
+        for n in range(1, SHORTEST):
+            if len(held := np.flatnonzero(words.counts() == n)):
+                runs, begins = W.shingles(words, n)
+                whole = runs[begins[held]]
+                order = np.argsort(whole, kind="stable")
+                short[n] = whole[order], held[order]
+        return cls(ids, spelled, seeds, seed[by_seed], item[long][by_seed], place[long][by_seed], short)
 
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in grams that hold a seed, and which."""
@@ -86,6 +95,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, np.ndarray]:
 def find(texts: pa.Array, items: Items, least: float) -> Iterator[tuple[int, int, float, int, int]]:
     """Matches (text, item, score, first word, last word) in a slice of texts."""
     words = W.split(texts, LETTERS)
+    yield from _whole(words, items)
     grams, first = W.shingles(words, SEED, whole_if_short=False)
     where, seed = items.hits(grams)
     low, high = np.searchsorted(items.seed, seed), np.searchsorted(items.seed, seed, side="right")
@@ -110,6 +120,21 @@ def find(texts: pa.Array, items: Items, least: float) -> Iterator[tuple[int, int
             yield int(text[a]), int(item[a]), score, start + one, start + end - 1
 
 
+def _whole(words: W.Words, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
+    """Matches of the short items that do not overlap, from the first on."""
+    for n, (whole, item) in items.short.items():
+        runs, first = W.shingles(words, n, whole_if_short=False)
+        where = np.flatnonzero(np.isin(runs, whole))
+        text = np.searchsorted(first, where, side="right") - 1
+        low, high = np.searchsorted(whole, runs[where]), np.searchsorted(whole, runs[where], side="right")
+        free: dict[int, tuple[int, int]] = {}
+        for t, at, a, b in zip(text.tolist(), (where - first[text]).tolist(), low.tolist(), high.tolist(), strict=True):
+            for k in item[a:b].tolist():
+                if free.get(k, (-1, 0))[0] != t or free[k][1] <= at:
+                    free[k] = t, at + n
+                    yield t, k, 1.0, at, at + n - 1
+
+
 def _passages(item: np.ndarray, part: np.ndarray, least: float) -> Iterator[tuple[float, int, int]]:
     """Passages (score, start, end) of an item that do not overlap, best first."""
     if np.isin(item, part).sum() < least * len(item):  # each match needs a word of the item
@@ -133,7 +158,7 @@ def _blocks(docs: DataFrame, items: DataFrame) -> Iterator:
     for k in range(count):
         held = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).toArrow()
         block = Items.of(held["item_id"].to_pylist(), held["text"].combine_chunks())
-        if not len(block.seeds):
+        if not len(block.seeds) and not block.short:
             continue
         yield docs.sparkSession.sparkContext.broadcast(block)
 
