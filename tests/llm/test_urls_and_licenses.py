@@ -39,10 +39,20 @@ def plain_places(text):
     return len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
 
+def plain_blocks(text):
+    def words(part):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", part.lower())
+
+    yield from map(words, re.split(r"\n|[.!?]\s", text))
+    longest = max(len(notice.split()) for _, notice in license_scan.NOTICES)
+    for sentence in re.split(r"\n\s*\n|[.!?]\s", text):
+        held = words(sentence) if "\n" in sentence else []
+        yield from (held[k : k + 2 * longest] for k in range(0, len(held), longest))
+
+
 def plain_notices(text):
     labels, best = set(), 0
-    for block in re.split(r"\n|[.!?]\s", text or ""):
-        own = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", block.lower()))
+    for own in map(set, plain_blocks(text or "")):
         for label, notice in license_scan.NOTICES:
             words = set(notice.split())
             if len(own & words) / len(words) >= 0.8:
@@ -64,3 +74,17 @@ def test_licenses_match_a_plain_scan(spark):
         assert row.labels == ",".join(sorted(labels | set(filter(None, base[4].split(","))))), text
         assert abs(row.score - (1 if base[1] else best)) < 1e-9
     assert license_scan.licenses(documents(spark, texts).where("false")).count() == 0
+
+
+def test_wrapped_notices_are_found(spark):
+    texts = [
+        " * Redistribution and use in source and binary forms, with or\n * without modification, are permitted provided that",
+        "# This file is licensed under the GNU General\n# Public License, version 2 or later",
+        "This Source Code Form is subject to the terms of the Mozilla\r\nPublic License, v. 2.0. If a copy of the MPL was not",
+        "word " * 45 + "licensed\nunder the\nGNU General\nPublic License\nversion 3 " + "word " * 45,
+        "licensed under the GNU\n\nGeneral Public License version",
+        "licensed under the GNU\n" + "word\n" * 40 + "General Public License version",
+    ]
+    found = {r.doc_id: r.labels for r in license_scan.licenses(documents(spark, texts)).collect()}
+    # The rule also counts a GPL notice as an LGPL one: they differ in one word of nine.
+    assert found == {0: "bsd", 1: "gpl,lgpl", 2: "mpl-2", 3: "gpl,lgpl", 4: "", 5: ""}

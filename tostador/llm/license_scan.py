@@ -1,8 +1,10 @@
 """License phrases and notices in texts, with Spark's own functions only.
 
 Phrases are found wherever their words stand consecutively. Notices are found by an exact
-set-similarity join: a block (a line or sentence) matches a notice when it has at least ``share`` of the
-notice's distinct words. Words are ordered from rare to frequent over all documents. A matching
+set-similarity join: a block matches a notice when it has at least ``share`` of the notice's distinct
+words. Blocks are the sentences of each line and, as notices are often wrapped, overlapping runs of words
+in sentences that go on over single line breaks. Each run is twice as long as the longest notice, so a
+notice stands whole in one of them, and words scattered over a long list do not add up to one. Words are ordered from rare to frequent over all documents. A matching
 block must have one of the notice's first words in this order (prefix filter), enough words of its own
 (length filter), and enough of the notice must be left from that word on (positional filter). Only
 such pairs are compared in full.
@@ -75,6 +77,18 @@ def _places(phrase: str) -> tuple[Column, Column, Column]:
     )
 
 
+def _blocks(text: Column, longest: int) -> Column:
+    """Word lists of each line's sentences, and of overlapping runs in sentences of several lines."""
+    lines = F.transform(F.split(text, r"\n|[.!?]\s"), lambda line: _words(spaced(line)))
+    wrapped = F.filter(F.split(text, r"\n\s*\n|[.!?]\s"), lambda sentence: F.contains(sentence, F.lit("\n")))
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - longest, F.lit(1)), F.lit(longest))
+        return F.transform(starts, lambda start: F.slice(words, start, 2 * longest))
+
+    return F.concat(lines, F.flatten(F.transform(wrapped, lambda sentence: runs(_words(spaced(sentence))))))
+
+
 def notice_labels(docs: DataFrame, notices: list[tuple[str, str]], share: float) -> DataFrame:
     """Rows (doc_id, text_hash, labels, score) of the texts with a matching block."""
     wording = [(k, label, sorted(set(text.split()))) for k, (label, text) in enumerate(notices)]
@@ -92,11 +106,12 @@ def notice_labels(docs: DataFrame, notices: list[tuple[str, str]], share: float)
     prefixes = docs.sparkSession.createDataFrame(rows, schema)
     rare = F.array(*map(F.lit, sorted({row[0] for row in rows})))
 
+    longest = max((len(text.split()) for _, text in notices), default=1)
     blocks = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .where(F.arrays_overlap(_words(spaced(F.col("text"))), rare))
-        .select("doc_id", "text_hash", F.explode(F.split("text", r"\n|[.!?]\s")).alias("block"))
-        .select("doc_id", "text_hash", F.array_distinct(_words(spaced(F.col("block")))).alias("own"))
+        .select("doc_id", "text_hash", F.explode(_blocks(F.col("text"), longest)).alias("block"))
+        .select("doc_id", "text_hash", F.array_distinct("block").alias("own"))
         .select("*", F.explode(F.array_intersect("own", rare)).alias("word"))
     )
     shared = F.size(F.array_intersect("own", "words"))
