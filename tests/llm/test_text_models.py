@@ -90,6 +90,20 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.toxicity(docs.where("false"), labels).count() == 0
 
 
+def test_few_toxic_labels_do_not_reject_ordinary_texts(spark):
+    rng = random.Random(11)
+    # "grumbleface" is an insult made up for this test.
+    texts = [" ".join(["grumbleface"] * 5 * (k < 20) + random_words(rng, 40)) for k in range(120)]
+    docs = documents(spark, texts)
+    for toxic in ([0, 1], [2, 3], [4, 5, 6], [7, 8, 9, 5000, 5001]):
+        labels = spark.createDataFrame([(k, 1) for k in toxic] + [(k, 0) for k in range(20, 80)], "doc_id long, toxic int")
+        rows = {r.doc.doc_id: r.score for r in toxicity.toxicity(docs, labels).collect()}
+        assert sum(rows[k] >= 0.3 for k in range(80, 120)) <= 2
+        assert all(rows[k] >= 0.3 for k in range(10, 20))
+    one = spark.createDataFrame([(0, 1), (5000, 1), (5001, 1)] + [(k, 0) for k in range(20, 29)], "doc_id long, toxic int")
+    assert all(abs(r.score - 0.1) < 1e-9 for r in toxicity.toxicity(docs, one).collect())
+
+
 def test_poor_texts_are_told_apart(spark):
     rng = random.Random(8)
     texts = [(" ### " if k % 3 == 0 else " ").join(random_words(rng, rng.randint(5, 80))) for k in range(300)]

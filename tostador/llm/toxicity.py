@@ -9,10 +9,11 @@ model is ahead by more than a margin. The comparison is divided by the number of
 logistic curve over its square root gives the probability.
 
 The highest order is learnt from at most ``per_class`` labelled documents of each class; one in four
-of them is kept apart to fit the curve.
+of each class, and at least one of two, is kept apart to fit the curve.
 
 Defined results: a text without words, or null, gets the score of an even comparison. Labels that are
 null or belong to no document are not used; without labels of both classes every score is next to 0.
+With a single label of a class no curve can be fitted, and every score is the share of toxic labels.
 """
 
 from __future__ import annotations
@@ -214,17 +215,21 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataF
     ``labels`` (doc_id, toxic) are the labels that may be learnt from.
     """
     session = docs.sparkSession
+    there = docs.select(F.col("doc_id").alias("id"))
     known = labels.where("toxic in (0, 1)").select(
         F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw")
     )
+    known = stored(known.join(there, "id", "left_semi"), "labels")
     shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    sample = known.where("false")
+    sample = known.withColumn("apart", F.lit(False)).where("false")
     for side in shares:
-        sample = sample.unionByName(known.where(F.col("toxic") == side).orderBy("draw", "id").limit(per_class))
+        drawn = known.where(F.col("toxic") == side).orderBy("draw", "id").limit(per_class)
+        # The limit leaves one sorted partition, so the ids count its rows from 0.
+        sample = sample.unionByName(drawn.withColumn("apart", F.monotonically_increasing_id() % 4 == 1))
+    sample = stored(sample, "sample")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(sample), "id")
-    apart = F.pmod(F.xxhash64(F.lit("curve"), "id"), F.lit(4)) == 0
     counts = (
-        texts.where(~apart)
+        texts.where("not apart")
         .select("text", "toxic")
         .mapInArrow(_word_counts, "toxic int, word binary, n bigint")
         .groupBy("word")
@@ -243,10 +248,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataF
             lead = _compare(batch["text"], memory)
             yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"], "lead": lead})
 
-    held = texts.where(apart).select("text", "toxic").mapInArrow(compare, "toxic int, lead double").toArrow()
+    held = texts.where("apart").select("text", "toxic").mapInArrow(compare, "toxic int, lead double").toArrow()
     toxic, lead = held["toxic"].to_numpy(), held["lead"].to_numpy()
-    if len(set(toxic.tolist())) < 2:
-        curve = np.array([0.0, -np.inf if len(shares) < 2 else 0.0])
+    if len(shares) < 2:
+        curve = np.array([0.0, -np.inf])
+    elif len(set(toxic.tolist())) < 2:
+        curve = np.array([0.0, np.log(shares[1] / shares[0])])
     else:
         taken = {side: max(1, int((toxic == side).sum())) for side in (0, 1)}
         curve = fit_curve(lead, toxic, np.array([shares[t] / taken[t] for t in toxic.tolist()]) * len(toxic) / sum(shares.values()))
