@@ -11,6 +11,8 @@ from tostador.llm import decontamination, exact_dedup, license_scan, ngram_join,
 from tostador.llm import language as spoken
 from tostador.llm import quality as text_quality
 from tostador.llm import toxicity as toxic_texts
+from tostador.llm.token_counts import token_counts
+from tostador.llm.vector_codes import vector_codes
 
 WORD_TOKENIZER, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
 
@@ -104,3 +106,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_scan.licenses(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and that of its label."""
+    return vector_codes(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label", parts=4, rounds=4)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts(_table(spark, folder, "documents"), _vocabulary(PIECES))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,6 @@ SLICE_BYTES = 2 << 20
 """Texts handled at once, unless a single text is longer."""
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_SEED = 20240607
 
 
 def byte_class(*, ascii_words: str) -> np.ndarray:
@@ -29,21 +27,14 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 """Everything but the white space of ASCII."""
 
 
-def _values(fold_case: bool) -> np.ndarray:
-    values = np.random.default_rng(_SEED).integers(1, 1 << 63, 256, np.uint64)
-    if fold_case:
-        values[65:91] = values[97:123]
-    return values
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
+_BLOCK_MASK = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+"""Keeps the first 0 to 8 bytes of a block."""
 
-_FOLDED, _PLAIN = _values(True), _values(False)
-
-
-@lru_cache(4)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+LONG_WORD = 128
+"""Bytes from which a word is hashed by itself instead of together with the others."""
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -110,12 +101,23 @@ def split(column: pa.Array, classes: np.ndarray = NOT_SPACE, fold_case: bool = T
 
 
 def hashed(data: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> Words:
-    """Hash the given byte ranges: a polynomial in the byte values, taken from running sums."""
-    size = max(SLICE_BYTES, 1 << max(0, len(data) - 1).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _PLAIN)[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    back = _powers(pow(_BASE, -1, 1 << 64), size)
-    hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    """Hash the given byte ranges, eight bytes at a time, each mixed with all that came before."""
+    import xxhash
+
+    padded = np.concatenate([_LOWER[data] if fold_case else data, np.zeros(8, np.uint8)])
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    hashes = mix(sizes.astype(np.uint64) * np.uint64(_BASE))
+    live, done = np.flatnonzero(sizes <= LONG_WORD), 0
+    at, left = starts[live], sizes[live]
+    while len(live):
+        block = blocks[at + done] & _BLOCK_MASK[np.minimum(left - done, 8)]
+        hashes[live] = mix(hashes[live] ^ block)
+        done += 8
+        more = left > done
+        live, at, left = live[more], at[more], left[more]
+    for k in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(padded[starts[k] : ends[k]].data)
     return Words(data, rows, starts, ends, np.searchsorted(starts, rows), hashes)
 
 
