@@ -22,8 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tostador.llm import words as W
+
 TRIE_BYTES = 64 << 20
-"""Text bytes a task's trie holds before it spills a subtree."""
+"""Memory a task's trie takes before it spills a subtree."""
+
+NODE_BYTES = 300
+"""Memory of a node beside the bytes of its label."""
 
 NO_ID = (1 << 63) - 1
 
@@ -62,12 +67,13 @@ class Trie:
             child = node.children.get(text[at])
             if child is None:
                 child = node.children[text[at]] = _Node(text[at:])
-                self.held += len(child.label)
+                self.held += len(child.label) + NODE_BYTES
             elif not text.startswith(child.label, at):
                 keep = _shared(child.label, text, at)
                 upper = node.children[text[at]] = _Node(child.label[:keep])
                 child.label = child.label[keep:]
                 upper.children[child.label[0]] = child
+                self.held += NODE_BYTES
                 child = upper
             node, at = child, at + len(child.label)
         if node.spilled is not None:
@@ -83,7 +89,7 @@ class Trie:
         while len(fork.children) == 1 and not fork.copies:
             fork = next(iter(fork.children.values()))
             prefix += fork.label
-        sizes = {k: sum(len(n.label) for n, _ in _walk(c, b"")) for k, c in fork.children.items() if c.spilled is None}
+        sizes = {k: sum(len(n.label) + NODE_BYTES for n, _ in _walk(c, b"")) for k, c in fork.children.items() if c.spilled is None}
         if not sizes or len(fork.children) == 1 and not fork.copies:
             return
         node = fork.children[max(sizes, key=sizes.get)]
@@ -95,7 +101,7 @@ class Trie:
                 inner.spilled.close()
             elif inner.copies:
                 pickle.dump((text, inner.keep_id, inner.copies), file)
-        self.held -= max(sizes.values()) - len(node.label)
+        self.held -= max(sizes.values()) - len(node.label) - NODE_BYTES
         node.children, node.copies, node.keep_id, node.spilled = {}, 0, NO_ID, file
 
     def owners(self) -> Iterator[tuple[bytes, int, int]]:
@@ -121,6 +127,7 @@ def _walk(node: _Node, prefix: bytes) -> Iterator[tuple[_Node, bytes]]:
 
 
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    W.forget_models()
     trie = Trie()
     for batch in batches:
         texts = batch["text"].cast(pa.large_binary())

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from tostador.llm import words as W
 
-CACHED_WORDS = 4_000_000
+CACHED_WORDS = 1_000_000
 """Distinct words a worker remembers before it starts anew."""
 
 

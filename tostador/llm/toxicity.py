@@ -19,11 +19,11 @@ With a single label of a class no curve can be fitted, and every score is the sh
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tostador.llm import words as W
@@ -210,9 +210,14 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataFrame:
-    """All columns of docs in a struct ``doc``, and ``score``: the probability that a text is toxic.
+    """All columns of docs in a struct ``doc``, and ``score``: the probability that a text is toxic."""
+    return docs.select(F.struct("*").alias("doc"), toxicity_score(docs, labels, per_class)("text").alias("score"))
 
-    ``labels`` (doc_id, toxic) are the labels that may be learnt from.
+
+def toxicity_score(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> Callable[[str], Column]:
+    """A function for columns of texts that gives the probability that each is toxic.
+
+    ``labels`` (doc_id, toxic) are the labels of ``docs`` that may be learnt from.
     """
     session = docs.sparkSession
     there = docs.select(F.col("doc_id").alias("id"))
@@ -265,4 +270,4 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000) -> DataF
             line = curve[0] * _compare(texts, memory) + curve[1]
             yield pa.array(1 / (1 + np.exp(-np.clip(line, -700, 700))))
 
-    return docs.select(F.struct("*").alias("doc"), score("text").alias("score"))
+    return score

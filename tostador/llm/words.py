@@ -147,7 +147,7 @@ class Memory:
     so many distinct words the memory starts anew, so it stays bounded.
     """
 
-    def __init__(self, learn, most: int = 4_000_000):
+    def __init__(self, learn, most: int = 1_000_000):
         self.learn, self.most = learn, most
         self.known, self.values = np.zeros(0, np.uint64), None
 
@@ -179,6 +179,11 @@ def kept_memory(key: str, learn) -> Memory:
     return _kept[key]
 
 
+def forget_models() -> None:
+    """Free the memory that earlier stages left in this worker."""
+    _kept.clear()
+
+
 def word_bytes(words: Words, which: np.ndarray, fold_case: bool = True) -> list[bytes]:
     data = words.data.tobytes()
     data = data.lower() if fold_case else data
