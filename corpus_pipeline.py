@@ -11,7 +11,7 @@ from tostador.llm.exact_dedup import first_copies
 from tostador.llm.ngram_join import one_per_group
 from tostador.llm.packing import pack, pieces
 from tostador.llm.storage import stored
-from tostador.llm.toxicity import toxicity
+from tostador.llm.toxicity import toxicity_score
 
 SEQUENCE, END_ID = 2048, 0
 TOXIC = 0.3
@@ -20,8 +20,8 @@ TOXIC = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity limit; the table ``labels`` teaches the model."""
-    scored = toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(scored.score < TOXIC).select("doc.*")
+    score = toxicity_score(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.where(score("text") < TOXIC)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
