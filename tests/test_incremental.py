@@ -1,100 +1,26 @@
-"""Incremental silver refresh equals a full rebuild after every load, and survives a restart."""
+"""The summary kept load by load equals one computed anew, also when a load is applied twice."""
 
 import datetime as dt
-from collections import Counter
 
 import pytest
 
+from tests.helpers import spark_rows
+from tests.test_load_refresh import made_up_sales
+from tostador.functions.dates import utc_date
 from tostador.plans import incremental, sales
-from tostador.session import run_time_literal
 
-DAY1 = dt.datetime(2024, 3, 1, 9, tzinfo=dt.timezone.utc)
-DAY2 = dt.datetime(2024, 3, 2, 9, tzinfo=dt.timezone.utc)
-DAY3 = dt.datetime(2024, 3, 3, 9, tzinfo=dt.timezone.utc)
 
-# Invented till rows: Tea's master price moves from 1.00 to 2.00 as later loads vote,
-# so the day-1 row without a price must be repaired again.
-ROWS = [
-    ("A1", "Tea", "2", None, None, DAY1),
-    ("A2", "Tea", "1", "1.00", "1.00", DAY1),
-    ("A3", "Cake", None, "3.00", "6.00", DAY1),
-    ("A3", "Cake", None, "3.00", "6.00", DAY1),
-    ("B1", "Tea", "1", "2.00", "2.00", DAY2),
-    ("B2", "Tea", "1", "2.00", "2.00", DAY2),
-    ("B3", " Tea ", None, None, "4.00", DAY2),
-    ("C1", "ERROR", "3", None, "9.00", DAY3),
-    ("C2", "Cake", "x", None, None, DAY3),
-]
-
-
-def raw_rows(spark, rows):
-    data = [(i, it, q, p, t, "Cash", "In-store", "2024-03-01", "/in/f.csv", ts) for i, it, q, p, t, ts in rows]
-    schema = ", ".join(f"{c} string" for c in sales.SALE_FIELDS) + ", file_name string, ingest_datetime timestamp"
-    return spark.createDataFrame(data, schema)
-
-
-def silver_rows(df):
-    cols = list(sales.SILVER_COLUMNS[:-1])
-    return Counter(tuple(r) for r in df.select(*cols).collect())
-
-
-@pytest.mark.parametrize("restart", [False, True])
-def test_each_load_matches_full_rebuild(spark, scratch, restart):
-    log = incremental.LoadLog(spark, scratch)
-    table = f"incr_{'r' if restart else 'n'}.silver_sales"
-    stamp = run_time_literal(dt.datetime(2026, 5, 1))
-    for day in (DAY1, DAY2, DAY3):
-        load = day.date().isoformat()
-        batch = raw_rows(spark, [r for r in ROWS if r[-1] == day])
-        if restart and day == DAY2:
-            incremental.LoadLog(spark, scratch).write("votes", load, incremental.split_load(batch)["votes"])
-        incremental.refresh_silver(spark, log, load, batch, table, stamp)
-        if restart and day == DAY2:
-            incremental.refresh_silver(spark, log, load, batch, table, stamp)
-        so_far = raw_rows(spark, [r for r in ROWS if r[-1] <= day])
-        expected = sales.clean_sales(so_far, sales.master_prices(so_far), stamp)
-        assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)
-
-
-def test_a_stop_between_commit_and_table_update_is_made_good(spark, scratch, monkeypatch):
-    log = incremental.LoadLog(spark, scratch)
-    table, stamp = "incr_stopped.silver_sales", run_time_literal(dt.datetime(2026, 5, 1))
-    first, second = (raw_rows(spark, [r for r in ROWS if r[-1] == day]) for day in (DAY1, DAY2))
-    incremental.refresh_silver(spark, log, "1", first, table, stamp)
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(incremental, "sync_silver_table", stop)
-        incremental.refresh_silver(spark, log, "2", second, table, stamp)
-    incremental.refresh_silver(spark, log, "2", second, table, stamp)
-    so_far = first.unionByName(second)
-    expected = sales.clean_sales(so_far, sales.master_prices(so_far), stamp)
-    assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)
-
-
-def test_table_is_rebuilt_from_the_log_in_a_fresh_catalog(spark, scratch):
+@pytest.mark.parametrize("again", [False, True])
+def test_summary_of_loads_equals_a_rebuild(spark, scratch, again):
+    raw = made_up_sales(spark, days=4, per_day=12, seed=9).persist()
+    calendar = sales.calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     log = incremental.LoadLog(spark, scratch)
-    table = "incr_fresh.silver_sales"
-    stamp = run_time_literal(dt.datetime(2026, 5, 1))
-    for day in (DAY1, DAY2, DAY3):
-        batch = raw_rows(spark, [r for r in ROWS if r[-1] == day])
-        incremental.refresh_silver(spark, log, day.date().isoformat(), batch, table, stamp)
-    before = silver_rows(incremental.read_silver_table(spark, table))
-    spark.sql(f"DROP TABLE {table}")
-    reopened = incremental.LoadLog(spark, scratch)
-    incremental.sync_silver_table(spark, reopened, table, reopened.read("stable"))
-    assert silver_rows(incremental.read_silver_table(spark, table)) == before
-
-
-def test_a_second_log_takes_over_the_table_name(spark, tmp_path):
-    table = "incr_reuse.silver_sales"
-    stamp = run_time_literal(dt.datetime(2026, 5, 1))
-    batch = raw_rows(spark, [r for r in ROWS if r[-1] == DAY1])
-    first = incremental.LoadLog(spark, str(tmp_path / "one"))
-    incremental.refresh_silver(spark, first, "d1", batch, table, stamp)
-    second = incremental.LoadLog(spark, str(tmp_path / "two"))
-    incremental.refresh_silver(spark, second, "d1", batch, table, stamp)
-    expected = sales.clean_sales(batch, sales.master_prices(batch), stamp)
-    assert silver_rows(incremental.read_silver_table(spark, table)) == silver_rows(expected)
+    for k in range(5):
+        day = dt.date(2024, 3, 1) + dt.timedelta(days=k)
+        load = raw.where(utc_date(raw.ingest_datetime) == day)
+        for _ in range(1 + again):
+            report = incremental.refresh_summary(spark, log, day.isoformat(), load, calendar)
+        so_far = raw.where(utc_date(raw.ingest_datetime) <= day)
+        silver = sales.clean_sales(so_far, sales.master_prices(so_far), sales.F.current_timestamp())
+        expected = sales.sales_summary(sales.fact_sales(silver), calendar)
+        assert spark_rows(report) == spark_rows(expected, report.columns)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters up to U+0020 (space, tab, line breaks and other controls) count as outer blank.
 _OUTER_BLANK = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -60,3 +64,10 @@ def normalize_name(c: Column | str) -> Column:
     lowered = F.lower(strip_blank(c))
     snake = F.regexp_replace(lowered, r"[^a-z0-9]+", "_")
     return F.regexp_replace(snake, r"^_+|_+$", "")
+
+
+@F.arrow_udf(StringType())
+def item_spelling_key(texts: pa.Array) -> pa.Array:
+    """What all spellings of a name share: lower case, composed accents, single and no outer spaces."""
+    composed = (None if t is None else unicodedata.normalize("NFC", t.lower()) for t in texts.to_pylist())
+    return pa.array([None if t is None else re.sub("[ \t\r\n\u00a0]+", " ", t).strip(" ") for t in composed], pa.string())

@@ -2,14 +2,16 @@
 
 ``lower_median`` is exact: it first counts each (group, value) pair with map-side
 combining, so a hot group costs one row per distinct value, and then walks the sorted
-distinct values of each group. ``approx_median`` uses Spark's quantile sketch in bounded
-memory.
+distinct values of each group. ``running_lower_median`` follows it over time.
+``approx_median`` uses Spark's quantile sketch in bounded memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,28 @@ def approx_median(
     """Observed value near the median rank; rank error at most n / accuracy."""
     valid = df.where(F.col(value).isNotNull())
     return valid.groupBy(*keys).agg(F.percentile_approx(value, 0.5, accuracy).alias(out))
+
+
+def running_lower_median(counts: DataFrame, key: str, when: str, value: str, weight: str, out: str = "median") -> DataFrame:
+    """Lower median of each group's values so far, one row (key, when, out) for each time it moves.
+
+    The first value of a group counts as a move. ``counts`` holds how often (``weight``) a value came at a
+    time; a group has at most one row for each of them, however many rows were counted.
+    """
+    counts = counts.groupBy(key, when, value).agg(F.sum(weight).alias(weight))
+    schema = counts.select(key, when, F.col(value).alias(out)).schema
+
+    def walk(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(when)
+        values, place = np.unique(group[value].to_numpy(), return_inverse=True)
+        times, first = np.unique(group[when].to_numpy(), return_index=True)
+        weights, seen = group[weight].to_numpy(), np.zeros(len(values), np.int64)
+        medians = []
+        for low, high in zip(first, [*first[1:], len(group)], strict=True):
+            np.add.at(seen, place[low:high], weights[low:high])
+            upto = np.cumsum(seen)
+            medians.append(int(np.searchsorted(upto, (upto[-1] + 1) // 2)))
+        moved = np.flatnonzero(np.diff(medians, prepend=-1))
+        return pd.DataFrame({key: group[key].iloc[0], when: times[moved], out: values[np.array(medians)[moved]]})
+
+    return counts.groupBy(key).applyInPandas(walk, schema)

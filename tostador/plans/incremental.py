@@ -1,14 +1,13 @@
-"""Incremental silver refresh: apply raw loads one at a time without recomputing everything.
+"""State of a sales summary that takes in raw loads one at a time.
 
 A sale whose unit price parsed never needs the master price, so once repaired and gated
 it is final ("stable"). A sale without a price depends on its item's master price, which
-moves as new votes arrive, so it is kept standardised ("pending") and repaired again on
-every refresh with the current prices. Price votes are kept as counts per item and price,
-so learning the exact lower median after a load reads counts, not raw rows.
+moves as new votes arrive, so it is kept standardised ("pending") and repaired again
+whenever that price moves. Price votes are kept as counts per item and price.
 
-Each load writes its three outputs to new folders and then appends one commit record.
-Readers take, per load, the latest committed attempt, so a refresh stopped part way and
-restarted neither loses nor doubles rows, and no earlier files are removed.
+Each load writes its outputs to new folders and then appends one commit record. Readers
+take, per load, the latest committed attempt, so a load that was stopped part way and is
+applied again neither loses nor doubles rows, and no earlier files are removed.
 """
 
 from __future__ import annotations
@@ -107,7 +106,6 @@ def repriced(pending: DataFrame, prices: DataFrame, money: DecimalType = MONEY)
     return quality.keep_passing(rows, sales.financial_integrity()).select(*sales.SILVER_COLUMNS[:-1])
 
 
-SEGMENT = "segment"
 REPRICED = "repriced"
 BUCKET = "_bucket"
 # Price-dependent rows are grouped into this many buckets by item, so a refresh rewrites
@@ -115,14 +113,6 @@ BUCKET = "_bucket"
 PRICE_BUCKETS = 64
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def item_bucket(item: Column, buckets: int = PRICE_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(item), F.lit(buckets)).cast("int")
 
@@ -193,39 +183,6 @@ def latest_buckets(log: LoadLog) -> DataFrame | None:
     return log.spark.read.parquet(*paths) if paths else None
 
 
-def refresh_silver(
-    spark: SparkSession,
-    log: LoadLog,
-    load: str,
-    raw: DataFrame,
-    table: str,
-    processed_at: Column,
-    buckets: int = PRICE_BUCKETS,
-) -> None:
-    """Apply one load and update the silver table in place.
-
-    The table is partitioned by ``segment``: one partition per load holds its final rows,
-    and one partition per item bucket holds that bucket's price-dependent rows repaired
-    with the current master prices. A refresh adds the new load's partition and rewrites
-    only the buckets whose items' prices moved or that received new price-dependent rows;
-    every other partition keeps its folder. The load is held in memory while its parts are
-    written, since each part reads it.
-    """
-    raw = raw.persist()
-    try:
-        parts = split_load(raw)
-        parts["stable"] = parts["stable"].withColumn("silver_processed_timestamp", processed_at)
-
-        def stamped(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("silver_processed_timestamp", processed_at)
-
-        rewritten = _apply_load(spark, log, load, parts, stamped, buckets)
-    finally:
-        raw.unpersist()
-    stable_path = log.committed()[load]["stable"]
-    sync_silver_table(spark, log, table, parts["stable"], {f"stable-{load}": stable_path, **rewritten})
-
-
 def summary_partial(
     rows: DataFrame, calendar: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -276,68 +233,3 @@ def current_summary(log: LoadLog) -> DataFrame | None:
         F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("total_transactions").cast("bigint").alias("total_transactions"),
     )
-
-
-def sync_silver_table(
-    spark: SparkSession,
-    log: LoadLog,
-    table: str,
-    sample: DataFrame,
-    changed: dict[str, str] | None = None,
-) -> None:
-    """Make the catalog table's partitions match the latest committed folders.
-
-    Only metadata changes: partitions are added, pointed at new folders, or dropped when
-    their bucket has no rows any more; dropping a partition of this external table keeps
-    its files. With ``changed`` (segment -> folder, empty for no rows) only those segments
-    are touched, so a refresh costs the same whatever the number of earlier loads; a table
-    that is new to the catalog (a fresh session) is rebuilt from the whole log.
-    """
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    home = log.root + "/_table"
-    is_new = not spark.catalog.tableExists(table)
-    if not is_new and _location(spark, table) != _location_text(home):
-        spark.sql(f"DROP TABLE {table}")
-        is_new = True
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(sample)}, {SEGMENT} string) USING parquet "
-        f"PARTITIONED BY ({SEGMENT}) LOCATION {_sql_text(home)}"
-    )
-    existing = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    if changed is not None and not is_new:
-        wanted = dict(changed)
-    else:
-        latest: dict[str, tuple[str, str]] = {}
-        for load, parts in log.committed().items():
-            for part, path in parts.items():
-                if part == "stable":
-                    latest[f"stable-{load}"] = (load, path)
-                elif part.startswith(REPRICED) and (part not in latest or latest[part][0] < load):
-                    latest[part] = (load, path)
-        wanted = {segment: path for segment, (_, path) in latest.items()}
-    for segment, path in sorted(wanted.items()):
-        spec = f"PARTITION ({SEGMENT} = {_sql_text(segment)})"
-        if not path:
-            if segment in existing:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
-        elif segment in existing:
-            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {_sql_text(path)}")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION {_sql_text(path)}")
-    spark.catalog.refreshTable(table)
-
-
-def _location_text(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _location(spark: SparkSession, table: str) -> str:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if row["col_name"] == "Location":
-            return _location_text(row["data_type"]).rstrip("/")
-    return ""
-
-
-def read_silver_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.table(table).select(*sales.SILVER_COLUMNS)

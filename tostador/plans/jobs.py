@@ -9,6 +9,7 @@ rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tostador.functions.numbers import parse_decimal, parse_int
 from tostador.functions.text import trim_spaces
 from tostador.operators import diff, merge, profile, quality
 from tostador.plans import ingest, refresh, reports, sales
+from tostador.plans.load_refresh import LoadedSales
 from tostador.session import run_time_literal
 from tostador.sources import csv_lines, tables
 
@@ -28,6 +30,8 @@ CALENDAR_START = dt.date(2024, 1, 1)
 CALENDAR_END = dt.date(2025, 12, 31)
 # Silver as it stood before this load instant is the "old" side of the change feed.
 EARLIER_REFRESH = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+# Days at whose end the silver table of the loads is refreshed, before a last time.
+REFRESH_DAYS = tuple(dt.date(y, m, d) for y, m, d in ((2024, 6, 30), (2024, 12, 31), (2025, 6, 30), (2025, 7, 1)))
 RESEND_SUFFIX = "-resend.csv"
 # Tables built from raw till records, apart from those of the landing files.
 TILL_TABLES = refresh.SalesTables("cafe_till_sales")
@@ -69,9 +73,8 @@ def _published(df: DataFrame, name: str, comment: str, layer: dict[str, str]) ->
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the item prices, the silver sales and their counts of dropped rows; read silver back."""
-    refresh.publish_silver(spark, _raw(spark, data_dir), refresh.default_root(spark), TILL_TABLES, RUN_TIME)
-    return spark.read.table(TILL_TABLES.silver)
+    """Silver sales computed for one report, which reads only the columns it needs; nothing is stored."""
+    return _flow(spark, data_dir).silver
 
 
 # ------------------------------------------------------------------ cleaning steps
@@ -254,8 +257,34 @@ def master_prices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published silver sales."""
-    return _silver(spark, data_dir)
+    """Publish the item prices, the silver sales and their counts of dropped rows; read silver back."""
+    refresh.publish_silver(spark, _raw(spark, data_dir), refresh.default_root(spark), TILL_TABLES, RUN_TIME)
+    return spark.read.table(TILL_TABLES.silver)
+
+
+def deduplicated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver in which each identified sale counts once, however often its line was written or loaded."""
+    once = sales.distinct_sales(_raw(spark, data_dir))
+    comment = "Raw till sales without repeated lines and loads"
+    return _Flow(_published(once, TILL_TABLES.name("distinct_raw_sales"), comment, refresh.BRONZE)).silver
+
+
+def _refreshed(spark: SparkSession, data_dir: str) -> LoadedSales:
+    """Silver refreshed at several days, each time from the loads that came in since."""
+    loaded = LoadedSales(spark, _root(spark), f"cafe_loads_{uuid.uuid4().hex[:12]}")
+    for day in (*REFRESH_DAYS, None):
+        loaded.refresh(_raw(spark, data_dir), run_time_literal(RUN_TIME), day)
+    return loaded
+
+
+def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sales kept up to date load by load."""
+    return _refreshed(spark, data_dir).silver()
+
+
+def silver_refresh_changes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load added to the silver sales and removed from them."""
+    return _refreshed(spark, data_dir).changes()
 
 
 def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +376,28 @@ def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir)
-    return reports.item_price_spread(silver, spark.read.table(TILL_TABLES.prices))
+    f = _flow(spark, data_dir)
+    return reports.item_price_spread(f.silver, f.prices)
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.price_change_log(_raw(spark, data_dir))
+
+
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quarantine_by_file(_flow(spark, data_dir).repaired, sales.strict_rules())
+
+
+def daily_sales_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_sales_by_payment_method(_flow(spark, data_dir).kept)
+
+
+def missing_till_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.missing_till_files(_raw(spark, data_dir))
+
+
+def item_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.item_spellings(_silver(spark, data_dir))
 
 
 def out_of_calendar_sales(spark: SparkSession, data_dir: str) -> DataFrame:

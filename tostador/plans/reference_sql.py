@@ -473,6 +473,66 @@ FROM per_row p JOIN resent r USING (original_file) GROUP BY r.file_name, r.origi
 
 RAW_ROWS = "SELECT * FROM pos_sales"
 
+_FIELDS = "transaction_id, item, quantity, price_per_unit, total_spent, payment_method, location, transaction_date"
+_IDENTIFIED = """(transaction_id IS NOT NULL AND transaction_id NOT IN ('ERROR', 'UNKNOWN')
+    AND NOT regexp_full_match(transaction_id, '[\\s\\p{Z}]*'))"""
+DEDUPLICATED_SALES = CLEAN_SALES.replace("FROM pos_sales", "FROM once").replace("WITH std", f"""WITH once AS (
+  SELECT {_FIELDS}, min(ingest_datetime) AS ingest_datetime, '' AS file_name FROM pos_sales
+  WHERE {_IDENTIFIED} GROUP BY ALL
+  UNION ALL SELECT {_FIELDS}, ingest_datetime, file_name FROM pos_sales WHERE NOT {_IDENTIFIED}
+), std""")
+
+QUARANTINE_BY_FILE = SALES_CTES + """,
+failures AS (
+  SELECT file_name, unnest([
+    CASE WHEN NOT kept THEN 'financial_integrity' END,
+    CASE WHEN NOT coalesce(quantity > 0, false) THEN 'positive_quantity' END,
+    CASE WHEN NOT coalesce(total_spent >= 0, false) THEN 'nonnegative_total' END,
+    CASE WHEN NOT coalesce(abs(total_spent - CAST(quantity AS DECIMAL(10,0)) * price_per_unit) <= 0.01, false)
+      THEN 'consistent_total' END]) AS failed_rule
+  FROM rep
+)
+SELECT file_name, failed_rule, count(*) AS dropped_rows, any_value(file_rows) AS file_rows
+FROM failures JOIN (SELECT file_name, count(*) AS file_rows FROM pos_sales GROUP BY file_name) USING (file_name)
+WHERE failed_rule IS NOT NULL GROUP BY file_name, failed_rule
+"""
+
+_DELIVERY = "/(store-[0-9]+)/([0-9]{4}/[0-9]{2}/[0-9]{2})/(till-[0-9]+)_[^/]*$"
+_TILL = f"""CASE WHEN regexp_matches(file_name, '{_DELIVERY}')
+    THEN regexp_extract(file_name, '{_DELIVERY}', 1) || '/' || regexp_extract(file_name, '{_DELIVERY}', 3) END"""
+DAILY_SALES_BY_PAYMENT_METHOD = SALES_CTES + f"""
+SELECT {_TILL} AS till, transaction_date, payment_method, count(*) AS rows,
+  CAST(sum(total_spent) AS DECIMAL(28,2)) AS revenue
+FROM rep WHERE kept GROUP BY ALL
+"""
+
+MISSING_TILL_FILES = f"""
+WITH delivered AS (
+  SELECT DISTINCT {_TILL} AS till,
+    CAST(try_strptime(regexp_extract(file_name, '{_DELIVERY}', 2), '%Y/%m/%d') AS DATE) AS day
+  FROM pos_sales
+),
+known AS (SELECT till, day FROM delivered WHERE till IS NOT NULL AND day IS NOT NULL),
+missing AS (
+  SELECT till, CAST(d AS DATE) AS day
+  FROM (SELECT till, min(day) AS first FROM known GROUP BY till), (SELECT max(day) AS last FROM known),
+    generate_series(CAST(first AS TIMESTAMP), CAST(last AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+  WHERE (till, CAST(d AS DATE)) NOT IN (SELECT (till, day) FROM known)
+),
+grouped AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY till ORDER BY day) AS INTEGER) AS island FROM missing)
+SELECT till, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days
+FROM grouped GROUP BY till, island
+"""
+
+ITEM_SPELLINGS = SALES_CTES + """,
+texts AS (
+  SELECT item, count(*) AS rows,
+    trim(regexp_replace(nfc_normalize(lower(item)), '[ \\t\\r\\n\u00a0]+', ' ', 'g'), ' ') AS same
+  FROM silver GROUP BY item
+)
+SELECT item, first_value(item) OVER (PARTITION BY same ORDER BY rows DESC, item) AS canonical_item, rows FROM texts
+"""
+
 QUERIES = {
     "master_prices": MASTER_PRICES,
     "clean_sales": CLEAN_SALES,
@@ -522,6 +582,11 @@ QUERIES = {
     "summary_reconciliation": SUMMARY_RECONCILIATION,
     "raw_value_profile": RAW_VALUE_PROFILE,
     "resent_file_rows": RESENT_FILE_ROWS,
+    "deduplicated_sales": DEDUPLICATED_SALES,
+    "quarantine_by_file": QUARANTINE_BY_FILE,
+    "daily_sales_by_payment_method": DAILY_SALES_BY_PAYMENT_METHOD,
+    "missing_till_files": MISSING_TILL_FILES,
+    "item_spellings": ITEM_SPELLINGS,
     "balanced_write": RAW_ROWS,
     "table_write_with_metadata": CLEAN_SALES,
 }
@@ -530,4 +595,5 @@ QUERIES = {
 STAGED_QUERIES = {
     "compact_files": RAW_ROWS,
     "streaming_sales_summary": SALES_SUMMARY,
+    "silver_incremental_refresh": CLEAN_SALES,
 }

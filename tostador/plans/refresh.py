@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tostador.operators import merge, quality
 from tostador.plans import ingest, sales
 from tostador.session import run_time_literal
+from tostador.sources import typed_csv
 from tostador.sources.tables import publish_table, table_metadata
 
 BRONZE = {"quality": "bronze", "layer": "bronze", "source_format": "csv"}
@@ -81,6 +82,13 @@ def publish_bronze(spark: SparkSession, lines: DataFrame, root: str, tables: Sal
     return tables.bronze
 
 
+def publish_typed_bronze(spark: SparkSession, folder: str, name: str, root: str, run_time: dt.datetime) -> str:
+    """Load a folder of CSV files as table ``name``, its column types inferred from all values."""
+    rows = typed_csv.read_typed(spark, folder).withColumn("ingest_datetime", run_time_literal(run_time))
+    publish_table(rows, name, root, "Café sales from CSV files, with inferred types and source lineage", BRONZE)
+    return name
+
+
 def publish_silver(
     spark: SparkSession, bronze: DataFrame, root: str, tables: SalesTables, run_time: dt.datetime, exact: bool = True
 ) -> dict[str, int]:

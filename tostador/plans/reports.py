@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tostador.functions import dates as D
-from tostador.operators import star
+from tostador.functions.text import item_spelling_key
+from tostador.operators import medians, quality, star
+from tostador.plans import sales
 
 REVENUE = "decimal(28,2)"
 
@@ -210,3 +214,54 @@ def orphan_fact_keys(facts: DataFrame, items: DataFrame, locations: DataFrame) -
 def calendar_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = calendar.select("date_key", "year", "month_name", "day_of_week", "is_weekend", "is_holiday", "holiday_name")
     return star.attach_calendar(facts, cal, how="inner")
+
+
+def price_change_log(raw: DataFrame) -> DataFrame:
+    """Per item, the load days on which its learned master price moved, with the old and the new price.
+
+    Votes are first counted per item, load day and price; the price is then followed over those counts.
+    """
+    votes = sales.price_learning_rows(raw, carry=[D.utc_date(F.col("ingest_datetime")).alias("change_date")])
+    counts = votes.groupBy("item", "change_date", "price").agg(F.count("*").alias("votes"))
+    prices = medians.running_lower_median(counts, "item", "change_date", "price", "votes", out="new_price")
+    old = F.lag("new_price").over(Window.partitionBy("item").orderBy("change_date"))
+    return prices.select("item", "change_date", old.alias("old_price"), "new_price").where(F.col("old_price").isNotNull())
+
+
+def quarantine_by_file(repaired: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows that fail each rule, per source file; files and rules without failures are left out."""
+    failed = [F.count_if(~quality.passes(rule)).alias(name) for name, rule in rules.items()]
+    per_file = repaired.groupBy("file_name").agg(F.count("*").alias("file_rows"), *failed)
+    long = per_file.unpivot(["file_name", "file_rows"], list(rules), "failed_rule", "dropped_rows")
+    return long.where("dropped_rows > 0").select("file_name", "failed_rule", "dropped_rows", "file_rows")
+
+
+def daily_sales_by_payment_method(kept: DataFrame) -> DataFrame:
+    """Rows and revenue per till, sale day and payment method; other files' sales have no till."""
+    till = sales.till_of_file(F.col("file_name")).alias("till")
+    return kept.groupBy(till, "transaction_date", "payment_method").agg(
+        F.count("*").alias("rows"), F.sum("total_spent").cast(REVENUE).alias("revenue")
+    )
+
+
+def missing_till_files(raw: DataFrame) -> DataFrame:
+    """Unbroken runs of days for which a till delivered no file, up to the latest day of any till."""
+    name = F.col("file_name")
+    files = raw.select("file_name").distinct()
+    delivered = files.select(sales.till_of_file(name).alias("till"), sales.day_of_file(name).alias("day"))
+    delivered = delivered.where("till is not null and day is not null").distinct()
+    after_last = F.date_add(delivered.select(F.max("day")).scalar(), 1)
+    following = F.coalesce(F.lead("day").over(Window.partitionBy("till").orderBy("day")), after_last)
+    gaps = delivered.select("till", F.date_add("day", 1).alias("first_day"), F.date_sub(following, 1).alias("last_day"))
+    return gaps.where("first_day <= last_day").select("*", (F.datediff("last_day", "first_day") + 1).alias("days"))
+
+
+def item_spellings(silver: DataFrame) -> DataFrame:
+    """Every item text with the most frequent spelling of the same item; ties go to the first by code point.
+
+    Spellings differ only in case, white space and Unicode composition. They are compared after counting, so
+    each distinct text is normalised once.
+    """
+    texts = silver.groupBy("item").agg(F.count("*").alias("rows")).withColumn("same", item_spelling_key("item"))
+    best = texts.groupBy("same").agg(F.min(F.struct(-F.col("rows"), "item")).alias("best"))
+    return texts.join(best, "same").select("item", F.col("best.item").alias("canonical_item"), "rows")

@@ -7,7 +7,7 @@ text exactly as the till wrote them. Only this module knows the sales column nam
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +67,36 @@ def strict_rules() -> dict[str, Column]:
     }
 
 
+# ---------------------------------------------------------------- till files and sale identity
+
+# /store-0001/2023/10/03/till-2_000249.csv: a delivery of one till for one day.
+_TILL_FILE = r"/(store-[0-9]+)/([0-9]{4}/[0-9]{2}/[0-9]{2})/(till-[0-9]+)_[^/]*\z"
+
+
+def till_of_file(file_name: Column) -> Column:
+    """The till that delivered a file, such as ``store-0001/till-2``; NULL for other files."""
+    store, till = (F.regexp_extract(file_name, _TILL_FILE, k) for k in (1, 3))
+    return F.when(till != "", F.concat_ws("/", store, till))
+
+
+def day_of_file(file_name: Column) -> Column:
+    """The day for which a till delivered a file; NULL for other files and impossible days."""
+    return F.try_to_date(F.regexp_extract(file_name, _TILL_FILE, 2), "yyyy/MM/dd")
+
+
+def distinct_sales(raw: DataFrame) -> DataFrame:
+    """Raw rows in which each identified sale stands once, as first loaded.
+
+    Copies agree in every sale field. Rows whose transaction id is missing, blank or a placeholder identify no
+    sale and all stay; they take no part in the grouping.
+    """
+    sale_id = F.col("transaction_id")
+    identified = F.coalesce(~sale_id.rlike(r"^[\s\p{Z}]*\z") & ~sale_id.isin(*SENTINELS), F.lit(False))
+    first = F.min(F.struct("ingest_datetime", "file_name")).alias("_first")
+    once = raw.where(identified).groupBy(*SALE_FIELDS).agg(first).select(*SALE_FIELDS, "_first.file_name", "_first.ingest_datetime")
+    return once.unionByName(raw.where(~identified).select(*RAW_COLUMNS))
+
+
 # ---------------------------------------------------------------- bronze -> silver steps
 
 
@@ -78,11 +108,14 @@ def standardized_category(raw: Column) -> Column:
     return standardize_label(raw, CATEGORY_DEFAULT, SENTINELS, trim=False)
 
 
-def price_learning_rows(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
-    """Raw rows that vote on an item's master price: a real trimmed item and a parsable price."""
+def price_learning_rows(raw: DataFrame, money: DecimalType = MONEY, carry: Sequence[Column] = ()) -> DataFrame:
+    """Raw rows that vote on an item's master price: a real trimmed item and a parsable price.
+
+    ``carry`` adds further columns of the raw rows.
+    """
     item = trim_spaces(F.col("item"))
     price = parse_decimal(F.col("price_per_unit"), money)
-    votes = raw.select(item.alias("item"), price.alias("price"))
+    votes = raw.select(item.alias("item"), price.alias("price"), *carry)
     return votes.where(F.col("item").isNotNull() & ~F.col("item").isin(*SENTINELS) & F.col("price").isNotNull())
 
 

@@ -196,6 +196,31 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def type_misfits(v: Column) -> list[Column]:
+    """Aggregates over a column's texts: how many there are, and how many do not fit each type."""
+    present = v.isNotNull()
+    is_date = v.rlike(ISO_DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+    return [
+        F.count_if(present).alias("n"),
+        F.count_if(present & ~(v.rlike(INT_TEXT) & v.try_cast("int").isNotNull())).alias("not_int"),
+        F.count_if(present & ~(v.rlike(INT_TEXT) & v.try_cast("bigint").isNotNull())).alias("not_bigint"),
+        F.count_if(present & ~v.rlike(NUMBER_TEXT)).alias("not_double"),
+        F.count_if(present & ~is_date).alias("not_date"),
+    ]
+
+
+def type_of_column(prefix: str = "") -> Column:
+    """Narrowest type by the counts of ``type_misfits``: int, bigint, double, date, else string."""
+    return (
+        F.when(F.col(f"{prefix}n") == 0, "string")
+        .when(F.col(f"{prefix}not_int") == 0, "int")
+        .when(F.col(f"{prefix}not_bigint") == 0, "bigint")
+        .when(F.col(f"{prefix}not_double") == 0, "double")
+        .when(F.col(f"{prefix}not_date") == 0, "date")
+        .otherwise("string")
+    )
+
+
 def infer_types(lines: DataFrame, header_filter: Column | None = None) -> DataFrame:
     """Narrowest type per header column that all its non-NULL fields fit.
 
@@ -209,23 +234,5 @@ def infer_types(lines: DataFrame, header_filter: Column | None = None) -> DataFr
     cells = body.select(
         F.posexplode("names").alias("pos", "column_name"), "values"
     ).select("column_name", F.try_element_at("values", F.col("pos") + 1).alias("v"))
-    v = F.col("v")
-    present = v.isNotNull()
-    stats = cells.groupBy("column_name").agg(
-        F.count_if(present).alias("n"),
-        F.count_if(present & ~(v.rlike(INT_TEXT) & v.try_cast("int").isNotNull())).alias("not_int"),
-        F.count_if(present & ~(v.rlike(INT_TEXT) & v.try_cast("bigint").isNotNull())).alias("not_bigint"),
-        F.count_if(present & ~v.rlike(NUMBER_TEXT)).alias("not_double"),
-        F.count_if(present & ~(v.rlike(ISO_DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull())).alias(
-            "not_date"
-        ),
-    )
-    data_type = (
-        F.when(F.col("n") == 0, "string")
-        .when(F.col("not_int") == 0, "int")
-        .when(F.col("not_bigint") == 0, "bigint")
-        .when(F.col("not_double") == 0, "double")
-        .when(F.col("not_date") == 0, "date")
-        .otherwise("string")
-    )
-    return stats.select("column_name", data_type.alias("data_type"))
+    stats = cells.groupBy("column_name").agg(*type_misfits(F.col("v")))
+    return stats.select("column_name", type_of_column().alias("data_type"))

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -94,6 +95,23 @@ def publish_table(
     return location
 
 
+def add_partition(spark: SparkSession, name: str, schema: StructType, column: str, value: str, location: str) -> None:
+    """Make the files at ``location`` one partition of table ``name``, in place of an earlier one of that value."""
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        home = location.rsplit("/", 1)[0] + "/partitions"
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}, {column} string) USING parquet "
+            f"PARTITIONED BY ({column}) LOCATION {_sql_text(home)}"
+        )
+    spec = f"PARTITION ({column} = {_sql_text(value)})"
+    if spark.sql(f"SHOW PARTITIONS {name} {spec}").isEmpty():
+        spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION {_sql_text(location)}")
+    else:
+        spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_sql_text(location)}")
+    spark.catalog.refreshTable(name)
+
+
 def table_metadata(spark: SparkSession, name: str) -> dict[str, str]:
     """Comment and properties of a catalog table, as one dictionary ('comment' for the comment)."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
