@@ -65,6 +65,41 @@ def test_short_items_are_found_by_their_whole_sequence(spark):
     assert {r.score for r in rows} == {1.0}
 
 
+def test_short_items_are_found_with_one_word_changed(spark):
+    table = spark.createDataFrame([(1, "what is the capital city of Peru")], "item_id long, text string")
+    texts = ["so what was the capital city of Peru then", "the capital city was large", "what is the matter"]
+    rows = decontamination.benchmark_matches(documents(spark, texts), table).collect()
+    assert [(r.doc_id, r.item_id) for r in rows] == [(0, 1)]
+
+
+def test_matches_equal_an_alignment_of_every_text_with_every_item(spark):
+    rng = random.Random(12)
+    phrase = "which of the following is the best answer to".split()
+    items = [phrase + random_words(rng, rng.randint(20, 40), 3000) for _ in range(60)]
+    texts = []
+    for k in range(150):
+        copy = [w if rng.random() > 0.25 else f"x{rng.randrange(99)}" for w in items[k % 60]]
+        texts.append(random_words(rng, rng.randint(0, 80), 3000) + (copy if k % 3 else phrase) + random_words(rng, 30, 3000))
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    rows = decontamination.benchmark_matches(documents(spark, [" ".join(t) for t in texts]), table).collect()
+    number = {w: k for k, w in enumerate(sorted({w for t in texts + items for w in t}))}
+    spelled = lambda words: np.array([number[w] for w in words])
+    expected = {(i, k) for i, t in enumerate(texts) for k, w in enumerate(items)
+                if decontamination.align(spelled(w), spelled(t))[0] >= 0.4}
+    assert {(r.doc_id, r.item_id) for r in rows} == expected and len(expected) > 80
+
+
+def test_a_phrase_that_many_items_share_is_no_common_seed(spark):
+    rng = random.Random(13)
+    phrase = "which of the following".split()
+    items = [(k, " ".join(random_words(rng, 8, 9000) + phrase + random_words(rng, 20, 9000))) for k in range(400)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    read = table.mapInArrow(decontamination._item_words, "item_id long, words array<long>, grams array<long>")
+    seeds = decontamination._seeds(read.withColumnRenamed("item_id", "item"))
+    assert seeds.groupBy("gram").count().where(f"count > {decontamination.FEW}").isEmpty()
+    assert seeds.groupBy("item").count().where("count < 20").isEmpty()
+
+
 def test_alignment_equals_a_cell_by_cell_table():
     rng = np.random.default_rng(3)
     for _ in range(50):
@@ -121,15 +156,14 @@ def test_forward_pass_sums_all_segmentations():
     chance = np.random.default_rng(1).random((len(pieces), 2))
 
     def total(text):
-        if not text:
-            return np.ones(2)
-        return sum(chance[k] * total(text[len(p) :]) for p, k in pieces.items() if text.startswith(p))
-
-    held = [b"a", b"abab", b"", b"bbaaba"]
-    lattice = language.Lattice(held, language.Vocabulary(list(pieces)))
-    ends = lattice.forward(chance)[lattice.first[:-1] + lattice.sizes]
-    found = {k: v for k, v in zip(lattice.word.tolist(), ends, strict=True)}
-    assert all(np.allclose(found[k], total(language.START + w)) for k, w in enumerate(held) if w)
+        ways = [np.ones(2)]
+        for end in range(1, len(text) + 1):
+            ways.append(sum(chance[k] * ways[end - len(p)] for p, k in pieces.items() if text[:end].endswith(p)))
+        return ways[-1]
+
+    held = [b"a", b"abab", b"bbaaba", b"abba" * 30, b"b" * 41]
+    found = language.spelled(held, language.Vocabulary(list(pieces)), chance)
+    assert np.allclose(found, np.log([total(language.START + w) for w in held]))
 
 
 def test_languages_are_told_apart(spark):

@@ -89,6 +89,26 @@ def test_exchanges_save_sequences():
     assert saved > 0
 
 
+def test_sequences_of_many_short_pieces_are_emptied():
+    # 50 pieces of 2 and one of 1 fill no gap of 3 alone; two of them for one of 1 do.
+    lengths = np.array([97] * 34 + [1] * 34 + [2] * 51)
+    bins = [[k, 34 + k] for k in range(34)] + [list(range(68, 119))[:50]] + [[118]]
+    assert sum(len(b) for b in bins) == len(lengths)
+    better = packing.exchange(bins, lengths, 100)
+    assert sorted(i for b in better for i in b) == list(range(len(lengths)))
+    assert len(better) == -(-int(lengths.sum()) // 100)
+
+
+def test_words_with_equal_letter_counts_keep_their_own_ids(spark):
+    word = "a"
+    for _ in range(10):  # each half is the other with a and b swapped
+        word += word.translate(str.maketrans("ab", "ba"))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    tokenizer = Tokenizer.from_file(PATH)
+    rows = token_files.round_trip(documents(spark, texts), PATH, end_id=1).orderBy("doc_id").collect()
+    assert [r.ids_crc32 for r in rows] == [crc([*tokenizer.encode(t, add_special_tokens=False).ids, 1]) for t in texts]
+
+
 def test_rows_without_ids_and_empty_tables(spark):
     docs = documents(spark, ["a", "b", None], ids=[None, 4, 4])
     assert token_files.round_trip(docs, PATH).count() == 3

@@ -1,81 +1,49 @@
 """Passages of benchmark items in training texts, edited copies included.
 
-Every run of ``SEED`` words of an item is a seed, however many texts have it: a leaked item makes its
-own seeds frequent. Around each seed in a text, the words are aligned with the whole item
-(Smith-Waterman, linear gaps), unless too few of the item's words stand there to reach the wanted score.
-The score is the alignment's share of a perfect one. Items with fewer than ``SHORTEST`` words are found
-where all their words stand consecutively.
+Runs of ``SEED`` words of the items are seeds. Those that few items share are all kept. Of the others, such as
+the stock phrases of multiple-choice questions, an item keeps the rarest in each stretch of ``STRETCH`` seeds, so
+it never loses all of them, and how often the texts repeat a seed plays no part. A text that has nothing of an
+item but such a phrase is not matched to it.
 
-Items are taken in blocks of bounded size; each block's seeds are sent to all tasks, and all texts are
-held against each block.
+A bit table of the seeds tells a task which places of its texts may hold one. Only the words around such places
+travel on: they are joined to the items by seed, and each pair is aligned (Smith-Waterman, linear gaps). The
+score is the alignment's share of a perfect one. Neither a task nor the driver ever holds all items.
 
-Defined results: items without words, or null, match nothing, as do empty or null texts; rows that repeat an id are judged one by one.
+An item counts from the wanted score; below ``SHORTEST`` words a text must hold more of it (``SHORT_SHARE``), and
+below ``WHOLE`` words all of it.
+
+Defined results: items without words, or null, match nothing, as do empty or null texts; rows that repeat an id
+are judged one by one; texts of any length are searched whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tostador.llm import words as W
+from tostador.llm.storage import added_up, stored, table_rows
+
+SEED, STRETCH = 3, 8
+FEW = 8
+"""Items up to which a seed is kept wherever it stands."""
 
-SEED = 3
-SHORTEST = 8
-BLOCK_BYTES = 16 << 20
-"""Item text held by a task at once."""
+SHORTEST, SHORT_SHARE = 8, 0.7
+WHOLE = 5
+
+MOST_SLOTS = 1 << 24
+"""Largest size of the seeds' bit table. With more seeds than a tenth of that, more places travel on in vain."""
 
 MATCH, MISS, GAP = 2, 1, 1
 _START = 32
 LETTERS = W.byte_class(ascii_words="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 
 
-@dataclass
-class Items:
-    """A block of items: their words, and for each seed the items and places that have it."""
-
-    ids: list
-    words: list[np.ndarray]
-    seeds: np.ndarray
-    seed: np.ndarray
-    item: np.ndarray
-    place: np.ndarray
-    short: dict[int, tuple[np.ndarray, np.ndarray]]
-    """By number of words, the short items: hashes of their whole sequences in ascending order, and the items."""
-
-    @classmethod
-    def of(cls, ids: list, texts: pa.Array) -> Items:
-        words = W.split(texts, LETTERS)
-        grams, first = W.shingles(words, SEED, whole_if_short=False)
-        spans = list(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True))
-        item = np.repeat(np.arange(len(ids)), np.diff(first))
-        place = np.arange(len(grams)) - first[item]
-        long = words.counts()[item] >= SHORTEST
-        seeds, seed = np.unique(grams[long], return_inverse=True)
-        by_seed = np.argsort(seed, kind="stable")
-        spelled = [words.hashes[a:b] for a, b in spans]
-        short = {}
-        for n in range(1, SHORTEST):
-            if len(held := np.flatnonzero(words.counts() == n)):
-                runs, begins = W.shingles(words, n)
-                whole = runs[begins[held]]
-                order = np.argsort(whole, kind="stable")
-                short[n] = whole[order], held[order]
-        return cls(ids, spelled, seeds, seed[by_seed], item[long][by_seed], place[long][by_seed], short)
-
-    def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in grams that hold a seed, and which."""
-        if not len(self.seeds):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.seeds, grams), len(self.seeds) - 1)
-        where = np.flatnonzero(self.seeds[at] == grams)
-        return where, at[where]
-
-
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, np.ndarray]:
     """Best local alignment's share of a perfect score, and the best one that ends before each text word.
 
@@ -92,51 +60,10 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, np.ndarray]:
     return int(best.max() >> _START) / (MATCH * len(item)), best
 
 
-def find(texts: pa.Array, items: Items, least: float) -> Iterator[tuple[int, int, float, int, int]]:
-    """Matches (text, item, score, first word, last word) in a slice of texts."""
-    words = W.split(texts, LETTERS)
-    yield from _whole(words, items)
-    grams, first = W.shingles(words, SEED, whole_if_short=False)
-    where, seed = items.hits(grams)
-    low, high = np.searchsorted(items.seed, seed), np.searchsorted(items.seed, seed, side="right")
-    hit = np.repeat(np.arange(len(where)), high - low)
-    post = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-    text = np.searchsorted(first, where, side="right")[hit] - 1
-    item = items.item[post]
-    begin = where[hit] - first[text] - items.place[post]  # where the item would begin
-    order = np.lexsort([begin, item, text])
-    text, item, begin = text[order], item[order], begin[order]
-    size = np.array([len(w) for w in items.words], np.int64)[item]
-    slack = 2 + size // 4
-    # Places whose surroundings touch are searched together, so no passage is reported twice.
-    apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(begin) > (size + 2 * slack)[1:])
-    opens = np.flatnonzero(np.concatenate([np.ones(min(len(text), 1), bool), apart]))
-    closes = np.append(opens[1:], len(text)) - 1 if len(opens) else opens
-    for a, b in zip(opens.tolist(), closes.tolist(), strict=True):
-        own = words.hashes[words.first[text[a]] : words.first[text[a] + 1]]
-        start = max(0, int(begin[a] - slack[a]))
-        part = own[start : int(begin[b] + size[b] + slack[b])]
-        for score, one, end in _passages(items.words[item[a]], part, least):
-            yield int(text[a]), int(item[a]), score, start + one, start + end - 1
-
-
-def _whole(words: W.Words, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
-    """Matches of the short items that do not overlap, from the first on."""
-    for n, (whole, item) in items.short.items():
-        runs, first = W.shingles(words, n, whole_if_short=False)
-        where = np.flatnonzero(np.isin(runs, whole))
-        text = np.searchsorted(first, where, side="right") - 1
-        low, high = np.searchsorted(whole, runs[where]), np.searchsorted(whole, runs[where], side="right")
-        free: dict[int, tuple[int, int]] = {}
-        for t, at, a, b in zip(text.tolist(), (where - first[text]).tolist(), low.tolist(), high.tolist(), strict=True):
-            for k in item[a:b].tolist():
-                if free.get(k, (-1, 0))[0] != t or free[k][1] <= at:
-                    free[k] = t, at + n
-                    yield t, k, 1.0, at, at + n - 1
-
-
 def _passages(item: np.ndarray, part: np.ndarray, least: float) -> Iterator[tuple[float, int, int]]:
     """Passages (score, start, end) of an item that do not overlap, best first."""
+    if len(item) < SHORTEST:
+        least = max(least, SHORT_SHARE if len(item) >= WHOLE else 1.0)
     if np.isin(item, part).sum() < least * len(item):  # each match needs a word of the item
         return
     share, best = align(item, part)
@@ -150,56 +77,150 @@ def _passages(item: np.ndarray, part: np.ndarray, least: float) -> Iterator[tupl
             yield float(scores[end]), int(starts[end]), end
 
 
-def _blocks(docs: DataFrame, items: DataFrame) -> Iterator:
-    """Blocks of items with their seeds, as broadcasts."""
-    rows = items.where("text is not null").select("item_id", "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 1 + size // BLOCK_BYTES
-    for k in range(count):
-        held = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).toArrow()
-        block = Items.of(held["item_id"].to_pylist(), held["text"].combine_chunks())
-        if not len(block.seeds) and not block.short:
-            continue
-        yield docs.sparkSession.sparkContext.broadcast(block)
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (item_id, words, grams): hashes of an item's words and of its seeds in order."""
+    for batch in batches:
+        for start, end in W.text_slices(batch["text"]):
+            words = W.split(batch["text"][start:end], LETTERS)
+            grams, first = W.shingles(words, SEED)
+            columns = [batch["item_id"][start:end], _lists(words.hashes, words.first), _lists(grams, first)]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "words", "grams"])
+
+
+def _seeds(items: DataFrame) -> DataFrame:
+    """Rows (gram, item, at) of the seeds that are kept."""
+    grams = items.select("item", F.posexplode("grams").alias("at", "gram"))
+    shared = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
+    ranked = grams.join(shared, "gram")
+    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, STRETCH - 1)
+    rarest = ranked.select("item", F.min(F.struct("items", "gram", "at")).over(ahead).alias("one"))
+    rarest = rarest.select("item", "one.gram", "one.at")
+    few = ranked.where(F.col("items") <= FEW).select("item", "gram", "at")
+    return stored(few.unionByName(rarest).distinct(), "seeds")
+
+
+def _slot(grams: np.ndarray, slots: int) -> np.ndarray:
+    return (W.mix(grams) % np.uint64(slots)).astype(np.int64)
+
+
+def _bit_table(seeds: DataFrame) -> np.ndarray:
+    """Which slots hold a seed; about one in sixteen does, up to the largest size."""
+    slots = min(MOST_SLOTS, 1 << max(16, (16 * seeds.count()).bit_length()))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(slots, bool)
+        for batch in batches:
+            marks[_slot(batch["gram"].to_numpy().view(np.uint64), slots)] = True
+        yield from table_rows(marks)
+
+    return added_up(seeds.select("gram").mapInArrow(mark, "part int, cells binary"), (slots,)) > 0
+
+
+def _regions(sent, reach: int):
+    """A function that finds the stretches of texts around places that may hold a seed."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in W.text_slices(batch["text"]):
+                words = W.split(batch["text"][start:end], LETTERS)
+                grams, first = W.shingles(words, SEED)
+                hit = np.flatnonzero(sent.value[_slot(grams, len(sent.value))])
+                if not len(hit):
+                    continue
+                text = np.searchsorted(first, hit, side="right") - 1
+                place = hit - first[text]
+                new = np.append(True, (np.diff(text) != 0) | (np.diff(place) > 2 * reach + SEED))
+                opens, closes = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(hit))
+                home = text[opens]
+                low = np.maximum(place[opens] - reach, 0)
+                high = np.minimum(place[closes - 1] + SEED + reach, words.counts()[home])
+                edges = np.append(0, np.cumsum(high - low))
+                source = np.repeat(words.first[home] + low - edges[:-1], high - low) + np.arange(edges[-1])
+                hits = pa.StructArray.from_arrays(
+                    [grams[hit].view(np.int64), place - np.repeat(low, closes - opens)], ["gram", "place"]
+                )
+                row = pa.array(home + start)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch["doc_id"].take(row),
+                        "row": batch["row"].take(row),
+                        "low": low,
+                        "words": _lists(words.hashes[source], edges),
+                        "hits": pa.ListArray.from_arrays(np.append(opens, len(hit)).astype(np.int32), hits),
+                    }
+                )
+
+    return find
+
+
+def _align_pairs(least: float):
+    """A function that finds the passages of an item in the words of a region."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            columns = (batch[c] for c in ("item_words", "words", "begins", "low"))
+            for k, (item, words, begins, low) in enumerate(zip(*columns, strict=True)):
+                item, words = (x.values.to_numpy() for x in (item, words))
+                begins, slack = np.sort(begins.values.to_numpy()), 2 + len(item) // 4
+                # Places whose surroundings touch are searched together, so no passage is reported twice.
+                parts = np.split(begins, np.flatnonzero(np.diff(begins) > len(item) + 2 * slack) + 1)
+                for part in parts:
+                    start = max(0, int(part[0]) - slack)
+                    own = words[start : int(part[-1]) + len(item) + slack]
+                    for score, one, end in _passages(item, own, least):
+                        found.append((k, score, low.as_py() + start + one, low.as_py() + start + end - 1))
+            if found:
+                at, score, first, last = zip(*found, strict=True)
+                ids = [batch[c].take(pa.array(at)) for c in ("doc_id", "row", "item_id")]
+                names = ["doc_id", "row", "item_id", "score", "first_word", "last_word"]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(score), pa.array(first), pa.array(last)], names)
+
+    return judge
+
+
+def _row_key() -> Column:
+    """Tells rows apart that differ in id or text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _matches(docs: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """Rows (doc_id, row, item_id, score, first_word, last_word)."""
+    longs = ArrayType(LongType())
+    schema = StructType([items.schema["item_id"]]).add("words", longs).add("grams", longs)
+    read = items.where("text is not null").select("item_id", "text").mapInArrow(_item_words, schema)
+    items = stored(read.where(F.size("words") > 0).select(F.monotonically_increasing_id().alias("item"), "*"), "items")
+    seeds = _seeds(items)
+    size = items.agg(F.max(F.size("words"))).first()[0] or 0
+    sent = docs.sparkSession.sparkContext.broadcast(_bit_table(seeds))
+    schema = docs.select("doc_id").schema.add("row", "long").add("low", "long").add("words", longs)
+    schema = schema.add("hits", ArrayType(StructType().add("gram", "long").add("place", "long")))
+    texts = docs.select("doc_id", "text", _row_key().alias("row"))
+    regions = texts.mapInArrow(_regions(sent, size + 2 + size // 4), schema)
+    regions = stored(regions.select(F.monotonically_increasing_id().alias("region"), "*"), "regions")
+    pairs = (
+        regions.select("region", F.inline("hits"))
+        .join(seeds, "gram")
+        .groupBy("region", "item")
+        .agg(F.collect_set(F.col("place") - F.col("at")).alias("begins"))
+        .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
+        .join(regions.drop("hits"), "region")
+        .select("doc_id", "row", "item_id", "item_words", "words", "begins", "low")
+    )
+    schema = pairs.select("doc_id", "row", "item_id").schema.add("score", "double")
+    return pairs.mapInArrow(_align_pairs(least), schema.add("first_word", "long").add("last_word", "long"))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFrame:
     """Rows (doc_id, item_id, score, first_word, last_word) for each passage of an item in a text."""
-    schema = docs.select("doc_id").schema.add(items.schema["item_id"])
-    schema = schema.add("score", "double").add("first_word", "long").add("last_word", "long")
-    found = docs.sparkSession.createDataFrame([], schema)
-    for sent in _blocks(docs, items):
-
-        def judge(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start, end in W.text_slices(batch["text"]):
-                    rows = list(find(batch["text"][start:end], sent.value, least))
-                    if rows:
-                        text, item, score, low, high = zip(*rows, strict=True)
-                        ids = pa.array([sent.value.ids[i] for i in item])
-                        columns = [batch["doc_id"][start:end].take(pa.array(text)), ids, score, low, high]
-                        yield pa.RecordBatch.from_pydict(dict(zip(schema.names, columns, strict=True)))
-
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(judge, schema))
-    return found
-
-
-def _holds_item(sent, least: float):
-    """Whether a text has a passage of an item of the block."""
-
-    @F.arrow_udf("boolean")
-    def holds(texts: pa.Array) -> pa.Array:
-        found = np.zeros(len(texts), bool)
-        for start, end in W.text_slices(texts):
-            found[[start + row[0] for row in find(texts[start:end], sent.value, least)]] = True
-        return pa.array(found)
-
-    return holds
+    return _matches(docs, items, least).drop("row")
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    clean: Column = F.lit(True)
-    for sent in _blocks(docs, items):
-        clean = clean & ~_holds_item(sent, least)("text")
-    return docs.where(clean)
+    leaks = stored(_matches(docs, items, least).select(F.col("row").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, _row_key() == F.col("leak"), "left_anti")

@@ -6,9 +6,9 @@ pass over its bytes; a text's is the product over its words. Expectation maximis
 piece probabilities from about ``per_language`` documents of each language, smoothed by the pieces'
 share in all of them.
 
-Defined results: texts without a letter, or null, are ``und`` with score 0. Words longer than
-``LONGEST`` bytes are scored in parts of that length. Documents without a language or an id teach
-nothing; without any teaching document every text is ``und``.
+Defined results: texts without a letter, or null, are ``und`` with score 0. Words of any length are scored
+whole; those of more than ``LONGEST`` bytes teach nothing. Rows that repeat an id are judged one by one.
+Documents without a language or an id teach nothing; without any teaching document every text is ``und``.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tostador.llm import words as W
 
 LONGEST = 40
-PIECE_BYTES = 12
-"""Longest piece that is used, in bytes."""
+"""Bytes up to which words are scored together."""
 
 START = "▁".encode()
 LETTERS = W.byte_class(ascii_words="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ'")
@@ -59,36 +59,48 @@ class Lattice:
     """All pieces that occur in a list of words, by the position where they end."""
 
     def __init__(self, words: list[bytes], vocabulary: Vocabulary):
-        parts = [(k, w[i : i + LONGEST]) for k, w in enumerate(words) for i in range(0, len(w), LONGEST)]
-        self.word = np.array([k for k, _ in parts], np.int64)
-        self.sizes = np.array([len(START) + len(part) for _, part in parts], np.int64)
+        self.sizes = np.array([len(START) + len(w) for w in words], np.int64)
         self.first = np.concatenate([[0], np.cumsum(self.sizes + 1)]).astype(np.int64)
-        data = np.frombuffer(b"".join(b"\0" + START + part for _, part in parts), np.uint8)
+        data = np.frombuffer(b"".join(b"\0" + START + w for w in words), np.uint8)
         at = np.arange(len(data)) - np.repeat(self.first[:-1], self.sizes + 1)
         self.pieces = np.full((len(data), vocabulary.longest), -1, np.int32)
         for k, (code, (known, numbers)) in enumerate(zip(_codes(data, vocabulary.longest), vocabulary.tables, strict=True)):
             if len(known):
-                near = np.minimum(np.searchsorted(known, code), len(known) - 1)
-                self.pieces[:, k] = np.where((known[near] == code) & (at > k), numbers[near], -1)
+                place = np.flatnonzero(at > k)
+                near = np.minimum(np.searchsorted(known, code[place]), len(known) - 1)
+                self.pieces[place, k] = np.where(known[near] == code[place], numbers[near], -1)
+        end, size = np.nonzero(self.pieces >= 0)
+        start, home = end - size - 1, np.repeat(np.arange(len(words)), self.sizes + 1)[end]
+        self.ahead = end, start, at[end], self.pieces[end, size]
+        self.behind = start, end, (self.first[:-1] + self.sizes)[home] - start, self.pieces[end, size]
 
     def forward(self, chance: np.ndarray, backward: bool = False) -> np.ndarray:
         """Summed probability of reaching each position, or of finishing from it, per language."""
         out = np.zeros((len(self.pieces), chance.shape[1]))
-        last = self.first[:-1] + self.sizes
-        out[last if backward else self.first[:-1]] = 1
-        for step in range(1, int(self.sizes.max(initial=0)) + 1):
-            rows = self.sizes >= step
-            for size in range(1, min(step, self.pieces.shape[1]) + 1):
-                at = (last[rows] - step + size) if backward else (self.first[:-1][rows] + step)
-                piece = self.pieces[at, size - 1]
-                there = piece >= 0
-                at, piece = at[there], piece[there]
-                if backward:
-                    out[at - size] += chance[piece] * out[at]
-                else:
-                    out[at] += chance[piece] * out[at - size]
+        out[self.first[:-1] + (self.sizes if backward else 0)] = 1
+        to, source, step, piece = self.behind if backward else self.ahead
+        order = np.lexsort([to, step])  # a step only needs what earlier ones have reached
+        edges = np.flatnonzero(np.diff(step[order], prepend=-1, append=-1))
+        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            own = order[low:high]
+            first = np.flatnonzero(np.diff(to[own], prepend=-1))
+            out[to[own[first]]] = np.add.reduceat(chance[piece[own]] * out[source[own]], first, axis=0)
         return out
 
+    def long_word(self, chance: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed probability of a single word, kept in range at every byte."""
+        width = self.pieces.shape[1]
+        chance = np.append(chance, np.zeros((1, chance.shape[1])), axis=0)  # for places without a piece
+        before, shift = np.zeros((width, chance.shape[1])), np.zeros(chance.shape[1])
+        before[0] = 1
+        for pieces in self.pieces[1:]:
+            here = (chance[pieces] * before).sum(axis=0)
+            top = np.where(here > 0, here, 1)
+            before = np.roll(before, 1, axis=0) / top
+            before[0] = here / top
+            shift += np.log(top)
+        return np.where(before[0] > 0, shift, np.log(1e-300))
+
 
 @lru_cache(1)
 def _pieces(path: str) -> Vocabulary:
@@ -98,7 +110,20 @@ def _pieces(path: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = {model.id_to_piece(k).lower().encode() for k in range(model.vocab_size()) if not model.is_control(k)}
     single = {bytes([b]) for b in range(256)}
-    return Vocabulary(sorted({t for t in texts if 0 < len(t) <= PIECE_BYTES + len(START)} | single))
+    # A word has one start sign, so pieces with several, or with one inside, can never fit.
+    return Vocabulary(sorted({t for t in texts if t and START not in t[1:]} | single))
+
+
+def spelled(words: list[bytes], vocabulary: Vocabulary, chance: np.ndarray) -> np.ndarray:
+    """Logarithm of each word's probability in each language, summed over all its segmentations."""
+    out = np.zeros((len(words), chance.shape[1]))
+    short = [k for k, w in enumerate(words) if len(w) <= LONGEST]
+    lattice = Lattice([words[k] for k in short], vocabulary)
+    out[short] = np.log(np.maximum(lattice.forward(chance)[lattice.first[:-1] + lattice.sizes], 1e-300))
+    for k, word in enumerate(words):
+        if len(word) > LONGEST:
+            out[k] = Lattice([word], vocabulary).long_word(chance)
+    return out
 
 
 def learn(words: list[bytes], counts: np.ndarray, vocabulary: Vocabulary, rounds: int = 4) -> np.ndarray:
@@ -108,7 +133,7 @@ def learn(words: list[bytes], counts: np.ndarray, vocabulary: Vocabulary, rounds
     for _ in range(rounds):
         ahead, after = lattice.forward(chance), lattice.forward(chance, backward=True)
         whole = ahead[lattice.first[:-1] + lattice.sizes]
-        weight = np.repeat(counts[lattice.word] / np.maximum(whole, 1e-300), lattice.sizes + 1, axis=0)
+        weight = np.repeat(counts / np.maximum(whole, 1e-300), lattice.sizes + 1, axis=0)
         weight = np.concatenate([weight, np.zeros((len(ahead) - len(weight), counts.shape[1]))])
         uses = np.zeros_like(chance)
         for size in range(1, lattice.pieces.shape[1] + 1):
@@ -155,6 +180,7 @@ def languages(docs: DataFrame, teachers: DataFrame, pieces: str, per_language: i
     rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("spoken"))
     if not names:
         return rows.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    counted = counted.filter(pc.less_equal(pc.binary_length(counted["word"]), LONGEST))
     texts = sorted(set(counted["word"].to_pylist()))
     place, column = {t: k for k, t in enumerate(texts)}, {n: k for k, n in enumerate(names)}
     counts = np.zeros((len(texts), len(names)))
@@ -168,11 +194,7 @@ def languages(docs: DataFrame, teachers: DataFrame, pieces: str, per_language: i
         vocabulary = _pieces(pieces)
 
         def spell(words: list[bytes]) -> np.ndarray:
-            lattice = Lattice(words, vocabulary)
-            ends = lattice.forward(chance.value)[lattice.first[:-1] + lattice.sizes]
-            out = np.zeros((len(words), len(names)))
-            np.add.at(out, lattice.word, np.log(np.maximum(ends, 1e-300)))
-            return out
+            return spelled(words, vocabulary, chance.value)
 
         memory = W.kept_memory(key, spell)
         for batch in batches:

@@ -94,11 +94,24 @@ def exchange(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list
         while fill[source]:
             own = np.flatnonzero(home[items] == source)
             other = np.flatnonzero((home[items] != source) & (fill[home[items]] >= fill[source]))
-            sizes, room = lengths[items[other]], size - fill[home[items[other]]]
-            mine = sorted((int(lengths[items[k]]), [int(k)]) for k in own)
-            twos = [(a + b, [*x, *y]) for n, (a, x) in enumerate(mine) for b, y in mine[n + 1 :]] if len(mine) < 30 else []
+            room = size - fill[home[items[other]]]
+            # Pieces of one length are alike: of the others the one with most room beside it counts, of
+            # the own ones two do. So there are never more than a few dozen lengths to pair.
+            roomiest = np.full(size + 1, -1)
+            by_room = np.argsort(room, kind="stable")
+            roomiest[lengths[items[other[by_room]]]] = by_room
+            sizes = np.flatnonzero(roomiest >= 0)
+            other, room = other[roomiest[sizes]], room[roomiest[sizes]]
+            mine: dict[int, list[int]] = {}
+            for k in own.tolist():
+                mine.setdefault(int(lengths[items[k]]), []).append(k)
+            ways = {a: [x[0]] for a, x in mine.items()}
+            for a, x in mine.items():
+                for b, y in mine.items():
+                    if a < b or a == b and len(x) > 1:
+                        ways.setdefault(a + b, [x[0], y[0] if a < b else x[1]])
             best = (0, [], -1, -1)
-            for amount, moved in mine + twos:
+            for amount, moved in ways.items():
                 if len(moved) == 1 and len(room) and amount <= room.max() and amount > best[0]:
                     best = (amount, moved, -1, int(home[items[other[np.argmax(room)]]]))
                 gain = amount - sizes
