@@ -36,8 +36,8 @@ FEW = 8
 SHORTEST, SHORT_SHARE = 8, 0.7
 WHOLE = 5
 
-MOST_SLOTS = 1 << 24
-"""Largest size of the seeds' bit table. With more seeds than a tenth of that, more places travel on in vain."""
+MARKS, MOST_SLOTS = 3, 1 << 24
+"""Marks of a seed in the bit table, and its largest size. Beyond a million seeds more places travel on in vain."""
 
 MATCH, MISS, GAP = 2, 1, 1
 _START = 32
@@ -103,23 +103,33 @@ def _seeds(items: DataFrame) -> DataFrame:
     return stored(few.unionByName(rarest).distinct(), "seeds")
 
 
-def _slot(grams: np.ndarray, slots: int) -> np.ndarray:
-    return (W.mix(grams) % np.uint64(slots)).astype(np.int64)
+def _slot(grams: np.ndarray, mark: int, slots: int) -> np.ndarray:
+    """The place of each seed's first, second or third mark in the bit table."""
+    return (W.mix(grams + np.uint64(2 * mark + 1)) % np.uint64(slots)).astype(np.int64)
 
 
 def _bit_table(seeds: DataFrame) -> np.ndarray:
-    """Which slots hold a seed; about one in sixteen does, up to the largest size."""
-    slots = min(MOST_SLOTS, 1 << max(16, (16 * seeds.count()).bit_length()))
+    """A Bloom filter of the seeds with at least 16 slots for each, up to the largest size."""
+    slots = min(MOST_SLOTS, 1 << max(20, (16 * seeds.count()).bit_length()))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(slots, bool)
         for batch in batches:
-            marks[_slot(batch["gram"].to_numpy().view(np.uint64), slots)] = True
+            for k in range(MARKS):
+                marks[_slot(batch["gram"].to_numpy().view(np.uint64), k, slots)] = True
         yield from table_rows(marks)
 
     return added_up(seeds.select("gram").mapInArrow(mark, "part int, cells binary"), (slots,)) > 0
 
 
+def _possible(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Places in grams that may hold a seed."""
+    found = np.arange(len(grams))
+    for k in range(MARKS):
+        found = found[table[_slot(grams[found], k, len(table))]]
+    return found
+
+
 def _regions(sent, reach: int):
     """A function that finds the stretches of texts around places that may hold a seed."""
 
@@ -128,7 +138,7 @@ def _regions(sent, reach: int):
             for start, end in W.text_slices(batch["text"]):
                 words = W.split(batch["text"][start:end], LETTERS)
                 grams, first = W.shingles(words, SEED)
-                hit = np.flatnonzero(sent.value[_slot(grams, len(sent.value))])
+                hit = _possible(grams, sent.value)
                 if not len(hit):
                     continue
                 text = np.searchsorted(first, hit, side="right") - 1
