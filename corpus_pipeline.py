@@ -1,4 +1,9 @@
-"""Cleans a corpus and packs it into training sequences, one stage after another."""
+"""Cleans a corpus and packs it into training sequences, one stage after another.
+
+Null and empty texts are copies of one another, so one of them stays and is packed as a single end id. Rows that
+repeat an id are judged one by one, except that near duplicates count them as one document. Documents without an
+id pass all stages on their text alone. An empty table gives an empty result; all columns pass every filter.
+"""
 
 from __future__ import annotations
 
