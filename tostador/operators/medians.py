@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,36 @@ def lower_median(
     return picked.select(*keys, F.col(value).alias(out))
 
 
+def medians_without_one(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group what ``median_without`` needs: its size, and the two values its lower median can become.
+
+    Taking one value out of n leaves the lower median at rank ceil((n - 1) / 2) of the rest. That is the
+    value of this rank before (``below``) if the value taken out is larger, else the next one (``above``).
+    """
+    keys = list(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        *keys, value, "_n", F.sum("_n").over(ordered).alias("_upto"), F.sum("_n").over(Window.partitionBy(*keys)).alias("_total")
+    )
+    rank = F.floor(F.col("_total") / 2)  # the same as ceil((n - 1) / 2)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_upto") >= place) & (F.col("_upto") - F.col("_n") < place), F.col(value)))
+
+    return ranked.groupBy(*keys).agg(
+        F.max("_total").alias("size"), at(rank).alias("below"), at(rank + 1).alias("above")
+    )
+
+
+def median_without(value: Column | None = None) -> Column:
+    """Lower median of a group of ``medians_without_one`` without one copy of ``value``, or of the whole group."""
+    size, below, above = F.col("size"), F.col("below"), F.col("above")
+    if value is None:
+        return F.when(size % 2 == 1, above).otherwise(below)
+    return F.when(value > below, below).when(size > 1, above)
+
+
 def approx_median(
     df: DataFrame, keys: Sequence[str], value: str, out: str = "median", accuracy: int = 10000
 ) -> DataFrame:

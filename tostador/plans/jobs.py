@@ -19,7 +19,7 @@ from tostador.functions.keys import surrogate_key as sha_key
 from tostador.functions.numbers import parse_decimal, parse_int
 from tostador.functions.text import trim_spaces
 from tostador.operators import diff, merge, profile, quality
-from tostador.plans import ingest, refresh, reports, sales
+from tostador.plans import corrections, ingest, refresh, reports, sales
 from tostador.plans.load_refresh import LoadedSales
 from tostador.session import run_time_literal
 from tostador.sources import csv_lines, tables
@@ -269,6 +269,20 @@ def deduplicated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _Flow(_published(once, TILL_TABLES.name("distinct_raw_sales"), comment, refresh.BRONZE)).silver
 
 
+def corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _flow(spark, data_dir)
+    return corrections.corrected_sales(f.raw, f.prices, run_time_literal(RUN_TIME))
+
+
+def recovered_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _flow(spark, data_dir)
+    return corrections.recovered_item_sales(f.raw, f.prices, run_time_literal(RUN_TIME))
+
+
+def repair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.repair_accuracy(_raw(spark, data_dir))
+
+
 def _refreshed(spark: SparkSession, data_dir: str) -> LoadedSales:
     """Silver refreshed at several days, each time from the loads that came in since."""
     loaded = LoadedSales(spark, _root(spark), f"cafe_loads_{uuid.uuid4().hex[:12]}")
@@ -296,6 +310,12 @@ def dim_item_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.dim_item_unique(_silver(spark, data_dir))
 
 
+def dim_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the item dimension with its price periods and read it back."""
+    history = sales.dim_item_history(_raw(spark, data_dir))
+    return _published(history, TILL_TABLES.name("dim_item_history"), "Item prices with their periods", refresh.GOLD)
+
+
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = sales.dim_location(_silver(spark, data_dir))
     return _published(locations, TILL_TABLES.dim_location, "Location dimension", refresh.GOLD)
@@ -384,6 +404,10 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_change_log(_raw(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_restatements(_raw(spark, data_dir))
+
+
 def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quarantine_by_file(_flow(spark, data_dir).repaired, sales.strict_rules())
 

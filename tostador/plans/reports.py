@@ -228,6 +228,68 @@ def price_change_log(raw: DataFrame) -> DataFrame:
     return prices.select("item", "change_date", old.alias("old_price"), "new_price").where(F.col("old_price").isNotNull())
 
 
+def _waits_for_price() -> Column:
+    """Rows that can be repaired only with a learned price: no price, and either no quantity or no total."""
+    return F.col("parsed_price").isNull() & (F.col("parsed_quantity").isNull() != F.col("parsed_total").isNull())
+
+
+def revenue_restatements(raw: DataFrame) -> DataFrame:
+    """Revenue of each sales month as known at the end of each load month, and its change since the month before.
+
+    Nothing is recomputed per month. Sales that need no learned price count from their load month on. The others
+    are counted by their values and meet each span of months in which their item's price stood still: their
+    revenue comes in when a span starts and goes out when it ends. Running sums give what was known.
+    """
+    load_month = F.trunc(D.utc_date(F.col("ingest_datetime")), "month").alias("load_month")
+    votes = sales.price_learning_rows(raw, carry=[load_month]).groupBy("item", "load_month", "price")
+    prices = medians.running_lower_median(
+        votes.agg(F.count("*").alias("votes")), "item", "load_month", "price", "votes", out="master_price"
+    )
+    until = F.lead("load_month").over(Window.partitionBy("item").orderBy("load_month"))
+    spans = prices.select(F.col("item").alias("_item"), "master_price", F.col("load_month").alias("_from"), until.alias("_until"))
+
+    without_price = sales.standardized(raw).withColumn("master_price", F.lit(None).cast("decimal(18,2)"))
+    settled = quality.passes_all(sales.financial_integrity())
+    waits = _waits_for_price()
+    counted = (
+        sales.repair_steps(without_price)
+        .where(settled | waits)
+        .groupBy(
+            F.trunc(D.utc_date(F.col("bronze_ingest_datetime")), "month").alias("load_month"),
+            F.trunc("transaction_date", "month").alias("sales_month"),
+            *(F.when(waits, F.col(c)).alias(c) for c in ("item", "parsed_quantity", "parsed_price", "parsed_total")),
+        )
+        .agg(F.count("*").alias("n"), F.sum(F.when(settled, F.col("total_spent"))).alias("settled"))
+    )
+    open_span = F.col("_until").isNull() | (F.col("_until") > F.col("load_month"))
+    priced = sales.repair_steps(counted.join(spans, (F.col("item") == F.col("_item")) & open_span, "left"))
+    revenue = F.coalesce("settled", F.col("n") * F.col("total_spent")).cast(REVENUE)
+    moves = F.array(
+        F.struct(F.greatest("load_month", "_from").alias("known_month"), F.lit(1).alias("sign")),
+        F.struct(F.col("_until").alias("known_month"), F.lit(-1).alias("sign")),
+    )
+    changes = (
+        priced.where(F.col("settled").isNotNull() | settled)
+        .select("sales_month", "n", revenue.alias("revenue"), F.explode(moves).alias("move"))
+        .where("move.known_month is not null")
+        .groupBy("sales_month", "move.known_month")
+        .agg(F.sum(F.col("n") * F.col("move.sign")).alias("rows"), F.sum(F.col("revenue") * F.col("move.sign")).alias("revenue"))
+    )
+    last = raw.agg(F.trunc(D.utc_date(F.max("ingest_datetime")), "month")).first()[0]
+    to_last = F.sequence(F.min("known_month"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    months = changes.groupBy("sales_month").agg(to_last.alias("known")).select("sales_month", F.explode("known").alias("known_month"))
+    so_far = Window.partitionBy("sales_month").orderBy("known_month").rowsBetween(Window.unboundedPreceding, 0)
+    known = months.join(changes, ["sales_month", "known_month"], "left").select(
+        "known_month",
+        "sales_month",
+        F.coalesce(F.sum("rows").over(so_far), F.lit(0)).alias("rows"),
+        F.sum("revenue").over(so_far).cast(REVENUE).alias("revenue"),
+        F.coalesce("revenue", F.lit(0)).cast(REVENUE).alias("revenue_change"),
+        F.coalesce("rows", F.lit(0)).alias("_more"),
+    )
+    return known.where((F.col("rows") > 0) | (F.col("rows") - F.col("_more") > 0)).drop("_more")
+
+
 def quarantine_by_file(repaired: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Rows that fail each rule, per source file; files and rules without failures are left out."""
     failed = [F.count_if(~quality.passes(rule)).alias(name) for name, rule in rules.items()]

@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tostador.functions import dates as D
+from tostador.functions.keys import surrogate_key
 from tostador.functions.numbers import MONEY, decimal_from_stripped, int_from_stripped, parse_decimal
 from tostador.functions.text import standardize_label, strip_blank, trim_spaces
 from tostador.operators import calendar_days, medians, quality, repair, star
@@ -104,6 +105,11 @@ def standardized_item(raw_item: Column) -> Column:
     return standardize_label(raw_item, ITEM_DEFAULT, SENTINELS, trim=True)
 
 
+def item_is_missing(raw_item: Column) -> Column:
+    """True when a till wrote no item, or a placeholder for it."""
+    return raw_item.isNull() | trim_spaces(raw_item).isin(*SENTINELS)
+
+
 def standardized_category(raw: Column) -> Column:
     return standardize_label(raw, CATEGORY_DEFAULT, SENTINELS, trim=False)
 
@@ -128,9 +134,11 @@ def master_prices(raw: DataFrame, exact: bool = True, money: DecimalType = MONEY
     )
 
 
-def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+def standardized(raw: DataFrame, money: DecimalType = MONEY, carry: Sequence[str] = ()) -> DataFrame:
     """Standardised labels, parsed measures and the sale date with its fallback flag.
 
+    ``carry`` names further columns of the raw rows to keep as they are.
+
     Built as stacked projections so each stripped text and date part is computed once
     per row: Catalyst keeps a projection whose costly output is used more than once.
     """
@@ -146,6 +154,7 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         "location",
         "ingest_datetime",
         "file_name",
+        *carry,
     )
     item_is_default = F.col("item").isNull() | F.col("_item").isin(*SENTINELS)
     parsed = stripped.select(
@@ -159,6 +168,7 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         D.date_from_part(F.col("_date")).alias("_parsed_date"),
         "ingest_datetime",
         "file_name",
+        *carry,
     )
     return parsed.select(
         "transaction_id",
@@ -172,17 +182,18 @@ def standardized(raw: DataFrame, money: DecimalType = MONEY) -> DataFrame:
         F.col("_parsed_date").isNull().alias("is_fallback"),
         F.col("ingest_datetime").alias("bronze_ingest_datetime"),
         "file_name",
+        *carry,
     )
 
 
-def repaired(raw: DataFrame, prices: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+def repaired(raw: DataFrame, prices: DataFrame, money: DecimalType = MONEY, carry: Sequence[str] = ()) -> DataFrame:
     """Standardised rows with every repair step applied, before the quality gate.
 
     The price lookup is a left join on the standardised item; its right side has one row
     per item, so the row count holds. Spark picks broadcast or shuffle from measured sizes,
     and adaptive execution splits a hot item's partition when the join is shuffled.
     """
-    return repair_steps(standardized(raw, money).join(prices, "item", "left"), money)
+    return repair_steps(standardized(raw, money, carry).join(prices, "item", "left"), money)
 
 
 def repair_steps(std: DataFrame, money: DecimalType = MONEY) -> DataFrame:
@@ -246,6 +257,30 @@ def dim_item_unique(silver: DataFrame) -> DataFrame:
     return star.unique_dimension(silver, "item", "item_key", {"price_count": "price_per_unit"})
 
 
+def dim_item_history(raw: DataFrame) -> DataFrame:
+    """Item dimension with one row per item and period of months in which its price stayed the same.
+
+    An item's price of a month is the lower median of its votes from sales dated in that month; months
+    without votes keep the price before. Votes whose sale date is unreadable are left out.
+    """
+    month = F.trunc(D.parse_sale_date(F.col("transaction_date")), "month").alias("valid_from")
+    votes = price_learning_rows(raw, carry=[month]).where(F.col("valid_from").isNotNull())
+    monthly = medians.lower_median(votes, ["item", "valid_from"], "price", out="price_per_unit")
+    in_order = Window.partitionBy("item").orderBy("valid_from")
+    moved = monthly.withColumn("_before", F.lag("price_per_unit").over(in_order)).where(
+        ~F.col("_before").eqNullSafe(F.col("price_per_unit"))
+    )
+    following = F.lead("valid_from").over(in_order)
+    return moved.select(
+        "item",
+        surrogate_key("item").alias("item_key"),
+        "price_per_unit",
+        "valid_from",
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
 def dim_location(silver: DataFrame) -> DataFrame:
     return star.dimension(silver, "location", "location_key")
 
