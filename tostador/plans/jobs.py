@@ -181,14 +181,17 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per strict rule, plus rows failing any rule.
 
-    Publishes the rows that pass every rule, and those that fail with the names of their rules.
+    Publishes the rows that pass every rule, and those that fail with the names of their rules; the failures
+    are counted from the latter.
     """
     repaired, rules = _flow(spark, data_dir).repaired, sales.strict_rules()
     strict = sales.silver_columns(quality.keep_passing(repaired, rules), run_time_literal(RUN_TIME))
     _published(strict, TILL_TABLES.name("silver_sales_strict"), "Café sales that pass every strict rule", refresh.SILVER)
     failing = sales.rejected_sales(repaired, rules)
-    _published(failing, TILL_TABLES.name("quarantine_strict"), "Café sales that fail a strict rule", refresh.SILVER)
-    return quality.failure_counts(repaired, rules)
+    name = TILL_TABLES.name("quarantine_strict")
+    stored = _published(failing, name, "Café sales that fail a strict rule", refresh.SILVER)
+    failed = F.split("failed_rule", ",")
+    return quality.failure_counts(stored, {rule: ~F.array_contains(failed, rule) for rule in rules})
 
 
 def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Continuous ingestion of CSV drop files into the bronze sales folder.
-
-The landing folder is read as a file stream, one row per file (``wholetext``), so each
-row carries its own header and the parse needs no join or state: the first line gives
-the column names and every other non-empty line becomes one bronze row bound by name.
-The stream writes to Spark's file sink, whose commit log and checkpoint make the output
-exactly once: a restart resumes after the last committed batch, files already processed
-are never read again, and readers of the folder see only committed files.
+"""Continuous ingestion of CSV drop files into the bronze sales table.
+
+The landing folder is read as a file stream, one row per file (``wholetext``), so each row carries its own
+header and the parse needs no join or state: the first line gives the column names and every other
+non-empty line becomes one bronze row bound by name.
+
+Each batch becomes one partition of the table, named after the batch's number. A batch that is repeated
+after a stop holds the same files and takes the place of its first attempt, so no line is lost or doubled.
+Readers see a batch once it is written in full.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tostador.plans.ingest import bronze_from_file_texts
+from tostador.sources import tables
+
+BATCH = "landing_batch"
+"""Partition column of the bronze table: the batch that brought a row."""
 
 
 def landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,21 +31,33 @@ def landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return stream.select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
 
 
+def append_batch(rows: DataFrame, batch: int, table: str, root: str) -> None:
+    """Write one batch to a folder of its own and show it in the table, in place of an earlier attempt."""
+    location = tables.new_location(root, table)
+    rows.write.parquet(location)
+    tables.add_partition(rows.sparkSession, table, rows.schema, BATCH, str(batch), location)
+
+
 def start_landing_ingest(
     spark: SparkSession,
     landing_dir: str,
-    bronze_dir: str,
+    table: str,
+    root: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingestion stream; ``ingest_datetime`` is the processing time of each batch."""
+    """Start the stream into ``table``, whose files go below ``root``; its database must exist.
+
+    ``ingest_datetime`` is the processing time of each batch. A table belongs to one checkpoint, since a new
+    one counts its batches from zero again.
+    """
     files = landing_files(spark, landing_dir, max_files_per_trigger)
     bronze = bronze_from_file_texts(files, F.current_timestamp())
-    writer = bronze.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_dir)
+    writer = bronze.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.outputMode("append").start()
+    return writer.foreachBatch(lambda rows, batch: append_batch(rows, batch, table, root)).start()
