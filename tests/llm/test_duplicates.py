@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.helpers import ODD_TEXTS, documents, near_copies
-from tostador.llm import exact_dedup
+from tostador.llm import exact_dedup, ngram_join
 from tostador.llm.components import components
 from tostador.llm.ngram_join import ngram_groups, one_per_group
 
@@ -85,6 +85,16 @@ def test_ngram_groups_match_all_pairs(spark, seed, n, percent):
     assert len(rows) == len(texts)
 
 
+def test_frequent_ngrams_are_joined_in_blocks(spark, monkeypatch):
+    """With blocks of two rows, groups of copies with small changes fall into many blocks."""
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 2)
+    same = [f"w{k}" for k in range(60)]
+    texts = [" ".join([*same[:place], f"x{k}", *same[place:]]) for k in range(40) for place in [k * 7 % 60]]
+    texts += ["", None, "w1 w2 w3 w4", " ".join(same), " ".join(same[:30])]
+    rows = ngram_groups(documents(spark, texts), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(texts, 4, 85)
+
+
 def test_one_document_stays_of_each_group(spark):
     docs = documents(spark, ["a b c d e f g", "A b c d e f g", None, "", "x", "x"], ids=[3, 2, 5, None, None, 9])
     kept = one_per_group(docs)

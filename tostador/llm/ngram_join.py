@@ -11,6 +11,10 @@ it shares most cells with; a column's hub is a row with few cells of its own. Ro
 components, and then only pairs from different components are multiplied out, over the columns where
 their first shared cell can stand. No link between different components can be missed.
 
+A column may hold a large part of all rows. Such columns are dealt out in blocks of rows: what is known of
+a whole column is added up from its blocks, and in the product each block of one factor meets the whole
+column of the other, so no task gathers a frequent n-gram.
+
 Defined results: a text without words links with nothing; a text with fewer than n words has its
 whole sequence as its one n-gram; rows without an id link with nothing and have no component; rows
 that repeat an id are one document.
@@ -36,6 +40,29 @@ ID_SLOTS = 1 << 22
 """Cells of the table that marks documents whose whole sets are needed."""
 
 
+BLOCK_ROWS = 1 << 10
+"""Rows of a column that one task multiplies at a time, about."""
+
+
+def _blocks(cell: Column) -> Column:
+    """Blocks into which a column's rows are dealt: the top bits of a cell hold its frequency level."""
+    return F.ceil(F.pow(F.lit(2.0), F.shiftrightunsigned(cell, 58) / 2) / BLOCK_ROWS).cast("int")
+
+
+def _block() -> Column:
+    """The block of a row (id, cell)."""
+    return F.when(_blocks(F.col("cell")) > 1, F.pmod(F.xxhash64("id"), _blocks(F.col("cell")))).otherwise(0).cast("int")
+
+
+def _with_column_values(rows: DataFrame, **values: Column) -> DataFrame:
+    """Rows with aggregates over all rows of their cell; those of frequent cells are joined to combined ones."""
+    frequent = _blocks(F.col("cell")) > 1
+    near = rows.where(~frequent).select("*", *(v.over(Window.partitionBy("cell")).alias(k) for k, v in values.items()))
+    often = rows.where(frequent)
+    totals = often.groupBy("cell").agg(*(v.alias(k) for k, v in values.items()))
+    return near.unionByName(often.join(totals, "cell"))
+
+
 def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - slots.bit_length() + 1)).astype(np.int64)
 
@@ -114,10 +141,9 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
     cells = classes.select("id", "size", F.posexplode("head").alias("place", "cell"))
     least = 1 + F.floor(F.col("size") / 40)
-    shared = stored(
-        cells.select("*", F.count("*").over(Window.partitionBy("cell")).alias("rows")).where("rows > 1").drop("rows"),
-        "cells",
-    )
+    in_block = F.count("*").over(Window.partitionBy("cell", "block"))
+    shared = cells.withColumn("block", _block()).withColumn("rows", in_block)
+    shared = stored(shared.where((F.col("rows") > 1) | (_blocks(F.col("cell")) > 1)).drop("block", "rows"), "cells")
     # The smallest partner that a row can link with sets how many cells they share at least.
     fewest = 1 + F.floor(F.col("size") * percent / 4000)
     linkable = shared.groupBy("id", "size").agg(F.count("*").alias("held")).where(F.col("held") >= fewest)
@@ -139,7 +165,7 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     order = F.struct(F.col("size") - F.col("held"), F.xxhash64("id"), "id", "size", "held")
     counts = (
-        shared.select("id", "size", "held", F.min(order).over(Window.partitionBy("cell")).alias("hub"))
+        _with_column_values(shared.select("id", "size", "held", "cell"), hub=F.min(order))
         .where("id != hub.id")
         .where(F.least("held", "hub.held") >= wanted("hub.size"))
         .groupBy("id", "size", F.col("hub.id").alias("b"))
@@ -149,18 +175,17 @@ def ngram_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     best = counts.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = _similar(best, whole, percent)
 
-    column = Window.partitionBy("cell")
-    apart = (
-        shared.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .select("*", F.min("component").over(column).alias("low"), F.max("component").over(column).alias("high"))
-        .where("low != high")
-    )
+    placed = shared.join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    apart = _with_column_values(placed, low=F.min("component"), high=F.max("component")).where("low != high")
+    apart = stored(apart.drop("low", "high"), "apart")
     other = apart.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "held", "place", "component")))
+    other = other.select("*", F.explode(F.sequence(F.lit(0), _blocks(F.col("cell")) - 1)).alias("block"))
     # Behind the first cell that two linked rows share come all their other shared cells, so it stands early.
     early = F.greatest(F.col("place") - F.col("size"), F.col("place_b") - F.col("size_b")) <= -both("size_b")
     pairs = (
-        apart.join(other, "cell")
+        apart.withColumn("block", _block())
+        .join(other, ["cell", "block"])
         .where("component < component_b")
         .where(F.least("held", "held_b") >= wanted("size_b"))
         .where(early)
