@@ -19,32 +19,41 @@ def test_publish_twice_keeps_one_copy_and_metadata(spark, scratch):
     assert meta["quality"] == "silver" and meta["layer"] == "silver"
 
 
+def sizes(folder):
+    return sorted(os.path.getsize(f) for f in glob.glob(os.path.join(folder, "*.parquet")))
+
+
 def test_balanced_write_sizes(spark, scratch):
-    source = os.path.join(scratch, "source")
-    spark.range(200_000).select(F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("h")).repartition(
-        37
-    ).write.parquet(source)
-    df = spark.read.parquet(source)
-    total = tables.input_bytes(df)
-    target = max(1, total // 3)
-    out = os.path.join(scratch, "balanced")
-    n = tables.balanced_write(df, out, target_bytes=target, total_bytes=total)
-    files = glob.glob(os.path.join(out, "*.parquet"))
-    assert n == len(files) >= 3
-    assert all(0 < os.path.getsize(f) <= 2 * target for f in files)
-    assert spark.read.parquet(out).count() == 200_000
+    rows = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("h"))
+    # Most rows stand in one partition, and several partitions are empty.
+    uneven = rows.repartition(12, F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id") % 5))
+    target, out = 3_000_000, os.path.join(scratch, "balanced")
+    tables.balanced_write(uneven, out, target)
+    written = sizes(out)
+    assert len(written) > 4 and written[0] > 0
+    assert all(target / 2 <= size <= 1.5 * target for size in written[1:])
+    assert os.listdir(scratch) == ["balanced"]
+    back = spark.read.parquet(out)
+    assert back.dtypes == rows.dtypes
+    assert back.exceptAll(rows).isEmpty() and back.count() == 400_000
+
+
+def test_balanced_write_of_few_and_of_no_rows(spark, scratch):
+    for count in (0, 7):
+        out = os.path.join(scratch, f"rows{count}")
+        tables.balanced_write(spark.range(count), out)
+        assert len(sizes(out)) == 1 and spark.read.parquet(out).count() == count
 
 
 def test_compact_makes_fewer_files_and_keeps_source(spark, scratch):
-    source = os.path.join(scratch, "small")
-    spark.range(1000).repartition(20).write.parquet(source)
-    before = sorted(glob.glob(os.path.join(source, "*.parquet")))
-    target = os.path.join(scratch, "compacted")
-    n = tables.compact(spark, source, target)
-    assert n < len(before)
-    assert sorted(glob.glob(os.path.join(source, "*.parquet"))) == before
-    got = sorted(r[0] for r in spark.read.parquet(target).collect())
-    assert got == list(range(1000))
+    source, target = os.path.join(scratch, "small"), os.path.join(scratch, "compacted")
+    spark.range(300_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("h")).repartition(60).write.parquet(source)
+    before, setting = sizes(source), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    size = 7 * before[-1]
+    tables.compact(spark, source, target, size)
+    assert sizes(source) == before and spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
+    assert len(sizes(target)) < 15 and all(size / 2 <= s <= 1.5 * size for s in sizes(target)[1:])
+    assert sorted(r.id for r in spark.read.parquet(target).select("id").collect()) == list(range(300_000))
 
 
 def test_a_table_is_switched_to_new_files_without_being_dropped(spark, scratch, monkeypatch):

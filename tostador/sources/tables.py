@@ -9,13 +9,10 @@ and no earlier files are deleted by the job.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -121,52 +118,31 @@ def table_metadata(spark: SparkSession, name: str) -> dict[str, str]:
     return props
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a DataFrame read directly from files."""
-    spark = df.sparkSession
-    try:
-        files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-        total = files.distinct().agg(F.sum("s")).collect()[0][0]
-    except AnalysisException:
-        paths = df.inputFiles()
-        if not paths:
-            return 0
-        total = spark.read.format("binaryFile").load(paths).agg(F.sum("length")).collect()[0][0]
-    return int(total or 0)
-
-
-def file_count_for(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(total_bytes / target_bytes))
-
-
-def balanced_write(
-    df: DataFrame,
-    path: str,
-    target_bytes: int = TARGET_FILE_BYTES,
-    total_bytes: int | None = None,
-    partition_by: Sequence[str] = (),
-) -> int:
-    """Write ``df`` to a new folder as files of about ``target_bytes`` each; returns the file count.
+def balanced_write(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Write ``df`` to the new folder ``path`` as files of about ``target_bytes`` each.
 
-    The number of files comes from the input size, and rows are spread evenly over them by
-    a round-robin repartition, so no file is empty or far above the target.
+    How many bytes rows take is known only once they are written. So they are first written as they
+    come, in row groups small enough to be dealt out singly, and then compacted. This moves all rows as
+    often as a shuffle would, and computes them once. The first copy is removed at the end.
     """
-    if total_bytes is None:
-        total_bytes = input_bytes(df)
-    n = file_count_for(total_bytes, target_bytes)
-    writer = df.repartition(n).write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return n
+    spark = df.sparkSession
+    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    row_groups = str(max(target_bytes // 8, 1))
+    df.write.mode("errorifexists").option("parquet.block.size", row_groups).parquet(draft)
+    compact(spark, draft, path, target_bytes)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(draft)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def compact(
-    spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES
-) -> int:
-    """Copy the Parquet table at ``source`` into fewer, larger files at the new folder ``target``.
+def compact(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Copy the Parquet table at ``source`` into files of about ``target_bytes`` at the new folder ``target``.
 
-    The source is only read. Returns the number of files written.
+    Nothing is shuffled: each task reads small files, or row groups of large ones, up to the target size
+    and writes them as one file. All files but the last take at least half of the target. A row group is
+    never split, so the source's should be smaller than the target. The source is only read.
     """
-    df = spark.read.parquet(source)
-    return balanced_write(df, target, target_bytes, input_bytes(df))
+    reader = spark.newSession()  # its settings end with it
+    reader.conf.set("spark.sql.files.maxPartitionBytes", target_bytes)
+    reader.conf.set("spark.sql.files.openCostInBytes", 0)
+    reader.conf.set("spark.sql.files.minPartitionNum", 1)
+    reader.read.parquet(source).write.mode("errorifexists").parquet(target)
