@@ -151,6 +151,28 @@ def test_poor_texts_are_told_apart(spark):
     assert {r.score for r in quality.quality(docs, labels.where("false")).collect()} == {0.0}
 
 
+def test_quality_equals_the_densities_of_two_gaussians(spark):
+    rng = random.Random(14)
+    texts = [(" # " if k % 3 == 0 else ", ").join(random_words(rng, rng.randint(1, 80))) for k in range(240)]
+    good = np.array([k % 3 > 0 if k % 7 else k % 3 == 0 for k in range(240)])
+    labels = spark.createDataFrame([(k, int(g)) for k, g in enumerate(good)], "doc_id long, quality int")
+    x = quality.vectors(pa.array(texts))
+    sides = [x[~good], x[good]]
+    own = [np.cov(side.T, bias=True) for side in sides]
+    common = sum(len(side) * c for side, c in zip(sides, own)) / len(x)
+    common = 0.9 * common + np.diag(0.1 * np.diag(common) + 1e-4)
+    density = []
+    for side, covariance in zip(sides, own):
+        part = max(0.1, x.shape[1] / (x.shape[1] + len(side)))
+        mixed = (1 - part) * covariance + part * common
+        away = x - side.mean(axis=0)
+        distance = np.einsum("ki,ij,kj->k", away, np.linalg.inv(mixed), away)
+        density.append(len(side) * np.exp(-distance / 2) / np.sqrt(np.linalg.det(mixed)))
+    expected = density[1] / (density[0] + density[1])
+    rows = {r.doc_id: r.score for r in quality.quality(documents(spark, texts), labels).collect()}
+    assert np.allclose([rows[k] for k in range(240)], expected, atol=1e-6)
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = {b: k for k, b in enumerate([language.START, language.START + b"a", b"a", b"b", b"ab", b"aba", b"ba"])}
     chance = np.random.default_rng(1).random((len(pieces), 2))

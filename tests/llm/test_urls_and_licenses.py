@@ -53,11 +53,13 @@ def plain_blocks(text):
 def plain_notices(text):
     labels, best = set(), 0
     for own in map(set, plain_blocks(text or "")):
-        for label, notice in license_scan.NOTICES:
-            words = set(notice.split())
-            if len(own & words) / len(words) >= 0.8:
+        found = [(label, own & words, len(own & words) / len(words))
+                 for label, notice in license_scan.NOTICES for words in [set(notice.split())]]
+        found = [match for match in found if match[2] >= 0.8]
+        for label, shared, share in found:
+            if not any(shared < other or shared == other and share < more for _, other, more in found):
                 labels.add(label)
-                best = max(best, len(own & words) / len(words))
+                best = max(best, share)
     return labels, best
 
 
@@ -86,5 +88,12 @@ def test_wrapped_notices_are_found(spark):
         "licensed under the GNU\n" + "word\n" * 40 + "General Public License version",
     ]
     found = {r.doc_id: r.labels for r in license_scan.licenses(documents(spark, texts)).collect()}
-    # The rule also counts a GPL notice as an LGPL one: they differ in one word of nine.
-    assert found == {0: "bsd", 1: "gpl,lgpl", 2: "mpl-2", 3: "gpl,lgpl", 4: "", 5: ""}
+    assert found == {0: "bsd", 1: "gpl", 2: "mpl-2", 3: "gpl", 4: "", 5: ""}
+
+
+def test_notices_that_differ_in_a_word_are_told_apart(spark):
+    gpl, lgpl = "Licensed under the GNU General Public License", "Licensed under the GNU Lesser General Public License"
+    both = "Released under the MIT license, or licensed under CC BY-NC 4.0"
+    texts = [gpl, f"{gpl}, version 3", lgpl, f"{lgpl}, version 2.1", f"{gpl}, version 2\n\n{lgpl}, version 3", both]
+    found = {r.doc_id: r.labels for r in license_scan.licenses(documents(spark, texts)).collect()}
+    assert found == {0: "gpl", 1: "gpl", 2: "lgpl", 3: "lgpl", 4: "gpl,lgpl", 5: "cc-by-nc,mit"}

@@ -9,6 +9,10 @@ block must have one of the notice's first words in this order (prefix filter), e
 (length filter), and enough of the notice must be left from that word on (positional filter). Only
 such pairs are compared in full.
 
+Notices may differ in a single word. So a block does not get the label of a notice if all words that it
+shares with it also belong to a closer one, which has more of these words, or fewer that are missing.
+Two notices that stand side by side each have words of their own, and both count.
+
 Words are runs of letters and digits of ASCII, and of all characters beyond it, in lower case.
 
 Defined results: null and empty texts have no words and no labels; rows that repeat an id are scanned
@@ -110,18 +114,31 @@ def notice_labels(docs: DataFrame, notices: list[tuple[str, str]], share: float)
     blocks = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .where(F.arrays_overlap(_words(spaced(F.col("text"))), rare))
-        .select("doc_id", "text_hash", F.explode(_blocks(F.col("text"), longest)).alias("block"))
-        .select("doc_id", "text_hash", F.array_distinct("block").alias("own"))
+        .select("doc_id", "text_hash", F.posexplode(_blocks(F.col("text"), longest)).alias("at", "block"))
+        .select("doc_id", "text_hash", "at", F.array_distinct("block").alias("own"))
         .select("*", F.explode(F.array_intersect("own", rare)).alias("word"))
     )
-    shared = F.size(F.array_intersect("own", "words"))
-    return (
+    matches = (
         blocks.join(prefixes, "word")
         .where((F.size("own") >= F.col("needed")) & (F.size("words") - F.col("place") >= F.col("needed")))
-        .withColumn("shared", shared)
-        .where("shared >= needed")
+        .withColumn("shared", F.array_intersect("words", "own"))
+        .where(F.size("shared") >= F.col("needed"))
+        .withColumn("share", F.size("shared") / F.size("words"))
+        .groupBy("doc_id", "text_hash", "at")
+        .agg(F.collect_set(F.struct("label", "shared", "share")).alias("found"))  # at most one per notice
+    )
+
+    def closest(match: Column) -> Column:
+        def closer(other: Column) -> Column:
+            more = (F.size(other.shared) > F.size(match.shared)) | (other.share > match.share)
+            return more & (F.size(F.array_except(match.shared, other.shared)) == 0)
+
+        return ~F.exists("found", closer)
+
+    return (
+        matches.select("doc_id", "text_hash", F.explode(F.filter("found", closest)).alias("match"))
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("label").alias("labels"), F.max(F.col("shared") / F.size("words")).alias("score"))
+        .agg(F.collect_set("match.label").alias("labels"), F.max("match.share").alias("score"))
     )
 
 
