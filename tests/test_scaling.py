@@ -25,6 +25,12 @@ def raw_sales(spark):
     return spark.createDataFrame(rows, f"{names}, ingest_datetime timestamp")
 
 
+def test_rows_are_dealt_to_more_tasks_as_a_table_grows(spark):
+    rows = spark.range(100).select((F.col("id") % 50).alias("k"), F.lit("a").alias("f"))
+    assert [profile.dealt_by(rows, "k", rows_per_task=n).rdd.getNumPartitions() for n in (1000, 10)] == [1, 11]
+    assert profile.exact_duplicates(rows).where("copies = 2").count() == 50
+
+
 def test_texts_are_parsed_once_however_rows_are_filtered(spark):
     priced = sales.standardized(raw_sales(spark)).where("parsed_price is not null").select("parsed_price")
     assert priced._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
