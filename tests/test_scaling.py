@@ -31,6 +31,12 @@ def test_rows_are_dealt_to_more_tasks_as_a_table_grows(spark):
     assert profile.exact_duplicates(rows).where("copies = 2").count() == 50
 
 
+def test_repeated_keys_count_sources_and_versions(spark):
+    rows = [("a", "f1", "x"), ("a", "f2", None), ("a", "f2", None), ("b", "f1", "x"), (None, "f1", "x"), (None, "f1", "x")]
+    found = profile.repeated_keys(spark.createDataFrame(rows, "k string, source string, v string"), "k", "source", ["k", "v"])
+    assert [tuple(r) for r in found.collect()] == [("a", 3, 2, 2)]
+
+
 def test_texts_are_parsed_once_however_rows_are_filtered(spark):
     priced = sales.standardized(raw_sales(spark)).where("parsed_price is not null").select("parsed_price")
     assert priced._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
