@@ -37,6 +37,15 @@ def test_repeated_keys_count_sources_and_versions(spark):
     assert [tuple(r) for r in found.collect()] == [("a", 3, 2, 2)]
 
 
+def test_change_feed_equals_the_difference_of_two_rebuilds(spark):
+    raw, cut, now = raw_sales(spark), F.lit(DAY + dt.timedelta(days=30)), F.lit(DAY)
+    earlier = raw.where(F.col("ingest_datetime") < cut)
+    old, new = (sales.clean_sales(r, sales.master_prices(r), now) for r in (earlier, raw))
+    rebuilt = spark_rows(diff.multiset_diff(old, new, sales.SILVER_COLUMNS[:-1]))
+    assert spark_rows(sales.silver_changes(raw, cut)) == rebuilt
+    assert {row[-1] for row in rebuilt} == {("val", "inserted"), ("val", "deleted")}
+
+
 def test_texts_are_parsed_once_however_rows_are_filtered(spark):
     priced = sales.standardized(raw_sales(spark)).where("parsed_price is not null").select("parsed_price")
     assert priced._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
