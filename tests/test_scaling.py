@@ -49,3 +49,17 @@ def test_change_feed_equals_the_difference_of_two_rebuilds(spark):
 def test_texts_are_parsed_once_however_rows_are_filtered(spark):
     priced = sales.standardized(raw_sales(spark)).where("parsed_price is not null").select("parsed_price")
     assert priced._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_small_drop_files_share_a_batch(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS landing_batches")
+    for i in range(3):
+        text = f"Transaction ID,Item\nT{i},Tea"
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/in/{i}")
+    table = "landing_batches.bronze_sales"
+    stream = landing.start_landing_ingest(
+        spark, f"{scratch}/in", table, f"{scratch}/tables", f"{scratch}/checkpoint", max_bytes_per_trigger=1_000_000
+    )
+    stream.awaitTermination()
+    rows = spark.read.table(table)
+    assert (rows.count(), rows.select(landing.BATCH).distinct().count()) == (3, 1)

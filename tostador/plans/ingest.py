@@ -49,18 +49,19 @@ def bronze_from_file_texts(
     lines = F.split(F.col(text), r"\r?\n")
     raw_names = F.split(F.element_at(lines, 1), ",")
     names = F.transform(raw_names, normalize_name)
+    # The header is read in a step before the lines are dealt out, so once for each file and not for each line.
     per_file = files.select(
         F.col(path).alias("_file"),
         names.alias("_names"),
         _colliding_names(raw_names).alias("_clash"),
-        F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))).alias("_pos", "_line"),
-    )
+        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))).alias("_lines"),
+    ).select("_file", "_names", "_clash", F.explode("_lines").alias("_line"))
     message = F.concat(
         F.lit("header names "), F.array_join("_clash", " and "), F.lit(" in "), F.col("_file"),
         F.lit(" normalise to the same column name"),
     )
     checked = per_file.where(
-        F.coalesce(F.when(F.size("_clash") > 0, F.raise_error(message)).cast("boolean"), F.lit(True))
+        F.coalesce(F.when(F.size(F.array_distinct("_names")) < F.size("_names"), F.raise_error(message)).cast("boolean"), F.lit(True))
     )
     body = checked.where(F.col("_line") != "").withColumn("_values", field_values(F.col("_line")))
     cols = []
