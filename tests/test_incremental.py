@@ -24,3 +24,16 @@ def test_summary_of_loads_equals_a_rebuild(spark, scratch, again):
         silver = sales.clean_sales(so_far, sales.master_prices(so_far), sales.F.current_timestamp())
         expected = sales.sales_summary(sales.fact_sales(silver), calendar)
         assert spark_rows(report) == spark_rows(expected, report.columns)
+
+
+def test_alike_sales_without_a_price_are_kept_as_one_row(spark, scratch):
+    sale = ("Tea", "2", None, None, "Cash", "In-store", "2024-03-01", "f", dt.datetime(2024, 3, 1))
+    names = ", ".join(f"{c} string" for c in sales.RAW_COLUMNS[:-1])
+    raw = spark.createDataFrame([(f"T{k}", *sale) for k in range(50)], f"{names}, ingest_datetime timestamp")
+    calendar = sales.calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    log = incremental.LoadLog(spark, scratch)
+    assert incremental.refresh_summary(spark, log, "1", raw, calendar).isEmpty()
+    assert [r.sales for r in log.read("sales").collect()] == [50]
+    priced = raw.limit(1).withColumn("price_per_unit", sales.F.lit("1.50"))
+    (row,) = incremental.refresh_summary(spark, log, "2", priced, calendar).collect()
+    assert (row.total_items_sold, str(row.total_revenue), row.total_transactions) == (102, "153.00", 51)

@@ -1,9 +1,10 @@
 """State of a sales summary that takes in raw loads one at a time.
 
-A sale whose unit price parsed never needs the master price, so once repaired and gated
-it is final ("stable"). A sale without a price depends on its item's master price, which
-moves as new votes arrive, so it is kept standardised ("pending") and repaired again
-whenever that price moves. Price votes are kept as counts per item and price.
+A sale whose unit price parsed never needs the master price, so once repaired and gated it is final and only
+its share in the report is kept. A sale without a price depends on its item's master price, which moves as new
+votes arrive. Such sales are counted by what their repair and the report depend on: item, quantity, total and
+calendar keys. The report prices each of these groups anew. Price votes are kept as counts per item and price.
+So a load's state is small next to its raw rows, which are never read again.
 
 Each load writes its outputs to new folders and then appends one commit record. Readers
 take, per load, the latest committed attempt, so a load that was stopped part way and is
@@ -14,19 +15,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tostador.functions.numbers import MONEY
 from tostador.operators import medians, quality, star
 from tostador.plans import sales
 
-PARTS = ("votes", "stable", "pending")
-
 
 class LoadLog:
     """Folders of per-load outputs under ``root`` plus an append-only log of committed loads."""
@@ -43,16 +40,17 @@ class LoadLog:
         return path
 
     def commit(self, load: str, paths: dict[str, str]) -> None:
+        known = self.committed()
         stamp = dt.datetime.now(dt.timezone.utc)
         rows = [(load, part, path, stamp) for part, path in paths.items()]
         record = self.spark.createDataFrame(rows, "load string, part string, path string, committed_at timestamp")
         record.coalesce(1).write.mode("append").parquet(self.log_dir)
-        self._committed = None
+        self._committed = {**known, load: {**known.get(load, {}), **paths}}
 
     def committed(self) -> dict[str, dict[str, str]]:
         """Latest committed attempt of each part, per load (metadata only: one row per load and part).
 
-        Read once and kept until this log commits again; only one writer commits to a log.
+        Read once and then kept up to date by this log's own commits; only one writer commits to a log.
         """
         if self._committed is not None:
             return self._committed
@@ -67,168 +65,63 @@ class LoadLog:
         self._committed = out
         return out
 
-    def read(self, part: str, exclude_load: str | None = None) -> DataFrame | None:
-        """Union of ``part`` over committed loads (optionally all but one load)."""
-        paths = [
-            parts[part] for load, parts in self.committed().items() if part in parts and load != exclude_load
-        ]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def latest(self, part: str, exclude_load: str | None = None) -> DataFrame | None:
-        """``part`` as committed by the most recent load that has it (a snapshot, not a union)."""
-        loads = sorted(load for load, parts in self.committed().items() if parts.get(part) and load != exclude_load)
-        if not loads:
-            return None
-        return self.spark.read.parquet(self.committed()[loads[-1]][part])
-
-
-def split_load(raw: DataFrame, money: DecimalType = MONEY) -> dict[str, DataFrame]:
-    """Price votes, final silver rows and price-dependent standardised rows of one load."""
-    votes = sales.price_learning_rows(raw, money).groupBy("item", "price").agg(F.count("*").alias("votes"))
-    std = sales.standardized(raw, money)
-    has_price = F.col("parsed_price").isNotNull()
-    rules = sales.financial_integrity()
-    stable_rows = sales.repair_steps(std.where(has_price).withColumn("master_price", F.lit(None).cast(money)), money)
-    stable = quality.keep_passing(stable_rows, rules).select(*sales.SILVER_COLUMNS[:-1])
-    pending = std.where(~has_price)
-    return {"votes": votes, "stable": stable, "pending": pending}
-
-
-def prices_from_votes(votes: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+    def read(self, part: str) -> DataFrame | None:
+        """Union of ``part`` over committed loads."""
+        paths = [parts[part] for parts in self.committed().values() if part in parts]
+        return self.spark.read.parquet(*paths) if paths else None
+
+
+def prices_from_votes(votes: DataFrame) -> DataFrame:
     learned = medians.lower_median(votes, ["item"], "price", out="master_price", weight="votes")
-    return learned.select("item", F.col("master_price").cast(money).alias("master_price"))
-
-
-def repriced(pending: DataFrame, prices: DataFrame, money: DecimalType = MONEY) -> DataFrame:
-    rows = sales.repair_steps(pending.join(prices, "item", "left"), money)
-    return quality.keep_passing(rows, sales.financial_integrity()).select(*sales.SILVER_COLUMNS[:-1])
-
-
-REPRICED = "repriced"
-BUCKET = "_bucket"
-# Price-dependent rows are grouped into this many buckets by item, so a refresh rewrites
-# only the buckets holding items whose master price moved or that received new rows.
-PRICE_BUCKETS = 64
-
-
-def item_bucket(item: Column, buckets: int = PRICE_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(item), F.lit(buckets)).cast("int")
-
-
-def changed_buckets(old: DataFrame | None, new: DataFrame, buckets: int = PRICE_BUCKETS) -> DataFrame:
-    """Buckets of items whose master price differs between two price tables (NULL-safe)."""
-    if old is None:
-        return new.select(item_bucket(F.col("item"), buckets).alias(BUCKET)).distinct()
-    o = old.select("item", F.col("master_price").alias("_old"))
-    both = o.join(new, "item", "full")
-    moved = both.where(~F.col("_old").eqNullSafe(F.col("master_price")))
-    return moved.select(item_bucket(F.col("item"), buckets).alias(BUCKET)).distinct()
-
-
-def _apply_load(
-    spark: SparkSession,
-    log: LoadLog,
-    load: str,
-    parts: dict[str, DataFrame],
-    shape: Callable[[DataFrame], DataFrame],
-    buckets: int,
-) -> dict[str, str]:
-    """Store one load's parts, re-learn prices, rewrite the changed buckets, then commit.
-
-    ``parts`` holds ``votes``, ``stable`` and ``pending``; ``shape`` turns repaired
-    price-dependent rows (carrying the bucket column) into what is stored per bucket.
-    Returns the rewritten bucket parts and their folders (empty when a bucket has no rows
-    left). Everything is committed at the end, so a stop before that leaves the state as it was
-    and the load is simply applied again.
-    """
-    parts = {**parts, "pending": parts["pending"].withColumn(BUCKET, item_bucket(F.col("item"), buckets))}
-    paths = {name: log.write(name, load, df) for name, df in parts.items()}
-    new_votes, new_pending = spark.read.parquet(paths["votes"]), spark.read.parquet(paths["pending"])
-    old_votes, old_pending = log.read("votes", exclude_load=load), log.read("pending", exclude_load=load)
-    # A load may be applied again after a stop between its commit and the table's update; its own
-    # prices must not pass for the earlier ones.
-    old_prices = log.latest("prices", exclude_load=load)
-    votes = new_votes if old_votes is None else old_votes.unionByName(new_votes)
-    pending = new_pending if old_pending is None else old_pending.unionByName(new_pending)
-    prices_path = log.write("prices", load, prices_from_votes(votes))
-    prices = spark.read.parquet(prices_path)
-    dirty_df = changed_buckets(old_prices, prices, buckets).unionByName(new_pending.select(BUCKET)).distinct()
-    dirty = sorted(r[0] for r in dirty_df.collect())
-    commit = {**paths, "prices": prices_path}
-    if dirty:
-        redo = pending.where(F.col(BUCKET).isin(dirty)).drop(BUCKET)
-        fixed = repriced(redo, prices).withColumn(BUCKET, item_bucket(F.col("item"), buckets))
-        attempt = f"{log.root}/{REPRICED}/load={load}/attempt={uuid.uuid4().hex}"
-        shape(fixed).write.mode("errorifexists").partitionBy(BUCKET).parquet(attempt)
-        try:
-            written = {r[0] for r in spark.read.parquet(attempt).select(BUCKET).distinct().collect()}
-        except AnalysisException:
-            written = set()
-        for b in dirty:
-            commit[f"{REPRICED}-{b:03d}"] = f"{attempt}/{BUCKET}={b}" if b in written else ""
-    log.commit(load, commit)
-    return {part: path for part, path in commit.items() if part.startswith(REPRICED)}
-
-
-def latest_buckets(log: LoadLog) -> DataFrame | None:
-    """The current repaired price-dependent part: each bucket's most recent non-empty folder."""
-    latest: dict[str, tuple[str, str]] = {}
-    for load, parts in log.committed().items():
-        for part, path in parts.items():
-            if part.startswith(REPRICED) and (part not in latest or latest[part][0] < load):
-                latest[part] = (load, path)
-    paths = [path for _, path in latest.values() if path]
-    return log.spark.read.parquet(*paths) if paths else None
-
-
-def summary_partial(
-    rows: DataFrame, calendar: DataFrame, extra: tuple[str, ...] = ()
-) -> DataFrame:
-    """Summary measures of some silver rows; partials of disjoint rows add up to the report."""
-    facts = star.fact(
-        rows,
-        {"item_key": "item", "location_key": "location"},
-        "transaction_date",
-        ["quantity", "total_spent"],
-        carry=["transaction_id", *extra],
-    )
-    joined = star.attach_calendar(facts, calendar.select("date_key", *sales.SUMMARY_KEYS))
-    return sales.summary_measures(joined, [*sales.SUMMARY_KEYS, *extra])
+    return learned.select("item", F.col("master_price").cast(MONEY).alias("master_price"))
+
 
+UNPRICED = "unpriced"
+"""What the repair of a sale without a price depends on; null for final sales."""
 
-def refresh_summary(
-    spark: SparkSession,
-    log: LoadLog,
-    load: str,
-    raw: DataFrame,
-    calendar: DataFrame,
-    buckets: int = PRICE_BUCKETS,
-) -> DataFrame:
-    """Apply one load to the summary state and return the current report.
 
-    Final rows are stored already aggregated by the report keys; price-dependent rows are
-    stored as per-bucket partials, rewritten only for changed buckets.
-    """
-    parts = split_load(raw)
-    parts["stable"] = summary_partial(parts["stable"], calendar)
+def summary_parts(raw: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Raw sales inside the calendar as sums by report keys, and by ``UNPRICED`` where the price is missing."""
+    std = sales.standardized(raw).withColumn("master_price", F.lit(None).cast(MONEY))
+    unpriced = F.when(F.col("parsed_price").isNull(), F.struct("item", "parsed_quantity", "parsed_total"))
+    rows = sales.repair_steps(std).withColumn(UNPRICED, unpriced)
+    rows = rows.where(F.col(UNPRICED).isNotNull() | quality.passes_all(sales.financial_integrity()))
+    keys = {"item_key": "item", "location_key": "location"}
+    facts = star.fact(rows, keys, "transaction_date", ["quantity", "total_spent"], carry=["transaction_id", UNPRICED])
+    joined = star.attach_calendar(facts, calendar.select("date_key", *sales.SUMMARY_KEYS))
+    return star.summarize(
+        joined,
+        [*sales.SUMMARY_KEYS, UNPRICED],
+        {"total_items_sold": "quantity", "total_revenue": "total_spent"},
+        {"total_transactions": "transaction_id", "sales": "date_key"},
+    )
 
-    def per_bucket(rows: DataFrame) -> DataFrame:
-        return summary_partial(rows, calendar, (BUCKET,))
 
-    _apply_load(spark, log, load, parts, per_bucket, buckets)
+def refresh_summary(spark: SparkSession, log: LoadLog, load: str, raw: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Apply one load to the summary state and return the current report."""
+    parts = {"votes": sales.price_votes(raw), "sales": summary_parts(raw, calendar)}
+    log.commit(load, {part: log.write(part, load, rows) for part, rows in parts.items()})
     return current_summary(log)
 
 
 def current_summary(log: LoadLog) -> DataFrame | None:
-    """Report over every committed load: stored partials plus the current bucket partials."""
-    stable = log.read("stable")
-    if stable is None:
+    """Report over every committed load: final sums, and the sales without a price at today's master prices."""
+    parts, votes = log.read("sales"), log.read("votes")
+    if parts is None:
         return None
-    live = latest_buckets(log)
-    both = stable if live is None else stable.unionByName(live.drop(BUCKET))
-    return both.groupBy(*sales.SUMMARY_KEYS).agg(
+    final = parts.where(F.col(UNPRICED).isNull()).drop(UNPRICED, "sales")
+    counted = parts.groupBy(*sales.SUMMARY_KEYS, UNPRICED).agg(
+        F.sum("total_transactions").alias("total_transactions"), F.sum("sales").alias("sales")
+    )
+    alike = counted.where(F.col(UNPRICED).isNotNull()).select("*", f"{UNPRICED}.*", F.lit(None).cast(MONEY).alias("parsed_price"))
+    priced = sales.repair_steps(alike.join(prices_from_votes(votes), "item", "left"))
+    priced = quality.keep_passing(priced, sales.financial_integrity()).select(
+        *sales.SUMMARY_KEYS,
+        (F.col("quantity") * F.col("sales")).alias("total_items_sold"),
+        (F.col("total_spent") * F.col("sales")).alias("total_revenue"),
+        "total_transactions",
+    )
+    return final.unionByName(priced).groupBy(*sales.SUMMARY_KEYS).agg(
         F.sum("total_items_sold").cast("bigint").alias("total_items_sold"),
         F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("total_transactions").cast("bigint").alias("total_transactions"),

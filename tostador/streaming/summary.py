@@ -1,12 +1,9 @@
 """The sales summary report kept up to date while raw sales rows stream in.
 
-Each micro-batch is stored as one load of the incremental state (price vote counts,
-report partials of sales that need no master price, and standardised sales that do),
-committed under its batch id. Price-dependent sales are kept in item buckets, and only
-buckets whose items' master prices moved, or that received new rows, are repaired again
-and re-aggregated. The report is then summed from partials, which are small next to the
-raw rows. A batch replayed after a restart is stored again under the same id and the
-latest commit wins, so nothing is lost or counted twice.
+Each micro-batch is stored as one load of the incremental state: price vote counts, report sums of sales that
+need no master price, and counts of alike sales that do. It is committed under its batch id. The report is then
+summed from this state, which is small next to the raw rows. A batch replayed after a restart is stored again
+under the same id and the latest commit wins, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -35,15 +32,9 @@ def summary_batch_handler(
     log = incremental.LoadLog(spark, state_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it in executor memory for their duration
-        # (a micro-batch is bounded by the trigger's file limit).
-        batch = batch.persist()
-        try:
-            cal = sales.calendar(batch.sparkSession, start, end)
-            report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal)
-            publish_table(report, report_table, table_root, "Sales summary kept up to date from the stream", GOLD)
-        finally:
-            batch.unpersist()
+        cal = sales.calendar(batch.sparkSession, start, end)
+        report = incremental.refresh_summary(batch.sparkSession, log, f"{batch_id:012d}", batch, cal)
+        publish_table(report, report_table, table_root, "Sales summary kept up to date from the stream", GOLD)
 
     return handle
 
