@@ -63,3 +63,11 @@ def test_small_drop_files_share_a_batch(spark, scratch):
     stream.awaitTermination()
     rows = spark.read.table(table)
     assert (rows.count(), rows.select(landing.BATCH).distinct().count()) == (3, 1)
+
+
+def test_equal_price_texts_are_counted_before_they_are_parsed(spark):
+    votes = sales.price_votes(raw_sales(spark))
+    plan = votes._jdf.queryExecution().optimizedPlan().toString()
+    counting, below = plan[plan.rindex("Aggregate") :].split("\n", 1)
+    assert "RLIKE" in counting and "RLIKE" not in below  # a group's result is parsed, not its rows
+    assert sorted((r.item, str(r.price), r.votes) for r in votes.collect()) == [("Tea", "1.00", 10), ("Tea", "2.00", 15)]

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tostador.functions.dates import utc_date
+from tostador.functions.numbers import parse_decimal
 from tostador.operators import medians, quality
 from tostador.operators.diff import replicate_rows
 from tostador.plans import sales
@@ -56,10 +57,18 @@ def price_periods(votes: DataFrame, before: DataFrame | None, start: dt.date) ->
     else:
         moves = moves.withColumn("since", F.col("load_date"))
     by_day = Window.partitionBy("item").orderBy("load_date")
-    moves = moves.select("item", "master_price", "since", F.lead("load_date").over(by_day).alias("until"), "load_date")
-    first = moves.groupBy("item").agg(F.min("load_date").alias("until")).where(F.col("until") > start)
-    unpriced = first.select("item", F.lit(None).cast("decimal(18,2)"), F.lit(None).cast("date"), "until", F.lit(LONG_AGO))
-    return moves.union(unpriced).withColumnRenamed("load_date", "from_day")
+    moves = moves.select("item", "master_price", "since", F.lead("load_date").over(by_day).alias("until"), "load_date", F.lag("load_date").over(by_day).isNull().alias("_is_first"))
+    # The first price of an item brings along the time before it.
+    period = F.struct("master_price", "since", "until", F.col("load_date").alias("from_day"))
+    unpriced = F.struct(
+        F.lit(None).cast("decimal(18,2)").alias("master_price"),
+        F.lit(None).cast("date").alias("since"),
+        F.col("load_date").alias("until"),
+        F.lit(LONG_AGO).alias("from_day"),
+    )
+    is_late = F.col("_is_first") & (F.col("load_date") > start)
+    periods = F.explode(F.when(is_late, F.array(unpriced, period)).otherwise(F.array(period))).alias("p")
+    return moves.select("item", periods).select("item", "p.*")
 
 
 class LoadedSales:
@@ -109,20 +118,20 @@ class LoadedSales:
             return False
         periods = self._learn(raw, start, last)
         load_date = utc_date(F.col("bronze_ingest_datetime")).alias("load_date")
-        new = sales.standardized(raw).select("*", load_date)
-        own_price = F.col("parsed_price").isNotNull()
-        final = sales.repair_steps(new.where(own_price).withColumn("master_price", F.lit(None).cast("decimal(18,2)")))
+        # Told apart by the raw price, so that only the sales that a step keeps are parsed in full.
+        own_price = parse_decimal("price_per_unit").isNotNull()
+        priced, unpriced = (sales.standardized(rows).select("*", load_date) for rows in (raw.where(own_price), raw.where(~own_price)))
+        final = sales.repair_steps(priced.withColumn("master_price", F.lit(None).cast("decimal(18,2)")))
         final = quality.keep_passing(final, sales.financial_integrity())
         final = self._write("final_sales", last, final.select(*CONTENT, "load_date", processed_at.alias("processed_at")))
-        versions = self._versions(new.where(~own_price), periods, start, last, processed_at)
+        versions = self._versions(unpriced, periods, start, last, processed_at)
         self._record(final, versions, last)
         self._show(last)
         return True
 
     def _learn(self, raw: DataFrame, start: dt.date | None, last: dt.date) -> DataFrame:
         """Add the votes of new loads to the earlier counts; returns the price periods since then."""
-        votes = sales.price_learning_rows(raw, carry=[utc_date(F.col("ingest_datetime")).alias("load_date")])
-        votes = votes.groupBy("item", "price", "load_date").agg(F.count("*").alias("votes"))
+        votes = sales.price_votes(raw, [utc_date(F.col("ingest_datetime")).alias("load_date")])
         before = None
         if start is not None:
             earlier = self._table("price_votes", start).where(F.col(REFRESH) == start.isoformat())
