@@ -71,3 +71,11 @@ def test_without_loads_there_is_nothing_to_do(spark, scratch):
     loaded = LoadedSales(spark, scratch, "loads_none")
     assert not loaded.refresh(made_up_sales(spark, 1, 1).where("false"), run_time_literal(STAMP))
     assert loaded.applied() is None
+
+
+def test_sales_with_a_price_are_stored_once_and_still_listed_as_changes(spark, scratch):
+    raw = made_up_sales(spark, 1, 14).where("price_per_unit = '2.00' and quantity is not null")
+    loaded = LoadedSales(spark, scratch, "loads_final")
+    assert loaded.refresh(raw, run_time_literal(STAMP))
+    assert spark.read.table("loads_final.silver_changes").isEmpty()
+    assert loaded.changes().where("change_type = 'inserted'").count() == raw.count() > 0

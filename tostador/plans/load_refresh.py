@@ -8,8 +8,9 @@ since the last refresh, be it one or a hundred, in the same few Spark jobs, and
   time that price held. When an item's price moves, only that item's sales without a price get new versions.
 * Price votes are kept as counts for each item and price, so learning prices after a load reads counts.
 
-The view ``silver_sales`` picks the version of each sale that belongs to the current price. ``silver_changes``
-lists, for every load, the rows it added to silver and those it removed.
+The view ``silver_sales`` picks the version of each sale that belongs to the current price. For
+every load, ``LoadedSales.changes`` lists the rows it added to silver and those it removed; ``silver_changes``
+stores those of sales without a price, as final sales are only ever added.
 
 Every refresh writes new folders and adds them as partitions under its last load day. The new state is seen
 only when the view is replaced at the end, in one step. A refresh that was stopped before that is simply run
@@ -94,7 +95,9 @@ class LoadedSales:
 
     def changes(self) -> DataFrame:
         """Rows that each load added to silver ('inserted') or removed from it ('deleted')."""
-        return self._table("silver_changes", self.applied()).drop(REFRESH)
+        day = self.applied()
+        final = self._table("final_sales", day).select("load_date", *CONTENT, F.lit("inserted").alias("change_type"))
+        return final.unionByName(self._table("silver_changes", day).drop(REFRESH))
 
     def _table(self, table: str, until: dt.date) -> DataFrame:
         return self.spark.read.table(self.name(table)).where(F.col(REFRESH) <= until.isoformat())
@@ -123,9 +126,9 @@ class LoadedSales:
         priced, unpriced = (sales.standardized(rows).select("*", load_date) for rows in (raw.where(own_price), raw.where(~own_price)))
         final = sales.repair_steps(priced.withColumn("master_price", F.lit(None).cast("decimal(18,2)")))
         final = quality.keep_passing(final, sales.financial_integrity())
-        final = self._write("final_sales", last, final.select(*CONTENT, "load_date", processed_at.alias("processed_at")))
+        self._write("final_sales", last, final.select(*CONTENT, "load_date", processed_at.alias("processed_at")))
         versions = self._versions(unpriced, periods, start, last, processed_at)
-        self._record(final, versions, last)
+        self._record(versions, last)
         self._show(last)
         return True
 
@@ -174,12 +177,15 @@ class LoadedSales:
         joined = versions.join(prices.select("item", F.col("since").alias("current")), "item", "left")
         return joined.where(F.col("since").eqNullSafe(F.col("current")))
 
-    def _record(self, final: DataFrame, versions: DataFrame, last: dt.date) -> None:
-        """Store what each load of this refresh added and removed, equal rows set off against each other."""
+    def _record(self, versions: DataFrame, last: dt.date) -> None:
+        """Store which price-dependent rows each load added and removed, equal ones set off against each other.
+
+        Final sales are their own record: each was added by its load. None equals a row which that load removed,
+        since removed rows came with earlier loads and carry their load time.
+        """
         added = versions.where("kept and not carried").select(F.col("from_day").alias("load_date"), *CONTENT, F.lit(1).alias("n"))
         gone = versions.where("kept and until is not null").select(F.col("until").alias("load_date"), *CONTENT, F.lit(-1).alias("n"))
-        events = final.select("load_date", *CONTENT, F.lit(1).alias("n")).unionByName(added).unionByName(gone)
-        net = events.groupBy("load_date", *CONTENT).agg(F.sum("n").alias("n")).where("n != 0")
+        net = added.unionByName(gone).groupBy("load_date", *CONTENT).agg(F.sum("n").alias("n")).where("n != 0")
         kind = F.when(F.col("n") > 0, "inserted").otherwise("deleted").alias("change_type")
         self._write("silver_changes", last, replicate_rows(net.select("load_date", *CONTENT, kind, F.abs("n").alias("n")), "n"))
 
